@@ -59,11 +59,13 @@ def redelivered_counter_rows(social: DataFrame) -> DataFrame:
 
 
 REDELIVERED_COUNTER_ROWS_SQL = """
-SELECT id, platform, mention_datetime, CAST(COUNT(*) AS BIGINT) AS copies,
-       CAST((COUNT(*) - 1) * scraped_count AS BIGINT) AS extra_scraped
-FROM social_monitoring
-GROUP BY ALL
-HAVING COUNT(*) >= 2
+WITH g AS (
+  SELECT id, platform, mention_date, mention_datetime, scraped_count, filtered_count, keywords,
+         filter_criteria, last_updated, scraping_status, COUNT(*) AS copies
+  FROM social_monitoring GROUP BY ALL)
+SELECT id, platform, mention_datetime, CAST(copies AS BIGINT) AS copies,
+       CAST((copies - 1) * scraped_count AS BIGINT) AS extra_scraped
+FROM g WHERE copies >= 2
 """
 
 

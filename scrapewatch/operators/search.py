@@ -9,9 +9,6 @@ a full scan by nature; the predicate stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,43 +75,6 @@ TERM_CHUNK = 20_000
 _REGEX_META = set(".^$*+?{}[]\\|()")
 
 
-def _is_literal(term: str) -> bool:
-    return not any(ch in _REGEX_META for ch in term)
-
-
-def _matcher(terms: list[tuple[int, str]]):
-    """Build a per-cell matcher: Aho-Corasick over case-folded literal terms, regex for the rest."""
-    import re
-
-    import ahocorasick
-
-    automaton = ahocorasick.Automaton()
-    literal_count = 0
-    regexes: list[tuple[int, re.Pattern]] = []
-    for idx, term in terms:
-        if _is_literal(term):
-            key = term.lower()
-            found = automaton.get(key, None) if literal_count else None
-            automaton.add_word(key, (found or ()) + (idx,))
-            literal_count += 1
-        else:
-            regexes.append((idx, re.compile(term, re.IGNORECASE)))
-    if literal_count:
-        automaton.make_automaton()
-
-    def match(text: str) -> set[int]:
-        hits: set[int] = set()
-        if literal_count:
-            for _, ids in automaton.iter(text.lower()):
-                hits.update(ids)
-        for idx, pattern in regexes:
-            if idx not in hits and pattern.search(text):
-                hits.add(idx)
-        return hits
-
-    return match
-
-
 def _valid_pattern(term: str) -> bool:
     import re
 
@@ -126,26 +86,54 @@ def _valid_pattern(term: str) -> bool:
 
 
 def _text_matches(table_text: DataFrame, terms: list[tuple[int, str]], id_column: str) -> DataFrame:
-    """(term_idx, id) for every row of ``table_text`` matching a term, as a distributed scan."""
+    """(term_idx, id) for every row of ``table_text`` matching a term, as a distributed scan.
+
+    The partition function is self-contained (it imports what it needs), so
+    executors need nothing beyond pandas and pyahocorasick to run it.
+    """
     text_columns = [c for c in table_text.columns if c != "_row_id"]
-    spark = table_text.sparkSession
-    shipped = spark.sparkContext.broadcast(terms)
+    shipped = table_text.sparkSession.sparkContext.broadcast(terms)
+    meta = _REGEX_META
+
+    def scan(batches):
+        import re
+
+        import ahocorasick
+        import pandas
+
+        automaton = ahocorasick.Automaton()
+        literal_count = 0
+        patterns = []
+        for idx, term in shipped.value:
+            if any(ch in meta for ch in term):
+                patterns.append((idx, re.compile(term, re.IGNORECASE)))
+            else:
+                key = term.lower()
+                found = automaton.get(key, ()) if literal_count else ()
+                automaton.add_word(key, found + (idx,))
+                literal_count += 1
+        if literal_count:
+            automaton.make_automaton()
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        match = _matcher(shipped.value)
         for batch in batches:
-            term_ids: list[int] = []
-            row_ids: list[int] = []
+            term_ids, row_ids = [], []
             cells = batch[text_columns].to_numpy(dtype=object)
             for row_id, row in zip(batch["_row_id"].tolist(), cells):
-                hits: set[int] = set()
+                hits = set()
                 for cell in row:
-                    if cell is not None and cell == cell:
-                        hits |= match(cell)
-                for h in hits:
-                    term_ids.append(h)
-                    row_ids.append(row_id)
-            yield pd.DataFrame({"term_idx": pd.Series(term_ids, dtype="int64"), id_column: pd.Series(row_ids, dtype="int64")})
+                    if not isinstance(cell, str):
+                        continue
+                    if literal_count:
+                        for _, ids in automaton.iter(cell.lower()):
+                            hits.update(ids)
+                    for idx, pattern in patterns:
+                        if idx not in hits and pattern.search(cell):
+                            hits.add(idx)
+                term_ids.extend(hits)
+                row_ids.extend([row_id] * len(hits))
+            yield pandas.DataFrame(
+                {"term_idx": pandas.Series(term_ids, dtype="int64"), id_column: pandas.Series(row_ids, dtype="int64")}
+            )
 
     return table_text.mapInPandas(scan, f"term_idx long, {id_column} long")
 

@@ -11,7 +11,13 @@ from datetime import date, datetime, timedelta
 from typing import Any
 
 
+class Raw(str):
+    """SQL text passed through unchanged, such as a scalar subquery."""
+
+
 def sql_literal(value: Any) -> str:
+    if isinstance(value, Raw):
+        return str(value)
     if isinstance(value, datetime):
         return f"TIMESTAMP '{value.isoformat(sep=' ', timespec='microseconds')}'"
     if isinstance(value, date):
@@ -27,3 +33,9 @@ def sql_literal(value: Any) -> str:
 
 def render(sql: str, **params: Any) -> str:
     return sql.format(**{k: sql_literal(v) for k, v in params.items()})
+
+
+# Defaults the jobs use when no time is given: the end of the stored data.
+DATA_END = Raw("(SELECT MAX(mention_datetime) FROM social_monitoring)")
+LAST_CALL_DAY = Raw("(SELECT MAX(CAST(called_at AS DATE)) FROM api_calls)")
+LAST_NEWS_UPDATE = Raw("(SELECT MAX(updated_at) FROM news_status)")
