@@ -69,3 +69,8 @@ def add_form_columns(df: DataFrame, id_column: str = "id") -> DataFrame:
         for i, f in enumerate(fields)
     ]
     return first.select(F.inline(F.array(*rows)))
+
+
+SELECT_NUMERIC_TARGETS_SQL = "SELECT id, owner_id, priority, daily_quota, weight FROM scrape_targets"
+
+SELECT_CATEGORICAL_NEWS_SQL = "SELECT portal_url, status, failure_code, article_errors, updated_at FROM news_status"

@@ -72,3 +72,7 @@ def scan_table(spark: SparkSession, registry: TableRegistry, label_or_name: str)
     if not spark.catalog.tableExists(qualified):
         raise KeyError(f"unknown table or label: {label_or_name!r} ({qualified})")
     return spark.table(qualified)
+
+
+# A whole managed table, unchanged: what a registry scan or a stored version returns.
+WHOLE_SCRAPE_TARGETS_SQL = "SELECT * FROM scrape_targets"

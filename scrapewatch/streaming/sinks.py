@@ -29,6 +29,9 @@ def write_epoch_once(df: DataFrame, root: str, epoch_id: int, partition_by: list
     target = epoch_dir(root, epoch_id)
     if path_exists(df.sparkSession, target):
         return False
+    if partition_by:
+        # Few files per partition value; adaptive execution still splits a hot value.
+        df = df.hint("rebalance", *partition_by)
     write_version(df, target, partition_by)
     return True
 
