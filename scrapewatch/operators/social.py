@@ -136,27 +136,26 @@ def platform_overview(
     The share's denominator sums every non-NULL platform value, unknown ones
     included; it is NULL when that sum is 0.
     """
-    totals = platform_totals(social, as_of, days)
-    all_scraped = totals.agg(_sum0("total_scraped")).scalar()
+    # The denominator is a window over the aggregated totals (one row per
+    # platform value), so the counter table is scanned once.
+    everything = Window.partitionBy()
+    totals = platform_totals(social, as_of, days).withColumn("all_scraped", F.sum("total_scraped").over(everything))
     per_known = platforms.select("platform", "api", "ord").join(totals, "platform", "left")
-    return (
-        per_known.select(
-            "platform",
-            "api",
-            "ord",
-            F.coalesce("total_scraped", F.lit(0)).cast("bigint").alias("total_scraped"),
-            F.coalesce("total_filtered", F.lit(0)).cast("bigint").alias("total_filtered"),
-            all_scraped.alias("all_scraped"),
-        )
-        .select(
-            "platform",
-            "api",
-            "ord",
-            "total_scraped",
-            "total_filtered",
-            rate_pct(F.col("total_filtered"), F.col("total_scraped")).alias("filter_rate"),
-            share_pct(F.col("total_scraped"), F.col("all_scraped")).alias("scraped_share"),
-        )
+    return per_known.select(
+        "platform",
+        "api",
+        "ord",
+        F.coalesce("total_scraped", F.lit(0)).cast("bigint").alias("total_scraped"),
+        F.coalesce("total_filtered", F.lit(0)).cast("bigint").alias("total_filtered"),
+        F.coalesce(F.max("all_scraped").over(everything), F.lit(0)).alias("all_scraped"),
+    ).select(
+        "platform",
+        "api",
+        "ord",
+        "total_scraped",
+        "total_filtered",
+        rate_pct(F.col("total_filtered"), F.col("total_scraped")).alias("filter_rate"),
+        share_pct(F.col("total_scraped"), F.col("all_scraped")).alias("scraped_share"),
     )
 
 
@@ -181,7 +180,7 @@ FROM k, a
 
 def platform_share(totals: DataFrame) -> DataFrame:
     """Each platform's percentage of all scraped content (input: one row per platform)."""
-    all_scraped = totals.agg(_sum0("total_scraped")).scalar()
+    all_scraped = F.sum("total_scraped").over(Window.partitionBy())
     return totals.select("platform", share_pct(F.col("total_scraped"), all_scraped).alias("scraped_share"))
 
 
