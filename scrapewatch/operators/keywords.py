@@ -159,3 +159,39 @@ FROM social_monitoring
 WHERE mention_date IS NOT NULL AND keywords IS NOT NULL AND platform IN (SELECT platform FROM platforms)
 GROUP BY ALL
 """
+
+
+def keyword_term_totals(social: DataFrame, as_of: str | datetime, days: float = REPORT_DAYS) -> DataFrame:
+    """Window sums per single search term, splitting each comma-separated keywords list.
+
+    Terms are trimmed of surrounding spaces and keep their case; empty terms
+    are dropped and a term listed twice in one row counts once for that row.
+    The explode multiplies rows by the list length only inside each task;
+    partial aggregation then combines a hot term map-side.
+    """
+    terms = F.array_distinct(
+        F.filter(F.transform(F.split("keywords", ","), lambda t: F.trim(t)), lambda t: t != "")
+    )
+    exploded = filter_window(social, as_of, days).where(F.col("keywords").isNotNull()).select(
+        F.explode(terms).alias("term"), "scraped_count", "filtered_count"
+    )
+    return exploded.groupBy("term").agg(
+        F.coalesce(F.sum("scraped_count"), F.lit(0)).cast("bigint").alias("total_scraped"),
+        F.coalesce(F.sum("filtered_count"), F.lit(0)).cast("bigint").alias("total_filtered"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+KEYWORD_TERM_TOTALS_SQL = """
+WITH t AS (
+  SELECT DISTINCT id_row, trim(term) AS term, scraped_count, filtered_count
+  FROM (SELECT row_number() OVER () AS id_row, scraped_count, filtered_count,
+               unnest(string_split(keywords, ',')) AS term
+        FROM social_monitoring
+        WHERE mention_datetime BETWEEN {as_of} - INTERVAL ({days}) DAY AND {as_of}
+          AND keywords IS NOT NULL)
+  WHERE trim(term) <> '')
+SELECT term, CAST(COALESCE(SUM(scraped_count), 0) AS BIGINT) AS total_scraped,
+       CAST(COALESCE(SUM(filtered_count), 0) AS BIGINT) AS total_filtered, CAST(COUNT(*) AS BIGINT) AS rows
+FROM t GROUP BY term
+"""

@@ -170,6 +170,10 @@ def keyword_totals(spark, tables_dir, as_of=None, days=social.REPORT_DAYS):
     return keywords.keyword_totals(_t(spark, tables_dir, "social_monitoring"), _as_of(spark, tables_dir, as_of), days)
 
 
+def keyword_term_totals(spark, tables_dir, as_of=None, days=social.REPORT_DAYS):
+    return keywords.keyword_term_totals(_t(spark, tables_dir, "social_monitoring"), _as_of(spark, tables_dir, as_of), days)
+
+
 def top_keywords_per_platform(spark, tables_dir, as_of=None, days=social.REPORT_DAYS, k=10):
     return keywords.top_keywords_per_platform(
         _t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"), _as_of(spark, tables_dir, as_of), days, k

@@ -45,6 +45,7 @@ CASES = {
         render(keywords.TOP_KEYWORDS_PER_PLATFORM_SQL, k=10, **WINDOW),
     ),
     "keyword_daily_trend": (jobs.keyword_daily_trend, keywords.KEYWORD_DAILY_TREND_SQL),
+    "keyword_term_totals": (jobs.keyword_term_totals, render(keywords.KEYWORD_TERM_TOTALS_SQL, **WINDOW)),
     "counter_validation_report": (jobs.counter_validation_report, quality.COUNTER_VALIDATION_REPORT_SQL),
     "redelivered_counter_rows": (jobs.redelivered_counter_rows, quality.REDELIVERED_COUNTER_ROWS_SQL),
     "late_arrival_report": (jobs.late_arrival_report, render(quality.LATE_ARRIVAL_REPORT_SQL, lag_micros=86_400_000_000)),
@@ -80,7 +81,7 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     ["mention_rollup", "latest_platform_status", "parse_error_details", "redelivered_counter_rows",
-     "duplicate_news_sources", "update_target_records", "rolling_30d_platform_totals", "target_edit_history"],
+     "duplicate_news_sources", "update_target_records", "keyword_term_totals", "rolling_30d_platform_totals", "target_edit_history"],
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     job, sql = CASES[name]
