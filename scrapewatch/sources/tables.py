@@ -66,9 +66,9 @@ def scan_table(spark: SparkSession, registry: TableRegistry, label_or_name: str)
     qualified = registry.resolve(label_or_name)
     location = registry.locations.get(qualified)
     if location is not None:
-        short = qualified.split(".", 1)[1]
-        return spark.read.schema(TABLE_SCHEMAS[short]).parquet(location) if short in TABLE_SCHEMAS \
-            else spark.read.parquet(location)
+        declared = TABLE_SCHEMAS.get(qualified.split(".", 1)[1])
+        reader = spark.read if declared is None else spark.read.schema(declared)
+        return reader.parquet(location)
     if not spark.catalog.tableExists(qualified):
         raise KeyError(f"unknown table or label: {label_or_name!r} ({qualified})")
     return spark.table(qualified)
