@@ -164,3 +164,20 @@ def incremental_social_rollup_job(spark: SparkSession, tables_dir: str, out_dir:
     return incremental_social_rollup(
         spark, tables_dir, out_dir or new_run_dir(spark, "rollup"), glob="social_monitoring*.parquet"
     )
+
+
+# The clean table and the rollup after all files are processed, as batch SQL.
+CLEAN_COUNTERS_SQL = """
+SELECT DISTINCT * FROM social_monitoring
+WHERE mention_datetime IS NOT NULL AND NOT COALESCE(scraped_count < 0, false)
+  AND NOT COALESCE(filtered_count < 0, false)
+"""
+
+HOURLY_ROLLUP_SQL = """
+SELECT platform, mention_date, mention_datetime, keywords, filter_criteria,
+       CAST(SUM(scraped_count) AS BIGINT) AS total_scraped, CAST(SUM(filtered_count) AS BIGINT) AS total_filtered,
+       MAX(last_updated) AS last_updated,
+       CAST(COUNT(*) FILTER (WHERE scraping_status = 'SUCCESS') AS BIGINT) AS success_count,
+       CAST(COUNT(*) AS BIGINT) AS row_count
+FROM (SELECT DISTINCT * FROM social_monitoring) GROUP BY ALL
+"""

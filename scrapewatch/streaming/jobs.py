@@ -210,3 +210,34 @@ def _latest_epoch_dir(spark: SparkSession, root: str) -> str | None:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("epoch="))
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
+
+
+# Final results of the streams stated as batch SQL over the whole tables.
+STREAM_PLATFORM_TOTALS_SQL = """
+SELECT platform, CAST(COALESCE(SUM(scraped_count), 0) AS BIGINT) AS total_scraped,
+       CAST(COALESCE(SUM(filtered_count), 0) AS BIGINT) AS total_filtered,
+       CAST(COUNT(*) AS BIGINT) AS rows, MAX(last_updated) AS last_updated
+FROM social_monitoring WHERE platform IS NOT NULL GROUP BY platform
+"""
+
+STREAM_HOURLY_MENTIONS_SQL = """
+SELECT platform, date_trunc('hour', mention_datetime) AS window_start,
+       CAST(SUM(scraped_count) AS BIGINT) AS scraped, CAST(SUM(filtered_count) AS BIGINT) AS kept,
+       CAST(COUNT(*) AS BIGINT) AS rows
+FROM social_monitoring WHERE mention_datetime IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_PLATFORM_STATUS_SQL = """
+SELECT platform, MAX(last_updated) AS last_updated,
+       arg_max(scraping_status, (last_updated, COALESCE(mention_datetime, TIMESTAMP '0001-01-01 00:00:00'), id)) AS status
+FROM social_monitoring WHERE last_updated IS NOT NULL GROUP BY platform
+"""
+
+STREAM_DAILY_CREDITS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, CAST(called_at AS DATE) AS day, platform, credits
+           FROM api_calls WHERE called_at IS NOT NULL)
+SELECT day, platform, CAST(COUNT(*) AS BIGINT) AS calls, CAST(COALESCE(SUM(credits), 0) AS BIGINT) AS used
+FROM c GROUP BY ALL
+"""
+
+STREAM_DEDUP_COUNTERS_SQL = "SELECT DISTINCT * FROM social_monitoring"

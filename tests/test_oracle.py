@@ -8,7 +8,8 @@ import pytest
 
 from oracle import assert_same_rows, duckdb_rows
 from scrapewatch.operators import credits, keywords, mutate, news, quality, social, trends
-from scrapewatch.plans import jobs
+from scrapewatch.plans import ingest, jobs
+from scrapewatch.streaming import jobs as stream_jobs
 from scrapewatch.sqltext import DATA_END, LAST_CALL_DAY, LAST_NEWS_UPDATE, render
 
 WINDOW = {"as_of": DATA_END, "days": social.REPORT_DAYS}
@@ -86,3 +87,21 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd).collect(), duckdb_rows(odd, sql), name)
+
+
+STREAM_CASES = {
+    "stream_platform_totals": (stream_jobs.stream_platform_totals, stream_jobs.STREAM_PLATFORM_TOTALS_SQL),
+    "stream_hourly_mentions": (stream_jobs.stream_hourly_mentions, stream_jobs.STREAM_HOURLY_MENTIONS_SQL),
+    "stream_platform_status": (stream_jobs.stream_platform_status, stream_jobs.STREAM_PLATFORM_STATUS_SQL),
+    "stream_daily_credits": (stream_jobs.stream_daily_credits, stream_jobs.STREAM_DAILY_CREDITS_SQL),
+    "stream_dedup_counters": (stream_jobs.stream_dedup_counters, stream_jobs.STREAM_DEDUP_COUNTERS_SQL),
+    "stream_news_failures": (stream_jobs.stream_news_failures, news.FAILURES_BY_CODE_SQL),
+    "ingest_social_counters": (ingest.ingest_social_counters_job, ingest.CLEAN_COUNTERS_SQL),
+    "incremental_social_rollup": (ingest.incremental_social_rollup_job, ingest.HOURLY_ROLLUP_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_results_match_batch_sql(spark, odd, name):
+    job, sql = STREAM_CASES[name]
+    assert_same_rows(job(spark, odd).collect(), duckdb_rows(odd, sql), name)
