@@ -14,8 +14,15 @@ _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def error_count(log: Column) -> Column:
-    """Top-level elements of a JSON array; NULL for NULL, invalid or non-array text."""
-    return F.json_array_length(log)
+    """Top-level elements of a JSON array; NULL for NULL, invalid or non-array text.
+
+    The parser stops after the first complete value, so the text is tried inside an
+    object and inside an array: whatever trails it breaks at least one of them. Objects
+    that repeat a field name count as invalid.
+    """
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), log, F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), log, F.lit("]")))
+    return F.when(in_object.isNotNull() & in_array.isNotNull(), F.json_array_length(log))
 
 
 def _field_type(element: Column, field: str) -> Column:
@@ -40,8 +47,8 @@ def explode_error_log(df: DataFrame, log_column: str, keep: list[str]) -> DataFr
 
     Rows whose log is NULL, '[]', invalid JSON or not an array give no rows.
     Output: ``keep`` columns, ``entry_index`` (0-based), ``article_url``,
-    ``http_status``, ``error`` and ``at`` (ISO text parsed to ``timestamp_ntz``),
-    each NULL when absent or of another JSON type.
+    ``http_status``, ``error`` and ``at`` (ISO text as wall-clock time; an offset in
+    it is ignored), each NULL when absent or of another JSON type.
     """
     log = F.col(log_column)
     elements = df.where(error_count(log).isNotNull()).select(
@@ -54,7 +61,5 @@ def explode_error_log(df: DataFrame, log_column: str, keep: list[str]) -> DataFr
         _text_field(el, "article_url").alias("article_url"),
         _int_field(el, "http_status").alias("http_status"),
         _text_field(el, "error").alias("error"),
-        F.try_to_timestamp(_text_field(el, "at"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
-        .cast("timestamp_ntz")
-        .alias("at"),
+        _text_field(el, "at").try_cast("timestamp_ntz").alias("at"),
     )

@@ -3,7 +3,7 @@
 ``api_calls`` logs a retried call twice as an exact repeat, so every report
 counts each ``call_id`` once. Deduplication is a grouping on
 ``(call_id, day, platform)`` with map-side combining, followed by a small
-aggregate per day and platform; the ``platforms`` dimension is broadcast.
+aggregate per day and platform.
 Days run from midnight to midnight.
 """
 
@@ -36,7 +36,7 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
 
 def credits_per_day(calls: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per (day, known platform) with calls: credits used and distinct calls with credits."""
-    known = calls.join(F.broadcast(platforms.select("platform")), "platform", "left_semi")
+    known = calls.join(platforms.select("platform"), "platform", "left_semi")
     return distinct_calls(known).groupBy("day", "platform").agg(
         F.coalesce(F.sum("credits"), F.lit(0)).cast("bigint").alias("used"),
         F.count("credits").alias("calls"),
@@ -118,7 +118,7 @@ def credit_overrun_days(calls: DataFrame, platforms: DataFrame) -> DataFrame:
     """(day, known platform) pairs whose credits used exceed the daily limit."""
     used = credits_per_day(calls, platforms)
     return (
-        used.join(F.broadcast(platforms.select("platform", "daily_limit")), "platform")
+        used.join(platforms.select("platform", "daily_limit"), "platform")
         .where(F.col("used") > F.col("daily_limit"))
         .select(
             "day",

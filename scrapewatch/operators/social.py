@@ -7,12 +7,12 @@ reach the Parquet scan as pushed filters, and aggregates with partial
 (map-side) aggregation before the only shuffle. Platform names are compared
 exactly: 'facebook' and 'YouTube ' are their own values, not known platforms.
 
-The ``platforms`` dimension is tiny and fixed, so joins to it are broadcast;
-all other joins happen after aggregation, when both sides are small.
+Spark broadcasts the ``platforms`` dimension when it is small; all other joins happen after aggregation, when both sides are small.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scrapewatch.functions.display import rate_pct, share_pct
 from scrapewatch.functions.timeutil import shifted, ts_lit
-from scrapewatch.schemas import SUCCESS
+from scrapewatch.schemas import KNOWN_PLATFORMS, SUCCESS
 
 REPORT_DAYS = 30
 STATUS_DAYS = 7
@@ -43,14 +43,19 @@ def filter_recent(df: DataFrame, as_of: str | datetime, days: float = STATUS_DAY
 
 
 def known_platforms(df: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Rows whose platform equals a ``platforms`` entry exactly (broadcast semi join)."""
-    return df.join(F.broadcast(platforms.select("platform")), "platform", "left_semi")
+    """Rows whose platform equals a ``platforms`` entry exactly ."""
+    return df.join(platforms.select("platform"), "platform", "left_semi")
 
 
 def _sum0(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
+def _sum0_over(c: str) -> Column:
+    """The sum over all rows of an aggregated frame, 0 when there is none."""
+    return F.coalesce(F.sum(c).over(Window.partitionBy()), F.lit(0))
+
+
 # ---------------------------------------------------------------- rollups
 
 def mention_rollup(social: DataFrame, as_of: str | datetime, days: float = REPORT_DAYS) -> DataFrame:
@@ -137,17 +142,18 @@ def platform_overview(
     included; it is NULL when that sum is 0.
     """
     # The denominator is a window over the aggregated totals (one row per
-    # platform value), so the counter table is scanned once.
-    everything = Window.partitionBy()
-    totals = platform_totals(social, as_of, days).withColumn("all_scraped", F.sum("total_scraped").over(everything))
-    per_known = platforms.select("platform", "api", "ord").join(totals, "platform", "left")
-    return per_known.select(
+    # platform value), so the counter table is scanned once. The full join keeps
+    # unknown platforms until their content is part of it.
+    totals = platform_totals(social, as_of, days)
+    known = platforms.select("platform", "api", "ord", F.lit(True).alias("known"))
+    joined = known.join(totals, "platform", "full").withColumn("all_scraped", _sum0_over("total_scraped"))
+    return joined.where("known").select(
         "platform",
         "api",
         "ord",
         F.coalesce("total_scraped", F.lit(0)).cast("bigint").alias("total_scraped"),
         F.coalesce("total_filtered", F.lit(0)).cast("bigint").alias("total_filtered"),
-        F.coalesce(F.max("all_scraped").over(everything), F.lit(0)).alias("all_scraped"),
+        "all_scraped",
     ).select(
         "platform",
         "api",
@@ -178,12 +184,6 @@ FROM k, a
 """
 
 
-def platform_share(totals: DataFrame) -> DataFrame:
-    """Each platform's percentage of all scraped content (input: one row per platform)."""
-    all_scraped = F.sum("total_scraped").over(Window.partitionBy())
-    return totals.select("platform", share_pct(F.col("total_scraped"), all_scraped).alias("scraped_share"))
-
-
 def scraped_vs_kept(social: DataFrame, as_of: str | datetime, days: float = REPORT_DAYS) -> DataFrame:
     """Two rows per platform: 'Total Scraped' and 'Filtered & Stored' with their sums."""
     totals = platform_totals(social, as_of, days)
@@ -226,19 +226,7 @@ GROUP BY ALL
 """
 
 
-def platform_names(platforms: DataFrame, limit: int = 1000) -> list[str]:
-    """The dimension's platform names in display order.
-
-    The dimension is a handful of rows; the bound is checked so a wrong table
-    passed here fails instead of flooding the driver.
-    """
-    rows = platforms.select("platform", "ord").orderBy("ord", "platform").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"platforms dimension has more than {limit} rows")
-    return [r["platform"] for r in rows]
-
-
-def daily_pivot(social: DataFrame, names: list[str], as_of: str | datetime, days: float = REPORT_DAYS) -> DataFrame:
+def daily_pivot(social: DataFrame, names: Sequence[str], as_of: str | datetime, days: float = REPORT_DAYS) -> DataFrame:
     """One row per stored day with window rows, one ``<p>_daily`` column per platform (gaps are 0)."""
     window_rows = filter_window(social, as_of, days).where(F.col("mention_date").isNotNull())
     daily = [
@@ -250,7 +238,7 @@ def daily_pivot(social: DataFrame, names: list[str], as_of: str | datetime, days
     return window_rows.groupBy(F.col("mention_date").alias("date")).agg(*daily)
 
 
-def cumulative_trend(pivot: DataFrame, names: list[str]) -> DataFrame:
+def cumulative_trend(pivot: DataFrame, names: Sequence[str]) -> DataFrame:
     """Adds ``<p>_cumulative``: running sum of ``<p>_daily`` in date order.
 
     The window has no partition key, which is safe because its input holds
@@ -262,9 +250,9 @@ def cumulative_trend(pivot: DataFrame, names: list[str]) -> DataFrame:
 
 
 def social_trends(
-    social: DataFrame, platforms: DataFrame, as_of: str | datetime, days: float = REPORT_DAYS
+    social: DataFrame, as_of: str | datetime, days: float = REPORT_DAYS, names: Sequence[str] = KNOWN_PLATFORMS
 ) -> DataFrame:
-    names = platform_names(platforms)
+    """Daily and cumulative scraped content, a column pair for each of ``names``."""
     return cumulative_trend(daily_pivot(social, names, as_of, days), names)
 
 
@@ -300,8 +288,11 @@ def platform_status(social: DataFrame, as_of: str | datetime, days: float = STAT
     single 'SUCCESS' hides a later 'FAILED' and 'success' beats 'SUCCESS'.
     Ordered by ``last_updated`` descending, NULL first.
     """
+    # Text can't be a hash aggregate's buffer, so it is a key of the first step and only few rows are sorted.
     return (
         filter_recent(social, as_of, days)
+        .groupBy("platform", "scraping_status")
+        .agg(F.max("last_updated").alias("last_updated"))
         .groupBy("platform")
         .agg(F.max("last_updated").alias("last_updated"), F.max("scraping_status").alias("status"))
         .orderBy(F.col("last_updated").desc_nulls_first())
@@ -320,15 +311,14 @@ def latest_platform_status(social: DataFrame, as_of: str | datetime, days: float
     """Per exact platform value: status of the most recently written row.
 
     Ties on ``last_updated`` go to the greatest ``mention_datetime`` (NULL
-    lowest), then the greatest ``id``. One ``max`` over a struct keeps it a
-    single map-side-combinable aggregate.
+    lowest), then the greatest ``id``; only the rows written last are compared.
     """
-    latest = F.max(F.struct("last_updated", "mention_datetime", "id", "scraping_status"))
+    written = filter_recent(social, as_of, days).where(F.col("last_updated").isNotNull())
+    last = written.groupBy(F.col("platform").alias("p")).agg(F.max("last_updated").alias("last"))
+    newest = written.join(last, F.col("platform").eqNullSafe(F.col("p")) & (F.col("last_updated") == F.col("last")), "left_semi")
     return (
-        filter_recent(social, as_of, days)
-        .where(F.col("last_updated").isNotNull())
-        .groupBy("platform")
-        .agg(latest.alias("m"))
+        newest.groupBy("platform")
+        .agg(F.max(F.struct("last_updated", "mention_datetime", "id", "scraping_status")).alias("m"))
         .select("platform", F.col("m.last_updated").alias("last_updated"), F.col("m.scraping_status").alias("status"))
     )
 

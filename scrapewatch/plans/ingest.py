@@ -9,13 +9,13 @@ rows.
 
 ``ingest_social_counters`` writes the clean counter table partitioned by
 ``mention_date`` plus a quarantine of unusable rows. A row already stored is
-found by a null-safe join on all ten columns against only the stored
-partitions of the dates the batch touches, so deduplication cost follows the
-batch, not the table.
+found by its id in only the stored partitions of the days the batch touches, so
+deduplication cost follows the batch, not the table.
 
 ``incremental_social_rollup`` keeps the hourly rollup: each batch's new
-distinct rows are aggregated and merged with the previous rollup version into
-a new version (sums and counts add up, latest times take the maximum).
+distinct rows are aggregated and merged with the stored groups of the same days
+(sums and counts add up, latest times take the maximum). Only these days are
+written anew; the others stay as the last batch that touched them left them.
 """
 
 from __future__ import annotations
@@ -47,28 +47,24 @@ def is_bad_counter() -> Column:
     )
 
 
-def _stored_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, root):
-        return None
-    return read_epochs(spark, root, f"{_ROW_SCHEMA}, epoch long").select(*COLUMNS)
+def _stored(spark: SparkSession, root: str, schema: str) -> DataFrame | None:
+    return read_epochs(spark, root, f"{schema}, epoch long") if path_exists(spark, root) else None
 
 
-def new_distinct_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows of ``batch`` once each, minus rows already stored (all columns equal, NULLs equal).
+def _touched_dates(rows: DataFrame) -> Column:
+    """Condition that a stored row belongs to a day that ``rows`` has, as literals that prune partitions."""
+    days = [r[0] for r in rows.select("mention_date").distinct().collect()]
+    return F.col("mention_date").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("mention_date").isNull())
 
-    The stored side is first narrowed to the dates the batch carries, which
-    prunes its ``mention_date`` partitions.
+
+def new_distinct_rows(batch: DataFrame, stored: DataFrame | None, touched: Column) -> DataFrame:
+    """Rows of ``batch`` once each, without those already stored.
+
+    Rows with one id are copies, so ids decide. Only the days that the batch carries are
+    read from the stored side.
     """
-    fresh = batch.select(*COLUMNS).dropDuplicates()
-    if stored is None:
-        return fresh
-    dates = fresh.select("mention_date").distinct()
-    nearby = stored.join(F.broadcast(dates), stored["mention_date"].eqNullSafe(dates["mention_date"]), "left_semi")
-    same = None
-    for c in COLUMNS:
-        cond = fresh[c].eqNullSafe(nearby[c])
-        same = cond if same is None else same & cond
-    return fresh.join(nearby, same, "left_anti")
+    fresh = batch.select(*COLUMNS).dropDuplicates(["id"])
+    return fresh if stored is None else fresh.join(stored.where(touched).select("id"), "id", "left_anti")
 
 
 def ingest_social_counters(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet") -> DataFrame:
@@ -76,10 +72,12 @@ def ingest_social_counters(spark: SparkSession, source_dir: str, out_dir: str, g
     clean_root, quarantine_root = f"{out_dir}/clean", f"{out_dir}/quarantine"
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*COLUMNS)
+        rows = batch.select(*COLUMNS).persist()
         write_epoch_once(rows.where(is_bad_counter()).dropDuplicates(), quarantine_root, epoch_id)
-        good = new_distinct_rows(rows.where(~is_bad_counter()), _stored_rows(spark, clean_root))
+        good = rows.where(~is_bad_counter())
+        good = new_distinct_rows(good, _stored(spark, clean_root, _ROW_SCHEMA), _touched_dates(good))
         write_epoch_once(good, clean_root, epoch_id, partition_by=["mention_date"])
+        rows.unpersist()
 
     stream = file_stream(spark, source_dir, glob, SOCIAL_MONITORING)
     run_available(
@@ -88,8 +86,8 @@ def ingest_social_counters(spark: SparkSession, source_dir: str, out_dir: str, g
         .trigger(availableNow=True)
         .start()
     )
-    stored = _stored_rows(spark, clean_root)
-    return stored if stored is not None else spark.createDataFrame([], SOCIAL_MONITORING)
+    stored = _stored(spark, clean_root, _ROW_SCHEMA)
+    return stored.select(*COLUMNS) if stored is not None else spark.createDataFrame([], SOCIAL_MONITORING)
 
 
 def rollup_rows(rows: DataFrame) -> DataFrame:
@@ -114,30 +112,36 @@ def merge_rollups(old: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def _latest_epoch(spark: SparkSession, root: str) -> str | None:
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("epoch="))
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+def _current_rollup(spark: SparkSession, root: str, touched: Column | None = None) -> DataFrame:
+    """The rollup of each day as its last micro-batch left it."""
+    stored = _stored(spark, root, _ROLLUP_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], _ROLLUP_SCHEMA)
+    if touched is not None:
+        stored = stored.where(touched)
+    newest = stored.groupBy("mention_date").agg(F.max("epoch").alias("newest")).withColumnRenamed("mention_date", "day")
+    current = stored.join(newest, F.col("mention_date").eqNullSafe(F.col("day")) & (F.col("epoch") == F.col("newest")), "left_semi")
+    return current.select(*[c.split()[0] for c in _ROLLUP_SCHEMA.split(", ")])
 
 
 def incremental_social_rollup(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet") -> DataFrame:
-    """Keep ``<out_dir>/rollup`` current with new counter files; return the latest rollup version."""
+    """Keep ``<out_dir>/rollup`` current with new counter files; return the current rollup."""
     seen_root, rollup_root = f"{out_dir}/seen", f"{out_dir}/rollup"
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         if path_exists(spark, epoch_dir(rollup_root, epoch_id)):
             return
-        previous = _latest_epoch(spark, rollup_root)
-        fresh = new_distinct_rows(batch, _stored_rows(spark, seen_root))
-        write_epoch_once(fresh, seen_root, epoch_id, partition_by=["mention_date"])
-        added = read_epochs(spark, seen_root, f"{_ROW_SCHEMA}, epoch long").where(F.col("epoch") == epoch_id)
-        delta = rollup_rows(added.select(*COLUMNS))
-        merged = delta if previous is None else merge_rollups(spark.read.schema(_ROLLUP_SCHEMA).parquet(previous), delta)
-        write_epoch_once(merged, rollup_root, epoch_id)
+        batch = batch.persist()
+        touched = _touched_dates(batch)
+        seen = _stored(spark, seen_root, "id long, mention_date date")
+        # A batch that stopped halfway may have noted its own ids already.
+        seen = None if seen is None else seen.where(F.col("epoch") != epoch_id)
+        fresh = new_distinct_rows(batch, seen, touched).persist()
+        write_epoch_once(fresh.select("id", "mention_date"), seen_root, epoch_id, partition_by=["mention_date"])
+        merged = merge_rollups(_current_rollup(spark, rollup_root, touched), rollup_rows(fresh))
+        write_epoch_once(merged, rollup_root, epoch_id, partition_by=["mention_date"])
+        fresh.unpersist()
+        batch.unpersist()
 
     stream = file_stream(spark, source_dir, glob, SOCIAL_MONITORING)
     run_available(
@@ -146,10 +150,7 @@ def incremental_social_rollup(spark: SparkSession, source_dir: str, out_dir: str
         .trigger(availableNow=True)
         .start()
     )
-    latest = _latest_epoch(spark, rollup_root)
-    if latest is None:
-        return spark.createDataFrame([], _ROLLUP_SCHEMA)
-    return spark.read.schema(_ROLLUP_SCHEMA).parquet(latest)
+    return _current_rollup(spark, rollup_root)
 
 
 def ingest_social_counters_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scrapewatch.operators import credits, keywords, mutate, news, profile, quality, search, social, trends
 from scrapewatch.plans import reports
+from scrapewatch.schemas import KNOWN_PLATFORMS
 from scrapewatch.session import new_run_dir
 from scrapewatch.sources import csv_export, sql
 from scrapewatch.sources.tables import TableRegistry, read_table, register_tables, scan_table, table_path
@@ -115,10 +116,8 @@ def social_overview_report(spark, tables_dir, as_of=None, days=social.REPORT_DAY
     return reports.write_outputs(outputs, _out(spark, out_dir, "social_overview"))["overview"]
 
 
-def social_trends_report(spark, tables_dir, as_of=None, days=social.REPORT_DAYS):
-    return social.social_trends(
-        _t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"), _as_of(spark, tables_dir, as_of), days
-    )
+def social_trends_report(spark, tables_dir, as_of=None, days=social.REPORT_DAYS, names=KNOWN_PLATFORMS):
+    return social.social_trends(_t(spark, tables_dir, "social_monitoring"), _as_of(spark, tables_dir, as_of), days, names)
 
 
 def credits_status_report(spark, tables_dir, day=None, as_of=None, out_dir=None):

@@ -105,6 +105,9 @@ SYSTEM_COLUMNS = ("id", "created_at", "last_updated_at")
 
 EDITABLE_COLUMNS = tuple(f.name for f in TARGET_EDITABLE.fields)
 
+# Platforms of the trend report, in display order.
+KNOWN_PLATFORMS = ("Facebook", "Twitter", "Instagram", "TikTok", "YouTube")
+
 # News failure codes shown on the health page.
 DEFAULT_FAILURE_CODES = ("NO_PORTAL", "NO_ARTICLE", "BAD_SEL")
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapewatch.operators.mutate import apply_edits, distinct_edits, split_edits
@@ -24,18 +24,20 @@ from scrapewatch.schemas import API_CALLS, DEFAULT_FAILURE_CODES, NEWS_STATUS, S
 from scrapewatch.session import new_run_dir
 from scrapewatch.sources.tables import read_table
 from scrapewatch.sources.versions import path_exists
-from scrapewatch.streaming.sinks import KeyedChanges, read_epochs, run_available, write_epoch_once
+from scrapewatch.streaming.sinks import KeyedChanges, latest_epoch_dir, read_epochs, run_available, write_epoch_once
 
 FILES_PER_TRIGGER = 16
 
 
 def file_stream(spark: SparkSession, source_dir: str, glob: str, schema) -> DataFrame:
-    """New Parquet files under ``source_dir`` matching ``glob``, read with the declared schema."""
+    """New Parquet files of the tables in ``source_dir`` that match ``glob``, read with the declared schema.
+
+    A table is a file or a folder of part files; the glob picks tables, not part files.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{glob}")
     )
 
 
@@ -55,6 +57,11 @@ def _run_keyed(agg: DataFrame, state: str, keys: Sequence[str]) -> KeyedChanges:
     return sink
 
 
+def hour_start(column: str) -> Column:
+    """The full hour of a zone-free time, whatever the session's time zone."""
+    return F.expr(f"CAST(CAST({column} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({column}))")
+
+
 def _counter_stream(spark, source_dir, glob):
     return file_stream(spark, source_dir, glob, SOCIAL_MONITORING)
 
@@ -90,7 +97,7 @@ def stream_hourly_mentions(spark, source_dir, glob="social_monitoring*.parquet",
     agg = (
         _counter_stream(spark, source_dir, glob)
         .where(F.col("mention_datetime").isNotNull())
-        .groupBy("platform", F.date_trunc("HOUR", "mention_datetime").cast("timestamp_ntz").alias("window_start"))
+        .groupBy("platform", hour_start("mention_datetime").alias("window_start"))
         .agg(
             F.sum("scraped_count").alias("scraped"),
             F.sum("filtered_count").alias("kept"),
@@ -130,7 +137,7 @@ def stream_daily_credits(spark, source_dir, glob="api_calls*.parquet", state_dir
     return table.select("day", "platform", "calls", F.coalesce("used", F.lit(0)).cast("bigint").alias("used"))
 
 
-def stream_news_failures(spark, source_dir, glob="news_status*.parquet", state_dir=None, codes=DEFAULT_FAILURE_CODES):
+def stream_news_failures(spark, source_dir, glob="news_status{,_[0-9]*}.parquet", state_dir=None, codes=DEFAULT_FAILURE_CODES):
     """Rows per listed failure code from the scraper status stream."""
     state = _state(spark, state_dir, "stream-news-failures")
     agg = (
@@ -156,6 +163,8 @@ def stream_dedup_counters(spark, source_dir, glob="social_monitoring*.parquet",
         .trigger(availableNow=True)
         .start()
     )
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], SOCIAL_MONITORING)
     return spark.read.schema(SOCIAL_MONITORING).parquet(out)
 
 
@@ -196,22 +205,12 @@ def stream_apply_target_edits(
         .trigger(availableNow=True)
         .start()
     )
-    latest = _latest_epoch_dir(spark, versions_root)
+    latest = latest_epoch_dir(spark, versions_root)
     if latest is None:
         return base
     return spark.read.schema(base.schema).parquet(latest)
 
 
-def _latest_epoch_dir(spark: SparkSession, root: str) -> str | None:
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("epoch="))
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
-
-
 # Final results of the streams stated as batch SQL over the whole tables.
 STREAM_PLATFORM_TOTALS_SQL = """
 SELECT platform, CAST(COALESCE(SUM(scraped_count), 0) AS BIGINT) AS total_scraped,

@@ -44,6 +44,16 @@ def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> Da
     return reader.parquet(root)
 
 
+def latest_epoch_dir(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last micro-batch written under ``root``."""
+    if not path_exists(spark, root):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("epoch="))
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+
+
 class KeyedChanges:
     """Sink for update-mode aggregations: changed rows per epoch, latest per key on read."""
 
@@ -55,6 +65,8 @@ class KeyedChanges:
         write_epoch_once(batch, self.root, epoch_id)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        if not path_exists(spark, self.root):
+            return spark.createDataFrame([], schema)
         changes = read_epochs(spark, self.root, f"{schema}, epoch long")
         values = [c for c in changes.columns if c not in self.keys and c != "epoch"]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
