@@ -3,8 +3,8 @@
 Pages of one host share a template. Tags with the same occurrence vector over the pages
 form a class; a class is valid when its tags come in one order on every page, and valid
 classes nest by their spans. The tags of the template's skeleton separate its slots. Slots
-in menus, notices and other page furniture, and texts that the template itself carries
-on all pages, are left out; the others hold the page's own text.
+in menus, notices and other page furniture are left out. The article's slots hold the
+main text; on pages without an article element, all slots do whose text differs by page.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ class Page:
     """Tags and texts of one page; each text knows the tags before it and whether it is furniture."""
 
     def __init__(self, html: str):
+        self.has_article = False
         self.tags: list[str] = []
         self.texts: list[tuple[int, str, bool, bool]] = []  # tags before, text, furniture, in the article
         hidden, depth, article, at = "", 0, 0, 0
@@ -94,30 +95,32 @@ def _clean(text: str) -> str:
     return " ".join(entities.unescape(text).split())
 
 
+def _blocks(page: Page, template: set[str]) -> list[tuple[int, str]]:
+    """(slot, text) of each block outside the page's furniture, within the article where there is one."""
+    slots = _slots(page, template)
+    page.has_article = any(article and not hidden and text.strip() for _, text, hidden, article in page.texts)
+    blocks, last = [(0, "")], 0
+    for k, text, hidden, article in page.texts:
+        between = page.tags[last:k]
+        if any(tag.lstrip("/").split(" ")[0] in _BLOCKS for tag in between):
+            blocks.append((slots[k], ""))
+        elif "br" in between:
+            text = f" {text}"
+        last = k
+        if not hidden and article == page.has_article:
+            blocks[-1] = (blocks[-1][0], blocks[-1][1] + text)
+    return [(slot, clean) for slot, text in blocks if (clean := _clean(text))]
+
+
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each page, from pages that share a host."""
     distinct = {h: Page(h) for h in dict.fromkeys(htmls)}
-    pages = list(distinct.values())
-    template = skeleton(pages)
-    seen: Counter[tuple[int, str]] = Counter()
-    slots = [_slots(page, template) for page in pages]
-    if len(pages) >= LEAST_PAGES:
-        for page, slot in zip(pages, slots, strict=True):
-            seen.update({(slot[k], _clean(text)) for k, text, hidden, _ in page.texts if not hidden})
-    out = {}
-    for html, page, slot in zip(distinct, pages, slots, strict=True):
-        inside = any(article and not hidden and text.strip() for _, text, hidden, article in page.texts)
-        blocks, last = [""], 0
-        for k, text, hidden, article in page.texts:
-            if any(tag.lstrip("/").split(" ")[0] in _BLOCKS for tag in page.tags[last:k]):
-                blocks.append("")
-            elif "br" in page.tags[last:k]:
-                blocks[-1] += " "
-            last = k
-            if not hidden and article == inside and not (len(pages) >= LEAST_PAGES and seen[slot[k], _clean(text)] == len(pages)):
-                blocks[-1] += text
-        out[html] = "\n".join(filter(None, map(_clean, blocks)))
-    return [out[h] for h in htmls]
+    template = skeleton(list(distinct.values()))
+    blocks = {h: _blocks(page, template) for h, page in distinct.items()}
+    # Without an article element, a block that all pages carry in one slot is the template's.
+    seen = Counter(b for found in blocks.values() for b in set(found)) if len(distinct) >= LEAST_PAGES else Counter()
+    own = {h: [text for slot, text in found if distinct[h].has_article or seen[slot, text] < len(distinct)] for h, found in blocks.items()}
+    return ["\n".join(own[h]) for h in htmls]
 
 
 def page_texts(pages: DataFrame, host, group_pages: int = GROUP_PAGES) -> DataFrame:
