@@ -90,6 +90,42 @@ def edit_form_values(df: DataFrame, id_column: str = "id") -> DataFrame:
     )
 
 
+def merge_changes(base: DataFrame, changes: DataFrame, key: str = "id", changed_at: str = "updated_at") -> DataFrame:
+    """The table after merging one change per key that carries some of its columns.
+
+    A change overwrites what it carries, NULLs included, when the record is older; an
+    unknown key adds a record. '' in a change becomes NULL. All other columns stay.
+    """
+    text = {f.name for f in changes.schema.fields if isinstance(f.dataType, StringType)}
+    new = changes.select(_q(key), F.struct(*[(F.nullif(_q(c), F.lit("")) if c in text else _q(c)).alias(c) for c in changes.columns]).alias("_new"))
+    old = base.select(_q(key), F.struct(*[_q(c) for c in base.columns]).alias("_old"))
+    newer = F.col(f"_old.{changed_at}").isNull() | (F.col(f"_old.{changed_at}") < F.col(f"_new.{changed_at}"))
+    applies = F.col("_new").isNotNull() & (F.col("_old").isNull() | newer)
+    merged = old.join(new, key, "full")
+    return merged.select(
+        *[(F.when(applies, F.col(f"_new.`{c}`")).otherwise(F.col(f"_old.`{c}`")) if c in changes.columns else F.col(f"_old.`{c}`")).alias(c) for c in base.columns]
+    )
+
+
+def latest_snapshots(history: DataFrame) -> DataFrame:
+    """Per news scraper, its latest snapshot as a change of the status table."""
+    known = history.where(F.col("scraper_id").isNotNull() & F.col("observed_at").isNotNull())
+    last = F.max_by(F.struct("status", "failure_code", "observed_at"), F.struct("observed_at", "snapshot_id")).alias("s")
+    return known.groupBy(F.col("scraper_id").alias("id")).agg(last).select("id", "s.status", "s.failure_code", F.col("s.observed_at").alias("updated_at"))
+
+
+MERGE_SNAPSHOTS_SQL = """
+WITH c AS (SELECT scraper_id AS id, MAX(observed_at) AS t, arg_max(snapshot_id, (observed_at, snapshot_id)) AS snap
+           FROM news_status_history WHERE scraper_id IS NOT NULL AND observed_at IS NOT NULL GROUP BY 1),
+n AS (SELECT DISTINCT c.id, NULLIF(h.status, '') AS status, NULLIF(h.failure_code, '') AS failure_code, t FROM c JOIN news_status_history h ON h.snapshot_id = snap)
+SELECT COALESCE(o.id, n.id) AS id, portal_url,
+  CASE WHEN n.id IS NOT NULL AND (updated_at IS NULL OR updated_at < t) THEN n.status ELSE o.status END AS status,
+  CASE WHEN n.id IS NOT NULL AND (updated_at IS NULL OR updated_at < t) THEN n.failure_code ELSE o.failure_code END AS failure_code,
+  article_errors, CASE WHEN n.id IS NOT NULL AND (updated_at IS NULL OR updated_at < t) THEN t ELSE updated_at END AS updated_at
+FROM news_status o FULL JOIN n ON o.id = n.id
+"""
+
+
 # ------------------------------------------------------------------ edit log
 
 def _edit_order() -> list[Column]:

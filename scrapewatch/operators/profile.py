@@ -32,10 +32,6 @@ def editable_fields(df: DataFrame):
     return [f for f in df.schema.fields if f.name.lower() not in system]
 
 
-def select_editable(df: DataFrame) -> DataFrame:
-    return df.select(*[_quoted(f.name) for f in editable_fields(df)])
-
-
 def table_profile(df: DataFrame, as_of: str | datetime) -> DataFrame:
     """One row: records, top-level columns, numeric columns and the profiling time."""
     numeric = sum(1 for f in df.schema.fields if is_numeric(f.dataType))
@@ -71,6 +67,25 @@ def add_form_columns(df: DataFrame, id_column: str = "id") -> DataFrame:
     return first.select(F.inline(F.array(*rows)))
 
 
+#: What the edit form shows for NULL, by input class; dates stay empty.
+NULL_SHOWN = {"integer": "0", "float": "0.0", "boolean": "false", "text": ""}
+
+
+def managed_table_forms(tables: dict[str, DataFrame]) -> DataFrame:
+    """The form columns of each named table, with the value shown for NULL and whether records can be edited."""
+    forms = None
+    for name, df in tables.items():
+        shown = F.lit(None).cast("string")
+        for kind, text in NULL_SHOWN.items():
+            shown = F.when(F.col("input_class") == kind, text).otherwise(shown)
+        can_edit = df.select(df.columns[0]).limit(1).agg(F.count("*") > 0).scalar() if "id" in df.columns else F.lit(False)
+        form = add_form_columns(df, df.columns[0]).select(
+            F.lit(name).alias("table_name"), "column_name", "position", "data_type", "input_class", "example", shown.alias("null_shown"), can_edit.alias("can_edit")
+        )
+        forms = form if forms is None else forms.union(form)
+    return forms
+
+
 SELECT_NUMERIC_TARGETS_SQL = "SELECT id, owner_id, priority, daily_quota, weight FROM scrape_targets"
 
 SELECT_CATEGORICAL_NEWS_SQL = "SELECT portal_url, status, failure_code, article_errors, updated_at FROM news_status"

@@ -15,7 +15,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapewatch.operators import credits, keywords, mutate, news, profile, quality, search, social, trends
+from scrapewatch.operators import attention, credits, keywords, mutate, news, profile, quality, search, social, trends
 from scrapewatch.plans import reports
 from scrapewatch.schemas import KNOWN_PLATFORMS
 from scrapewatch.session import new_run_dir
@@ -395,3 +395,50 @@ def owner_target_summary(spark, tables_dir):
 
 def target_quality_report(spark, tables_dir):
     return mutate.target_quality_report(_t(spark, tables_dir, "scrape_targets"))
+
+
+def merge_table_changes(spark, tables_dir, out_dir=None):
+    """Merges the latest scraper snapshots into the news status table and writes its new version."""
+    changes = mutate.latest_snapshots(_t(spark, tables_dir, "news_status_history"))
+    new = mutate.merge_changes(_t(spark, tables_dir, "news_status"), changes)
+    return versions.write_table_version(new, f"{_out(spark, out_dir, 'news_status')}/merged")
+
+
+def managed_table_forms(spark, tables_dir, tables=("news_status", "platforms", "scrape_targets")):
+    return profile.managed_table_forms({name: _t(spark, tables_dir, name) for name in tables})
+
+
+# ------------------------------------------------------------------ attention
+
+def platform_delivery_latency(spark, tables_dir):
+    return attention.delivery_latency(_t(spark, tables_dir, "social_monitoring"))
+
+
+def news_recovery_times(spark, tables_dir):
+    return attention.recovery_times(_t(spark, tables_dir, "news_status_history"))
+
+
+def target_coverage_report(spark, tables_dir, as_of=None, days=social.STATUS_DAYS):
+    return attention.target_coverage(
+        _t(spark, tables_dir, "scrape_targets"), _t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"), _as_of(spark, tables_dir, as_of), days
+    )
+
+
+def volume_drop_report(spark, tables_dir, days=7, drop=0.5):
+    return attention.volume_drops(_t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"), days, drop)
+
+
+def credit_alert_times(spark, tables_dir):
+    return attention.credit_alert_times(_t(spark, tables_dir, "api_calls"), _t(spark, tables_dir, "platforms"))
+
+
+def credit_efficiency_report(spark, tables_dir):
+    return attention.credit_efficiency(_t(spark, tables_dir, "api_calls"), _t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"))
+
+
+def redundant_keyword_searches(spark, tables_dir):
+    return attention.redundant_searches(_t(spark, tables_dir, "social_monitoring"))
+
+
+def enrich_platforms(spark, tables_dir):
+    return attention.enrich_platforms(_t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"))

@@ -91,9 +91,20 @@ TARGET_EDITS = StructType(
     + list(TARGET_EDITABLE.fields)
 )
 
+NEWS_STATUS_HISTORY = StructType(
+    [
+        StructField("snapshot_id", LongType(), True),
+        StructField("scraper_id", LongType(), True),
+        StructField("status", StringType(), True),
+        StructField("failure_code", StringType(), True),
+        StructField("observed_at", TimestampNTZType(), True),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "social_monitoring": SOCIAL_MONITORING,
     "news_status": NEWS_STATUS,
+    "news_status_history": NEWS_STATUS_HISTORY,
     "platforms": PLATFORMS,
     "api_calls": API_CALLS,
     "scrape_targets": SCRAPE_TARGETS,

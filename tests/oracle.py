@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("social_monitoring", "news_status", "platforms", "api_calls", "scrape_targets", "target_edits")
+TABLES = ("social_monitoring", "news_status", "platforms", "api_calls", "scrape_targets", "target_edits", "news_status_history")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from oracle import assert_same_rows, duckdb_rows
-from scrapewatch.operators import credits, keywords, mutate, news, quality, social, trends
+from scrapewatch.operators import attention, credits, keywords, mutate, news, quality, social, trends
 from scrapewatch.plans import ingest, jobs
 from scrapewatch.streaming import jobs as stream_jobs
 from scrapewatch.sqltext import DATA_END, LAST_CALL_DAY, LAST_NEWS_UPDATE, render
@@ -70,6 +70,15 @@ CASES = {
     "normalize_blanks": (jobs.normalize_blanks, mutate.NORMALIZE_BLANKS_SQL),
     "edit_form_values": (jobs.edit_form_values, mutate.EDIT_FORM_VALUES_SQL),
     "update_target_records": (jobs.update_target_records, render(mutate.UPDATE_RECORDS_SQL)),
+    "merge_table_changes": (jobs.merge_table_changes, mutate.MERGE_SNAPSHOTS_SQL),
+    "platform_delivery_latency": (jobs.platform_delivery_latency, attention.DELIVERY_LATENCY_SQL),
+    "news_recovery_times": (jobs.news_recovery_times, attention.RECOVERY_TIMES_SQL),
+    "target_coverage_report": (jobs.target_coverage_report, render(attention.TARGET_COVERAGE_SQL, **STATUS)),
+    "volume_drop_report": (jobs.volume_drop_report, render(attention.VOLUME_DROPS_SQL, days=7, drop=0.5)),
+    "credit_alert_times": (jobs.credit_alert_times, attention.CREDIT_ALERT_TIMES_SQL),
+    "credit_efficiency_report": (jobs.credit_efficiency_report, attention.CREDIT_EFFICIENCY_SQL),
+    "redundant_keyword_searches": (jobs.redundant_keyword_searches, attention.REDUNDANT_SEARCHES_SQL),
+    "enrich_platforms": (jobs.enrich_platforms, attention.ENRICH_PLATFORMS_SQL),
 }
 
 
@@ -82,7 +91,9 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize(
     "name",
     ["mention_rollup", "latest_platform_status", "parse_error_details", "redelivered_counter_rows",
-     "duplicate_news_sources", "update_target_records", "keyword_term_totals", "rolling_30d_platform_totals", "target_edit_history"],
+     "duplicate_news_sources", "update_target_records", "keyword_term_totals", "rolling_30d_platform_totals", "target_edit_history",
+     "merge_table_changes", "platform_delivery_latency", "news_recovery_times", "target_coverage_report", "volume_drop_report",
+     "credit_alert_times", "credit_efficiency_report", "redundant_keyword_searches", "enrich_platforms"],
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     job, sql = CASES[name]
