@@ -1,7 +1,8 @@
 """Bulk changes to a managed table and reports on its edit log.
 
-The scrape target table has the system columns ``id``, ``created_at`` and
-``last_updated_at`` and eleven editable columns. Edits arrive as a log
+A managed table has the system columns ``id``, ``created_at`` and
+``last_updated_at``; every other column that the edits carry can be changed, and
+columns that they don't carry stay as they are. Edits arrive as a log
 (``target_edits``) of inserts, updates and deletes; a form submitted twice is
 an exact repeat with the same ``edit_id``. Mutations return the new table as
 a DataFrame; storing it is ``sources.versions.write_table_version``.
@@ -16,6 +17,7 @@ spot.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +36,9 @@ from pyspark.sql.types import (
 )
 
 from scrapewatch.functions.timeutil import ts_lit
+from scrapewatch.operators.profile import editable_fields
 from scrapewatch.operators.sequence import assign_ranks
-from scrapewatch.schemas import EDIT_OPS, EDITABLE_COLUMNS, SCRAPE_TARGETS
+from scrapewatch.schemas import EDIT_OPS
 
 
 def _q(name: str) -> Column:
@@ -83,11 +86,7 @@ def form_default(name: str, dtype) -> Column:
 
 def edit_form_values(df: DataFrame, id_column: str = "id") -> DataFrame:
     """Each record's editable values as the edit form fills them (class defaults for NULLs)."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        _q(id_column),
-        *[form_default(n, fields[n]).alias(n) for n in EDITABLE_COLUMNS if n in fields],
-    )
+    return df.select(_q(id_column), *[form_default(f.name, f.dataType).alias(f.name) for f in editable_fields(df)])
 
 
 def merge_changes(base: DataFrame, changes: DataFrame, key: str = "id", changed_at: str = "updated_at") -> DataFrame:
@@ -152,8 +151,10 @@ def split_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return once.where(valid), once.where(~valid)
 
 
-def _target_columns(base: DataFrame) -> list[str]:
-    return [f.name for f in SCRAPE_TARGETS.fields if f.name in base.columns]
+def _changed_columns(base: DataFrame, edits: DataFrame) -> dict[str, Column]:
+    """The table's columns that edits carry, with blanks cleared."""
+    names = [f.name for f in editable_fields(base) if f.name in edits.columns]
+    return dict(zip(names, blank_to_null(edits.select(*[_q(n) for n in names])), strict=True))
 
 
 def _max_id(base: DataFrame) -> Column:
@@ -166,28 +167,17 @@ def _new_rows(inserts: DataFrame, base: DataFrame, created_at: Column) -> DataFr
     ``_born`` keeps the insert's place in the edit order, so later edits of the
     new id can be told from earlier ones.
     """
+    values = _changed_columns(base, inserts).values()
     ranked = assign_ranks(inserts, _edit_order(), "_rank")
     return ranked.select(
         (_max_id(base) + F.col("_rank")).cast("bigint").alias("id"),
-        *[_cleaned(n) for n in EDITABLE_COLUMNS],
+        *values,
         created_at.alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("last_updated_at"),
         F.struct(*_edit_order()).alias("_born"),
     )
 
 
-def _cleaned(name: str) -> Column:
-    c = _q(name)
-    if name == "owner_id":
-        return F.when(c != 0, c).alias(name)
-    if name in _TEXT_EDITABLE:
-        return F.nullif(c, F.lit("")).alias(name)
-    return c.alias(name)
-
-
-_TEXT_EDITABLE = {f.name for f in SCRAPE_TARGETS.fields if isinstance(f.dataType, StringType)}
-
-
 def insert_records(base: DataFrame, edits: DataFrame, as_of: str | datetime) -> DataFrame:
     """Append every 'insert' edit (repeats included: each submitted form inserts).
 
@@ -196,31 +186,25 @@ def insert_records(base: DataFrame, edits: DataFrame, as_of: str | datetime) ->
     """
     inserts = edits.where(F.col("op") == "insert")
     new_rows = _new_rows(inserts, base, ts_lit(as_of))
-    return base.select(*_target_columns(base)).unionByName(new_rows.select(*_target_columns(base)))
+    return base.unionByName(new_rows.drop("_born"), allowMissingColumns=True).select(*[_q(c) for c in base.columns])
 
 
-def latest_changes(edits: DataFrame, op: str = "update") -> DataFrame:
-    """Per target id, the values of its latest ``op`` edit in (edited_at, edit_id) order."""
-    changes = edits.where((F.col("op") == op) & F.col("target_id").isNotNull())
-    latest = F.max_by(F.struct(*[_cleaned(n) for n in EDITABLE_COLUMNS]), F.struct(*_edit_order()))
+def latest_changes(base: DataFrame, edits: DataFrame) -> DataFrame:
+    """Per target id, the values of its latest update in (edited_at, edit_id) order."""
+    changes = edits.where((F.col("op") == "update") & F.col("target_id").isNotNull())
+    latest = F.max_by(F.struct(*_changed_columns(base, edits).values()), F.struct(*_edit_order()))
     return changes.groupBy(F.col("target_id").alias("id")).agg(latest.alias("_new"))
 
 
-def _overwrite(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Rows of ``base`` whose id has a change take all editable values from it, NULLs included."""
-    matched = F.col("_new").isNotNull()
-    columns = []
-    for name in _target_columns(base):
-        if name in EDITABLE_COLUMNS:
-            columns.append(F.when(matched, F.col(f"_new.{name}")).otherwise(_q(name)).alias(name))
-        else:
-            columns.append(_q(name))
-    return base.join(changes, "id", "left").select(*columns)
+def _overwritten(base: DataFrame, changed: Column, carried: Iterable[str]) -> list[Column]:
+    """The columns of ``base``; those ``carried`` come from the struct ``_new`` where ``changed``, NULLs included."""
+    return [F.when(changed, F.col(f"_new.`{c}`")).otherwise(_q(c)).alias(c) if c in carried else _q(c) for c in base.columns]
 
 
 def update_records(base: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply the latest 'update' edit per id; system columns and unknown ids are untouched."""
-    return _overwrite(base, latest_changes(edits, "update"))
+    joined = base.join(latest_changes(base, edits), "id", "left")
+    return joined.select(*_overwritten(base, F.col("_new").isNotNull(), _changed_columns(base, edits)))
 
 
 def delete_records(base: DataFrame, edits: DataFrame) -> DataFrame:
@@ -243,37 +227,30 @@ def apply_edits(base: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
     valid, quarantined = split_edits(edits)
     inserts = valid.where(F.col("op") == "insert")
     new_rows = _new_rows(inserts, base, F.col("edited_at"))
-    original = base.select(
-        *_target_columns(base), F.lit(None).cast("struct<edited_at:timestamp_ntz,edit_id:bigint>").alias("_born")
-    )
-    live = original.unionByName(new_rows.select(*_target_columns(base), "_born"))
+    original = base.withColumn("_born", F.lit(None).cast("struct<edited_at:timestamp_ntz,edit_id:bigint>"))
+    live = original.unionByName(new_rows, allowMissingColumns=True)
 
+    # The latest delete and update of a target decide, so its edits are one row before any join.
+    carried = _changed_columns(base, valid)
+    place = F.struct(*_edit_order())
     changes = valid.where(F.col("op").isin("update", "delete"))
-    born = new_rows.select(F.col("id").alias("target_id"), F.col("_born"))
-    # Only edits that come after the row's insert count; original rows are always live.
-    effective = changes.join(born, "target_id", "left").where(
-        F.col("_born").isNull() | (F.struct(*_edit_order()) > F.col("_born"))
-    )
-    outcome = effective.groupBy(F.col("target_id").alias("id")).agg(
-        F.max(F.col("op") == "delete").alias("_deleted"),
-        F.max_by(
-            F.when(F.col("op") == "update", F.struct(*[_cleaned(n) for n in EDITABLE_COLUMNS])),
-            F.when(F.col("op") == "update", F.struct(*_edit_order())),
-        ).alias("_new"),
+    outcome = changes.groupBy(F.col("target_id").alias("id")).agg(
+        F.max(F.when(F.col("op") == "delete", place)).alias("_deleted_at"),
+        F.max(F.when(F.col("op") == "update", place)).alias("_updated_at"),
+        F.max_by(F.when(F.col("op") == "update", F.struct(*carried.values())), F.when(F.col("op") == "update", place)).alias("_new"),
     )
-    merged = live.join(outcome, "id", "left").where(~F.coalesce(F.col("_deleted"), F.lit(False)))
-    columns = []
-    for name in _target_columns(base):
-        if name in EDITABLE_COLUMNS:
-            columns.append(F.when(F.col("_new").isNotNull(), F.col(f"_new.{name}")).otherwise(_q(name)).alias(name))
-        else:
-            columns.append(_q(name))
-    return merged.select(*columns), quarantined
+
+    def follows(at: str) -> Column:
+        """The edit exists and comes after the row's insert; original rows have none."""
+        return F.coalesce(F.col(at).isNotNull() & (F.col("_born").isNull() | (F.col(at) > F.col("_born"))), F.lit(False))
+
+    merged = live.join(outcome, "id", "left").where(~follows("_deleted_at"))
+    return merged.select(*_overwritten(base, follows("_updated_at"), carried)), quarantined
 
 
 def version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per id that differs: 'inserted', 'deleted' or 'updated' with the changed editable columns."""
-    editable = [n for n in EDITABLE_COLUMNS if n in old.columns]
+    editable = [f.name for f in editable_fields(old) if f.name in new.columns]
     o = old.select("id", F.struct(*[_q(n) for n in editable]).alias("o"))
     n = new.select("id", F.struct(*[_q(n) for n in editable]).alias("n"))
     both = o.join(n, "id", "full_outer")

@@ -152,7 +152,7 @@ def resolve_many(df: DataFrame, terms: DataFrame, id_column: str = "id") -> Data
     distinct_terms = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
     indexed = distinct_terms.withColumn("term_idx", F.xxhash64("term"))
 
-    is_digit = F.col("term").rlike("^[0-9]+$")
+    is_digit = F.col("term").rlike(r"\A[0-9]+\z")
     digit_terms = indexed.where(is_digit)
     id_matches = digit_terms.join(
         df.select(F.col(id_column).alias("_mid")),

@@ -141,3 +141,22 @@ def test_table_version_refuses_existing_target(spark, scratch):
     with pytest.raises(FileExistsError):
         write_table_version(spark.createDataFrame([(2, "b")], "id long, v string"), target)
     assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(1, "a")]
+
+
+def test_hot_target_and_extra_column(spark, odd):
+    """One id edited thousands of times, in a table with a column that the edits don't know."""
+    base = read_table(spark, odd, "scrape_targets").withColumn("region", F.concat(F.lit("r"), F.col("id")))
+    edits = read_table(spark, odd, "target_edits")
+    hot = base.agg(F.min("id")).first()[0]
+    blank = edits.where("op = 'update'").limit(1).drop("edit_id", "target_id", "name", "edited_at")
+    many = blank.join(spark.range(5000)).select(
+        (F.col("id") + 10**9).alias("edit_id"), F.lit(hot).alias("target_id"), F.concat(F.lit("n"), "id").alias("name"),
+        F.lit("2030-01-01").cast("timestamp_ntz").alias("edited_at"), *blank.columns,
+    )
+    new, _ = mutate.apply_edits(base, edits.where(f"op <> 'delete' or target_id <> {hot}").unionByName(many))
+    rows = {r.id: r for r in new.collect()}
+    assert (rows[hot].name, rows[hot].region) == ("n4999", f"r{hot}")
+    last = base.agg(F.max("id")).first()[0]
+    assert all(r.region == (f"r{k}" if k <= last else None) for k, r in rows.items())
+    assert new.columns == base.columns
+    assert "region" in mutate.update_records(base, edits).columns and "region" in mutate.edit_form_values(base).columns
