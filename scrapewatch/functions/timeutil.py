@@ -41,10 +41,6 @@ def ts_lit(value: str | datetime | date) -> Column:
     return F.lit(ts_text(value)).cast("timestamp_ntz")
 
 
-def date_lit(value: str | datetime | date) -> Column:
-    return F.lit(as_date(value).isoformat()).cast("date")
-
-
 def shifted(value: str | datetime | date, days: float = 0, **kw: float) -> datetime:
     return as_datetime(value) - timedelta(days=days, **kw)
 
@@ -54,11 +50,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """``end - start`` in hours as a fraction."""
-    return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
-
-
 def interval_micros(value: timedelta | float | int) -> int:
     """An interval given as a timedelta or a number of days, in microseconds."""
     if isinstance(value, timedelta):

@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrapewatch.session import shared_dir
+
 _POSITION_BITS = 33
 
 
 def assign_ranks(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1-based rank of each row in ``order`` (ties ranked arbitrarily but once)."""
     spark = df.sparkSession
+    shared_dir(spark)  # checkpoints need it
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     with_pos = sorted_rows.withColumn("_mono", F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -3,27 +3,29 @@
 Jobs that keep state between runs (streaming checkpoints, staged table
 versions, side outputs) place it under the cluster's shared checkpoint folder,
 read from ``spark.checkpoint.dir`` or the SparkContext's checkpoint directory.
-The library never invents a machine-local folder: when neither is set it
-raises, and the caller decides where state lives.
+When neither is set, a local session gets a temporary folder and a cluster
+session an error, since its executors can't reach the driver's folders.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder configured for this session."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
+    """The cluster-wide checkpoint folder of this session, ready for ``checkpoint()``."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
-    return found.rstrip("/")
+        if not found and context.master.split("[")[0] == "local":
+            found = tempfile.mkdtemp(prefix="scrapewatch-")
+        if not found:
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)")
+        context.setCheckpointDir(found)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

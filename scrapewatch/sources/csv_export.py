@@ -97,10 +97,3 @@ def export_csv(df: DataFrame, out_dir: str, table_name: str, as_of: str | dateti
     write_csv(df, f"{out_dir.rstrip('/')}/{name}")
     rows = df.count()
     return df.sparkSession.createDataFrame([(name, rows)], "file_name string, rows bigint")
-
-
-def read_exported_csv(df_schema_source: DataFrame, location: str) -> DataFrame:
-    """Read an export back as text columns named like the source table."""
-    spark = df_schema_source.sparkSession
-    schema = ", ".join(f"`{n}` string" for n in df_schema_source.columns)
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(location)
