@@ -45,8 +45,8 @@ def _state(spark: SparkSession, state_dir: str | None, label: str) -> str:
     return state_dir if state_dir is not None else new_run_dir(spark, label)
 
 
-def _run_keyed(agg: DataFrame, state: str, keys: Sequence[str]) -> KeyedChanges:
-    sink = KeyedChanges(f"{state}/changes", keys)
+def _run_keyed(agg: DataFrame, state: str, keys: Sequence[str], publish: bool = False) -> KeyedChanges:
+    sink = KeyedChanges(f"{state}/changes", keys, publish)
     run_available(
         lambda: agg.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -80,7 +80,7 @@ def stream_platform_totals(spark, source_dir, glob="social_monitoring*.parquet",
             F.max("last_updated").alias("last_updated"),
         )
     )
-    sink = _run_keyed(agg, state, ["platform"])
+    sink = _run_keyed(agg, state, ["platform"], publish=True)
     table = sink.read(spark, "platform string, total_scraped bigint, total_filtered bigint, rows bigint, last_updated timestamp_ntz")
     return table.select(
         "platform",

@@ -55,23 +55,37 @@ def latest_epoch_dir(spark: SparkSession, root: str) -> str | None:
 
 
 class KeyedChanges:
-    """Sink for update-mode aggregations: changed rows per epoch, latest per key on read."""
+    """Sink for update-mode aggregations: changed rows per epoch, latest per key on read.
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    With ``publish``, each batch also writes the whole current table, so that other
+    readers find it ready; this suits tables of few keys.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], publish: bool = False):
         self.root = root
         self.keys = list(keys)
+        self.current = f"{root.rstrip('/')}-current" if publish else None
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         write_epoch_once(batch, self.root, epoch_id)
+        if self.current:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+            write_epoch_once(self._latest(batch.sparkSession, schema), self.current, epoch_id)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        if not path_exists(spark, self.root):
-            return spark.createDataFrame([], schema)
+    def _latest(self, spark: SparkSession, schema: str) -> DataFrame:
         changes = read_epochs(spark, self.root, f"{schema}, epoch long")
         values = [c for c in changes.columns if c not in self.keys and c != "epoch"]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The current table; empty before the first batch."""
+        if not path_exists(spark, self.root):
+            return spark.createDataFrame([], schema)
+        if self.current and (published := latest_epoch_dir(spark, self.current)):
+            return spark.read.schema(schema).parquet(published)
+        return self._latest(spark, schema)
+
 
 def run_available(query_builder: Callable[[], StreamingQuery]) -> None:
     """Start a query that processes everything available, then wait for it."""

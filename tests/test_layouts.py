@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
@@ -117,3 +118,34 @@ def test_trends_take_any_platform_names(spark, sf0001):
     got = jobs.social_trends_report(spark, sf0001, names=["Reddit"])
     assert got.columns == ["date", "reddit_daily", "reddit_cumulative"]
     assert [r.date for r in got.collect()] == sorted(r.date for r in got.collect())
+
+
+def test_streams_resume_after_a_stop(spark, odd, scratch):
+    """Two landings with a stop between them give the same views as one."""
+    counters = spark.read.parquet(f"{odd}/social_monitoring.parquet")
+    early = F.coalesce(F.col("id") % 2 == 0, F.lit(False))
+    for number, part in enumerate((early, ~early)):
+        counters.where(part).coalesce(1).write.parquet(f"{scratch}/in/social_monitoring_{number}.parquet")
+        views = {name: STREAMS[name](spark, f"{scratch}/in", state_dir=f"{scratch}/{name}") for name in ("totals", "hours", "status", "dedup")}
+    for name, view in views.items():
+        assert_same_rows(view.collect(), STREAMS[name](spark, odd).collect(), name)
+    assert len([d for d in os.listdir(f"{scratch}/totals/changes-current") if d.startswith("epoch=")]) == 2
+
+
+def test_reports_come_in_order(spark, sf0001):
+    status = [r.last_updated for r in jobs.platform_status(spark, sf0001).collect()]
+    assert status == sorted(status, key=lambda t: (t is not None, -(t.timestamp() if t else 0)))
+    trend = [(r.date is None, str(r.date), r.platform is None, (r.platform or "").encode()) for r in jobs.daily_trend(spark, sf0001).collect()]
+    assert trend == sorted(trend)
+    hours = [r.mention_datetime for r in jobs.mention_rollup(spark, sf0001).collect()]
+    assert hours == sorted(hours, reverse=True)
+
+
+def test_registry_sql_and_search_export(spark, sf0001, scratch):
+    with pytest.raises(PySparkException):
+        jobs.scan_registry_table(spark, sf0001, label="No such table")
+    got = jobs.run_parameterized_sql(spark, sf0001, "SELECT count(*) AS n FROM platforms WHERE ord > :least", {"least": 3}).collect()
+    assert [r.n for r in got] == [2]
+    exported = jobs.export_search_results(spark, sf0001, term="ferry", out_dir=scratch).first()
+    assert exported["rows"] == jobs.search_records_report(spark, sf0001, term="ferry").count() < exported["total"]
+    assert os.path.isdir(f"{scratch}/{exported.file_name}")
