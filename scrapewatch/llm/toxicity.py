@@ -40,7 +40,7 @@ def _unique_words(data: np.ndarray, offsets: np.ndarray):
 
 
 def _word_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the n-grams of each word between boundary marks, and how many each word has."""
+    """Buckets of all words' n-grams between boundary marks, and the number of each one's word."""
     length = ends - starts + 2
     begin = np.concatenate([[0], np.cumsum(length)])
     marked = np.zeros(begin[-1] + 8, np.uint8)
@@ -48,24 +48,19 @@ def _word_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     marked[: begin[-1]] = data[np.clip(inner, 0, max(len(data) - 1, 0))] if len(data) else 0
     marked[begin[:-1]], marked[begin[1:] - 1] = ord("<"), ord(">")
     eight = np.ndarray((begin[-1] + 1,), "<u8", marked, strides=(1,))
-    word = np.repeat(np.arange(len(length)), length)
+    word = np.repeat(np.arange(len(length), dtype=np.int32), length)
     left = begin[1:][word] - np.arange(begin[-1])
     grams, owners = [], []
     for n in GRAM_BYTES:
         at = np.flatnonzero(left >= n)
-        grams.append(mix(eight[at] & np.uint64((1 << 8 * n) - 1) ^ np.uint64(n << 56)) % np.uint64(BUCKETS))
+        grams.append(mix(eight[at] & np.uint64((1 << 8 * n) - 1) ^ np.uint64(n << 56)).astype(np.uint32) % np.uint32(BUCKETS))
         owners.append(word[at])
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(grams)[order].astype(np.int64), np.bincount(owner, minlength=len(length))
+    return np.concatenate(grams), np.concatenate(owners)
 
 
-def _segment_mean(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Mean of each run of values; 0 for an empty run."""
-    total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
-    end = np.cumsum(counts)
-    shape = (-1, *[1] * (values.ndim - 1))
-    return (total[end] - total[end - counts]) / np.maximum(counts, 1).reshape(shape)
+def _means(owner: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Mean of the values of each owner; 0 for one without values."""
+    return np.bincount(owner, values, size) / np.maximum(np.bincount(owner, minlength=size), 1)
 
 
 def fit(texts: list[str], toxic: list[int], dim: int = 2, steps: int = 40, rate: float = 0.4, seed: int = 7) -> ToxicityModel:
@@ -76,41 +71,40 @@ def fit(texts: list[str], toxic: list[int], dim: int = 2, steps: int = 40, rate:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     (_, data, offsets), = text_chunks(pa.array(texts, pa.large_string()), 1 << 62)
     index, words_in, starts, ends = _unique_words(data, offsets)
-    grams, grams_in = _word_grams(data, starts, ends)
-    used, grams = np.unique(grams, return_inverse=True)
+    grams, owner = _word_grams(data, starts, ends)
+    present = np.zeros(BUCKETS, bool)
+    present[grams] = True
+    used = np.flatnonzero(present)
+    grams = (np.cumsum(present, dtype=np.int32) - 1)[grams]
+    in_word = 1 / np.maximum(np.bincount(owner, minlength=len(starts)), 1)
 
     row = np.repeat(np.arange(len(labels)), words_in)
     pair, times = np.unique(row * len(starts) + index, return_counts=True)
     row, word = pair // len(starts), pair % len(starts)
     in_row = (times / np.maximum(words_in, 1)[row]).astype(np.float32)
-    owner = np.repeat(np.arange(len(starts)), grams_in)
-    in_word = (1 / np.maximum(grams_in, 1)).astype(np.float32)
 
     rng = np.random.default_rng(seed)
-    params = [rng.normal(0, 0.01, (len(used), dim)), np.ones(dim), np.zeros(1)]
-    speed = [np.zeros_like(p) for p in params]
+    table, out, bias = rng.normal(0, 0.01, (dim, len(used))), np.ones(dim), np.zeros(1)
+    speed = [np.zeros_like(p) for p in (table, out, bias)]
     # Losing a clean document counts twice as much as keeping a toxic one.
     weight = np.where(labels == 1, 1 / 3 / labels.mean(), 2 / 3 / (1 - labels.mean())) / len(labels)
-
-    def sums(values: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(to, v, size) for v in values.T], axis=1)
-
     # An n-gram moves by its evidence against chance: its gradient over the root of its mass.
     mass = np.bincount(word, in_row**2 * weight[row] ** 2, len(starts)) * in_word**2
-    scale = 1 / (np.sqrt(np.bincount(grams, mass[owner], len(used))) + 1e-9)[:, None]
+    scale = 1 / (np.sqrt(np.bincount(grams, mass[owner], len(used))) + 1e-9)
     for _ in range(steps):
-        table, out, bias = params
-        words = _segment_mean(table[grams], grams_in)
-        docs = sums(words[word] * in_row[:, None], row, len(labels))
-        error = (1 / (1 + np.exp(-np.clip(docs @ out + bias, -30, 30))) - labels) * weight
-        to_words = sums((error[:, None] * out)[row] * in_row[:, None], word, len(starts)) * in_word[:, None]
-        grads = [sums(to_words[owner], grams, len(used)) * scale, docs.T @ error, error.sum(keepdims=True)]
-        for k, (grad, step) in enumerate(zip(grads, (rate, 0.01, 1.0), strict=True)):
-            speed[k] = 0.8 * speed[k] - step * grad
-            params[k] = params[k] + speed[k]
-    table, out, bias = params
+        docs = np.zeros((dim, len(labels)))
+        for k in range(dim):
+            words = np.bincount(owner, table[k][grams], len(starts)) * in_word
+            docs[k] = np.bincount(row, words[word] * in_row, len(labels))
+        error = (1 / (1 + np.exp(-np.clip(out @ docs + bias, -30, 30))) - labels) * weight
+        to_words = np.bincount(word, error[row] * in_row, len(starts)) * in_word
+        to_grams = np.bincount(grams, to_words[owner], len(used)) * scale
+        steps_now = rate * out[:, None] * to_grams, 0.01 * docs @ error, error.sum(keepdims=True)
+        for k, (param, step) in enumerate(zip((table, out, bias), steps_now, strict=True)):
+            speed[k] = 0.8 * speed[k] - step
+            param += speed[k]
     scores = np.zeros(BUCKETS, np.float32)
-    scores[used] = table @ out
+    scores[used] = out @ table
     return ToxicityModel(scores, float(bias[0]))
 
 
@@ -119,9 +113,10 @@ def predict(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     out = np.empty(len(texts))
     for row, data, offsets in text_chunks(texts):
         index, words_in, starts, ends = _unique_words(data, offsets)
-        grams, grams_in = _word_grams(data, starts, ends)
-        words = _segment_mean(model.gram_scores[grams], grams_in)
-        out[row : row + len(words_in)] = _segment_mean(words[index], words_in) + model.bias
+        grams, owner = _word_grams(data, starts, ends)
+        words = _means(owner, model.gram_scores[grams], len(starts))
+        rows = np.repeat(np.arange(len(words_in)), words_in)
+        out[row : row + len(words_in)] = _means(rows, words[index], len(words_in)) + model.bias
     return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
