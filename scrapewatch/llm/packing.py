@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,17 +21,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapewatch.session import shared_dir
+
 CAPACITY = 2048
 #: Pieces packed together; at most one sequence of each such part stays badly filled.
 PART_PIECES = 1 << 16
 #: Words whose ids a task remembers, which bounds its memory.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: Texts with white space after a space are split by the tokenizer in ways that depend on more than one word.
 _UNEVEN = re.compile(r" \s")
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _little_endian(ids: list[int]) -> bytes:
+    out = array("I", ids)  # much faster than numpy for the few ids of a word
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
+
+
 class WordCachedTokenizer:
     """Token ids of whole texts as little-endian bytes, remembering the ids of words."""
 
@@ -42,7 +54,7 @@ class WordCachedTokenizer:
         self._known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [_little_endian(e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """Ids of one text; the same as those of the plain tokenizer."""
@@ -61,6 +73,12 @@ class WordCachedTokenizer:
         return b"".join([self._plain([first])[0] if first else b"", *map(known.__getitem__, rest)])
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(file: str) -> WordCachedTokenizer:
+    """One tokenizer per worker process, so that its words outlive a task."""
+    return WordCachedTokenizer(file)
+
+
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all are full but the first."""
     head = (length - 1) % capacity + 1
@@ -72,7 +90,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPA
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordCachedTokenizer(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -150,6 +168,7 @@ def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer_file: st
     are dealt to parts of about ``part_pieces`` pieces that are packed one by one;
     repeated rows are packed as often as they occur, an empty table gives no rows.
     """
+    shared_dir(spark)  # checkpoints need it
     pieces = token_pieces(documents, tokenizer_file, capacity).checkpoint()
     parts = -(-pieces.count() // part_pieces) or 1
 
