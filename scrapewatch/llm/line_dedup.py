@@ -56,20 +56,26 @@ def _line_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line int, size int, digest long, prefix array<long>")
 
 
-def _whole_sets(documents: DataFrame, levels, documents_wanted, wanted) -> DataFrame:
-    """id and keys of the lines whose fingerprint the filter ``wanted`` has."""
+def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
+    """doc_id, line and keys of the lines that the filter ``wanted`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(setjoin.maybe_in(documents_wanted.value, batch.column(0).to_numpy(zero_copy_only=False))))
-            for _, hashes, counts, _ in line_shingles(batch.column(1)):
-                keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
-                ids, ends = setjoin.digests(keys, sizes), np.cumsum(sizes)
-                kept = np.flatnonzero((sizes > 0) & setjoin.maybe_in(wanted.value, ids))
-                sets = [keys[ends[k] - sizes[k] : ends[k]].tobytes() for k in kept]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(sets, pa.binary())], ["id", "keys"])
+            for first, hashes, counts, lines in line_shingles(batch.column(1)):
+                row = np.repeat(np.arange(len(lines)), lines)
+                number = np.arange(len(row)) - np.repeat(np.cumsum(lines) - lines, lines)
+                ids = setjoin.long_ids(batch.column(0).slice(first, len(lines)))[row]
+                kept = (counts > 0) & setjoin.maybe_in(wanted.value, np.mod(ids, _DOC_SPACE) * _LINE_STEP + number)
+                keys, sizes = setjoin.sorted_sets(hashes[np.repeat(kept, counts)], counts[kept], levels.value)
+                ends = np.cumsum(sizes)
+                sets = [keys[e - s : e].tobytes() for e, s in zip(ends, sizes, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(number[kept].astype(np.int32)), pa.array(sets, pa.binary())], ["doc_id", "line", "keys"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line int, keys binary")
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, keys binary")
+
+#: Spread the lines of documents over the places of a filter.
+_DOC_SPACE, _LINE_STEP = 1 << 31, 1009
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -95,32 +101,34 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     classes.write.parquet(f"{stored}/classes")
     classes = spark.read.parquet(f"{stored}/classes")
     firsts = classes.select("first.doc_id", "first.line")
-    shown = lines.join(firsts, ["doc_id", "line"], "left_semi")
-    shown = shown.select("digest", "size", F.struct("doc_id", "line", "digest").alias("place"), F.posexplode("prefix").alias("position", "token"))
-
-    cell = W.partitionBy("token")
-    member = F.struct("place", "size", "position")
-    cells = shown.withColumn("leader", F.min(member).over(cell)).withColumn("last", F.max("place").over(cell)).where("leader.place < last").drop("last")
-    cells.select("token", member.alias("line"), "leader").write.parquet(f"{stored}/cells")
-    cells = spark.read.parquet(f"{stored}/cells")
+    shown = lines.select("doc_id", "line", "size", "prefix").join(firsts, ["doc_id", "line"], "left_semi")
+    shown = shown.select("doc_id", "line", "size", F.posexplode("prefix").alias("position", "token"))
 
-    ids = cells.select(F.col("line.place.digest").alias("id"))
-    keys = _whole_sets(documents, levels, setjoin.id_filter(spark, cells.select("line.place.doc_id")), setjoin.id_filter(spark, ids))
-    keys.dropDuplicates(["id"]).write.parquet(f"{stored}/keys")
-    keys = spark.read.parquet(f"{stored}/keys")
+    # A cell holds the lines that show one shingle, its leader is the first of them.
+    cell, line = W.partitionBy("token"), F.struct("doc_id", "line", "size", "position")
+    cells = shown.withColumn("leader", F.min(line).over(cell)).withColumn("members", F.count("*").over(cell)).where("members > 1")
+    cells.select("token", line.alias("line"), "leader").write.parquet(f"{stored}/cells")
+    later = spark.read.parquet(f"{stored}/cells").where("leader.doc_id < line.doc_id or leader.line < line.line")
 
     def verified(pairs: DataFrame, a: str, b: str) -> DataFrame:
-        pairs = pairs.where(_may_match(a, b, similarity)).select(F.col(f"{a}.place.digest").alias("a"), F.col(f"{b}.place.digest").alias("b"))
-        return setjoin.similar_pairs(pairs.distinct(), keys, similarity).select(F.col("b").alias("digest")).distinct()
-
-    # Most lines of a cell resemble its first one; only the others are compared with all before them.
-    later = cells.where("leader.place < line.place")
+        """The lines ``b`` that are similar to their ``a``."""
+        name = lambda side: F.struct(f"{side}.doc_id", f"{side}.line")
+        pairs.where(_may_match(a, b, similarity)).select(name(a).alias("a"), name(b).alias("b")).distinct().write.parquet(f"{stored}/{b}-pairs")
+        pairs = spark.read.parquet(f"{stored}/{b}-pairs")
+        ids = pairs.select("a").union(pairs.select("b")).select(F.pmod("a.doc_id", F.lit(_DOC_SPACE)) * _LINE_STEP + F.col("a.line"))
+        _whole_sets(documents, levels, setjoin.id_filter(spark, ids.toDF("id"))).write.parquet(f"{stored}/{b}-sets")
+        keys = spark.read.parquet(f"{stored}/{b}-sets").select(F.struct("doc_id", "line").alias("id"), "keys")
+        return setjoin.similar_pairs(pairs, keys, similarity).select("b.*").distinct()
+
+    # Most lines of a cell resemble its leader; only the others are compared with all before them.
     gone = verified(later, "leader", "line").checkpoint()
-    still = later.join(gone, F.col("line.place.digest") == gone.digest, "left_anti").select("token", F.col("line").alias("open"))
-    gone = gone.union(verified(still.join(later.select("token", "line"), "token").where("line.place < open.place"), "line", "open"))
+    still = later.select("token", F.col("line").alias("open"), F.col("line.doc_id").alias("doc_id"), F.col("line.line").alias("at"))
+    still = still.join(gone.withColumnRenamed("line", "at"), ["doc_id", "at"], "left_anti").select("token", "open")
+    before = F.struct("line.doc_id", "line.line") < F.struct("open.doc_id", "open.line")
+    gone = gone.union(verified(still.join(later.select("token", "line"), "token").where(before), "line", "open"))
 
-    gone = classes.join(gone.distinct(), "digest", "left_semi").select("digest", F.lit(True).alias("gone"))
-    repeats = classes.join(gone, "digest", "left").where("gone or lines > 1")
+    gone = gone.distinct().select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("gone"))
+    repeats = classes.join(gone, "first", "left").where("gone or lines > 1")
     flagged = lines.select("doc_id", "line", "digest").join(repeats, "digest")
     return flagged.where(F.col("gone").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line")
 
@@ -131,8 +139,22 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, similarity:
     Keeps the columns, sets n_chars where there is one, and adds lines_removed. Lines of
     fewer than five words are always kept, since they repeat by chance; null texts stay null.
     """
-    gone = repeated_lines(spark, documents, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines"))
-    joined = documents.join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    stored = new_run_dir(spark, "repeated-lines")
+    repeated_lines(spark, documents, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")).write.parquet(stored)
+    gone = spark.read.parquet(stored)
+
+    # Only documents that may lose lines are shuffled with their texts.
+    touched, at = setjoin.id_filter(spark, gone.select("_doc")), documents.columns.index("doc_id")
+
+    def part(wanted: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(setjoin.maybe_in(touched.value, setjoin.long_ids(batch.column(at))) == wanted))
+
+        return documents.mapInArrow(run, documents.schema)
+
+    joined = part(True).join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    joined = joined.union(part(False).withColumn("_lines", F.lit(None).cast("array<int>")))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, k: ~F.array_contains("_lines", k)), "\n")
     out = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in documents.columns:

@@ -22,6 +22,8 @@ from scrapewatch.llm.shingles import row_shingles
 from scrapewatch.session import new_run_dir
 
 GROUPS = 64
+#: Groups of the finer vectors, one byte each, that pairs must pass before whole sets are compared.
+FINE_GROUPS = 512
 LEAF_POINTS = 32
 #: Rows of cells that are searched in one call.
 SEARCH_ROWS = 20_000
@@ -83,18 +85,36 @@ def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame
 
 
 def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
-    """id and keys of the documents that the filter ``wanted`` has."""
+    """id, keys and fine count vector of the documents that the filter ``wanted`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(setjoin.maybe_in(wanted.value, batch.column(0).to_numpy(zero_copy_only=False))))
+            batch = batch.filter(pa.array(setjoin.maybe_in(wanted.value, setjoin.long_ids(batch.column(0)))))
             for first, hashes, counts in row_shingles(batch.column(1)):
                 keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
                 ends = np.cumsum(sizes)
-                sets = [keys[e - s : e].tobytes() for e, s in zip(ends, sizes, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["id", "keys"])
+                sets = [keys[e - s : e] for e, s in zip(ends, sizes, strict=True)]
+                fine = [np.minimum(np.bincount((k % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS), 255).astype(np.uint8) for k in sets]
+                columns = [pa.array([v.tobytes() for v in values], pa.binary()) for values in (sets, fine)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), *columns], ["id", "keys", "fine"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, keys binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, keys binary, fine binary")
+
+
+def _within_bound(pairs: DataFrame, points: DataFrame, similarity: float, kind: type = np.int32) -> DataFrame:
+    """The pairs whose summed minima allow the similarity; a byte that is full may stand for more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), kind).reshape(batch.num_rows, -1) for k in (2, 3))
+            need = similarity / (1 + similarity) * (x.sum(1) + y.sum(1).astype(float))
+            full = (x.max(1) == 255) | (y.max(1) == 255) if kind is np.uint8 else False
+            yield batch.select(["a", "b"]).filter(pa.array((np.minimum(x, y).sum(1) >= need - 1e-9) | full))
+
+    left, right = points.toDF("a", "x"), points.toDF("b", "y")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def _search_cells(similarity: float):
@@ -138,10 +158,18 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     cells.write.parquet(f"{stored}/cells")
     cells = spark.read.parquet(f"{stored}/cells")
     stars = cells.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    wanted = setjoin.id_filter(spark, cells.select("id"))
-    _whole_sets(documents, levels, wanted).dropDuplicates(["id"]).write.parquet(f"{stored}/keys")
-    keys = spark.read.parquet(f"{stored}/keys")
-    links = setjoin.similar_pairs(stars, keys, similarity).checkpoint()
+    points = sets.select(F.col("doc_id").alias("id"), "counts").dropDuplicates(["id"])
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.write.parquet(f"{stored}/{name}")
+        pairs = spark.read.parquet(f"{stored}/{name}")
+        wanted = setjoin.id_filter(spark, pairs.select("a").union(pairs.select("b")))
+        _whole_sets(documents, levels, wanted).dropDuplicates(["id"]).write.parquet(f"{stored}/{name}-sets")
+        found = spark.read.parquet(f"{stored}/{name}-sets")
+        _within_bound(pairs, found.select("id", "fine"), similarity, np.uint8).write.parquet(f"{stored}/{name}-close")
+        return setjoin.similar_pairs(spark.read.parquet(f"{stored}/{name}-close"), found.select("id", "keys"), similarity)
+
+    links = verified(_within_bound(stars, points, similarity), "leaders").checkpoint()
 
     # What is still apart from its leader is searched for in the cell's tree.
     known = setjoin.components(links).checkpoint()
@@ -149,10 +177,10 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     lead = known.select(F.col("node").alias("leader"), F.col("component").alias("led"))
     named = named.join(lead, "leader", "left").withColumn("apart", F.col("component") != F.coalesce("led", "leader"))
     open_cells = named.where("apart").select("token").distinct()
-    named = named.join(open_cells, "token").join(sets.select(F.col("doc_id").alias("id"), "counts").dropDuplicates(["id"]), "id").select("token", "id", "component", "apart", "counts").checkpoint()
+    named = named.join(open_cells, "token").join(points, "id").select("token", "id", "component", "apart", "counts").checkpoint()
     parts = -(-named.count() // SEARCH_ROWS) or 1
     pairs = named.withColumn("part", F.pmod(F.xxhash64("token"), F.lit(parts))).groupBy("part").applyInPandas(_search_cells(similarity), "a long, b long").distinct()
-    links = links.union(setjoin.similar_pairs(pairs.join(stars, ["a", "b"], "left_anti"), keys, similarity))
+    links = links.union(verified(pairs.join(stars, ["a", "b"], "left_anti"), "others"))
 
     final = setjoin.components(links)
     linked = classes.join(final.withColumnRenamed("node", "id"), "id", "left").select("digest", "n_shingles", F.coalesce("component", "id").alias("component_id"))

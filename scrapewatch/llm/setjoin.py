@@ -97,6 +97,11 @@ def id_filter(spark: SparkSession, ids: DataFrame) -> Broadcast:
     return spark.sparkContext.broadcast(bitmap.ravel())
 
 
+def long_ids(column: pa.Array) -> np.ndarray:
+    """An Arrow column of ids as integers, null as 0."""
+    return column.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+
+
 def maybe_in(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """False only for ids that were not given to the filter."""
     place = np.mod(ids, _FILTER)
