@@ -52,10 +52,14 @@ def host_reputation(pages: DataFrame, prior_pages: float = PRIOR_PAGES) -> DataF
     hosts = pages.groupBy("host").agg(F.sum("blocked").alias("bad"), F.count("blocked").alias("known"))
     hosts = hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     hosts = hosts.fillna(0, ["bad"])
-    level = lambda *keys: hosts.groupBy(*keys).agg(F.sum("bad").alias(f"{(keys or ('all',))[-1]}_bad"), F.sum("known").alias(f"{(keys or ('all',))[-1]}_known"))
-    joined = hosts.join(level("suffix", "domain"), ["suffix", "domain"]).join(level("suffix"), "suffix").join(F.broadcast(level()))
+
+    def level(*keys: str) -> DataFrame:
+        return hosts.groupBy(*keys).agg(F.sum("bad").alias(f"{keys[-1]}_bad"), F.sum("known").alias(f"{keys[-1]}_known"))
+
+    joined = hosts.join(level("suffix", "domain"), ["suffix", "domain"]).join(level("suffix"), "suffix")
+    every = hosts.agg(F.struct(F.sum("bad").alias("bad"), F.sum("known").alias("known"))).scalar()
     # Each level's mean is shrunk to the one above, which counts like prior_pages pages.
-    mean = (F.col("all_bad") + 0.5) / (F.col("all_known") + 1.0)
+    mean = (every["bad"] + 0.5) / (every["known"] + 1.0)
     for name in ("suffix", "domain"):
         mean = (F.col(f"{name}_bad") + prior_pages * mean) / (F.col(f"{name}_known") + prior_pages)
     a, b = F.col("bad") + prior_pages * mean, F.col("known") - F.col("bad") + prior_pages * (1 - mean)
