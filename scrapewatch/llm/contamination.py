@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapewatch.llm.setjoin import without
 from scrapewatch.llm.shingles import row_shingles
+from scrapewatch.session import new_run_dir
 
 #: Share of an item's shingles that a document must hold.
 CONTAINMENT = 0.75
@@ -116,5 +118,6 @@ def contained_items(spark: SparkSession, documents: DataFrame, benchmark: DataFr
 
 def remove_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents that contain no benchmark item, with their columns unchanged."""
-    leaks = contained_items(spark, documents, benchmark, containment).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    stored = new_run_dir(spark, "leaks")
+    contained_items(spark, documents, benchmark, containment).select("doc_id").distinct().write.parquet(stored)
+    return without(spark, documents, spark.read.parquet(stored), ["doc_id"])

@@ -100,8 +100,9 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     classes = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("lines"))
     classes.write.parquet(f"{stored}/classes")
     classes = spark.read.parquet(f"{stored}/classes")
-    firsts = classes.select("first.doc_id", "first.line")
-    shown = lines.select("doc_id", "line", "size", "prefix").join(firsts, ["doc_id", "line"], "left_semi")
+    lines = lines.withColumn("place", F.pmod("doc_id", F.lit(_DOC_SPACE)) * _LINE_STEP + F.col("line"))
+    copies = lines.select("doc_id", "line", "place", "digest").join(classes.where("lines > 1"), "digest").where(F.struct("doc_id", "line") != F.col("first"))
+    shown = setjoin.without(spark, lines.select("doc_id", "line", "size", "prefix", "place"), copies, ["doc_id", "line"], "place")
     shown = shown.select("doc_id", "line", "size", F.posexplode("prefix").alias("position", "token"))
 
     # A cell holds the lines that show one shingle, its leader is the first of them.
@@ -144,17 +145,9 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, similarity:
     gone = spark.read.parquet(stored)
 
     # Only documents that may lose lines are shuffled with their texts.
-    touched, at = setjoin.id_filter(spark, gone.select("_doc")), documents.columns.index("doc_id")
-
-    def part(wanted: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(setjoin.maybe_in(touched.value, setjoin.long_ids(batch.column(at))) == wanted))
-
-        return documents.mapInArrow(run, documents.schema)
-
-    joined = part(True).join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    joined = joined.union(part(False).withColumn("_lines", F.lit(None).cast("array<int>")))
+    touched = setjoin.id_filter(spark, gone.select("_doc"))
+    joined = setjoin.among(documents, "doc_id", touched, True).join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    joined = joined.union(setjoin.among(documents, "doc_id", touched, False).withColumn("_lines", F.lit(None).cast("array<int>")))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, k: ~F.array_contains("_lines", k)), "\n")
     out = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in documents.columns:

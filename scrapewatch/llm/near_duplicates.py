@@ -150,7 +150,9 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
 
     # Equal sets are one class, named by its smallest document.
     classes = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
-    shown = sets.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").where("n_shingles > 0").select(F.col("doc_id").alias("id"), "n_shingles", F.explode("prefix").alias("token"))
+    copies = sets.select("doc_id", "digest", "n_shingles").join(classes, ["digest", "n_shingles"]).where("id < doc_id").select("doc_id")
+    shown = setjoin.without(spark, sets.where("n_shingles > 0").select("doc_id", "prefix"), copies, ["doc_id"])
+    shown = shown.select(F.col("doc_id").alias("id"), F.explode("prefix").alias("token"))
 
     # A cell holds the classes that show one shingle; its leader is compared with all others.
     cell = W.partitionBy("token")
@@ -189,5 +191,6 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, similarity: float = setjoin.SIMILARITY) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates, with its columns unchanged."""
-    dropped = link_documents(spark, documents, similarity).where("component_id < doc_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    stored = new_run_dir(spark, "duplicates")
+    link_documents(spark, documents, similarity).where("component_id < doc_id").select("doc_id").write.parquet(stored)
+    return setjoin.without(spark, documents, spark.read.parquet(stored), ["doc_id"])

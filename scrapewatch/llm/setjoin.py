@@ -108,6 +108,29 @@ def maybe_in(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
+def among(df: DataFrame, column: str, ids: Broadcast, wanted: bool) -> DataFrame:
+    """The rows whose id the filter has, or all others."""
+    at = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_in(ids.value, long_ids(batch.column(at))) == wanted))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def without(spark: SparkSession, df: DataFrame, gone: DataFrame, keys: list[str], column: str | None = None) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` are not in ``gone``.
+
+    A filter over ``column``, which both have, lets most rows pass; only the others are
+    shuffled with their wide columns.
+    """
+    column = column or keys[0]
+    ids = id_filter(spark, gone.select(column))
+    checked = among(df, column, ids, True).join(gone.select(keys), keys, "left_anti").select(df.columns)
+    return among(df, column, ids, False).union(checked)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those (a, b) of ``pairs`` whose sets, by ``id`` and ``keys``, reach the Jaccard similarity."""
 
