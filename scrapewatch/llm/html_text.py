@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrapewatch.session import new_run_dir
+
 #: Pages of a host whose template is deduced together.
 GROUP_PAGES = 64
 #: Distinct pages that must carry a text at the same slot before it counts as the template's.
@@ -135,7 +137,12 @@ def page_texts(pages: DataFrame, host, group_pages: int = GROUP_PAGES) -> DataFr
         texts = main_texts(group["html"].fillna("").tolist())
         return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
+    spark = pages.sparkSession
     named = pages.select(F.col("page_id").cast("long"), "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    sizes = named.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    dealt = named.join(sizes, "host").withColumn("group", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-    return dealt.groupBy("host", "group").applyInPandas(run, "page_id long, url string, text string, n_chars long")
+    # Stored, so that Spark knows the size of this table before it chooses the join.
+    large = new_run_dir(spark, "large-hosts")
+    named.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")).where("groups > 1").write.parquet(large)
+    number = F.pmod(F.xxhash64("page_id"), F.coalesce("groups", F.lit(1)))
+    # One column, since rows already dealt by host would otherwise stay together.
+    dealt = named.join(spark.read.parquet(large), "host", "left").withColumn("group", F.concat_ws(" ", number, "host"))
+    return dealt.select("page_id", "url", "html", "group").groupBy("group").applyInPandas(run, "page_id long, url string, text string, n_chars long")
