@@ -8,7 +8,7 @@ meet where they share a rare shingle, and only pairs that pass the bound are ver
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,8 +84,17 @@ def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest long, prefix array<long>, counts binary")
 
 
-def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
-    """id, keys and fine count vector of the documents that the filter ``wanted`` has."""
+def _whole_set(keys: np.ndarray) -> bytes:
+    return keys.tobytes()
+
+
+def _fine_counts(keys: np.ndarray) -> bytes:
+    """Count vector with a byte for each of the finer groups; a full byte may stand for more."""
+    return np.minimum(np.bincount((keys % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS), 255).astype(np.uint8).tobytes()
+
+
+def _encoded_sets(documents: DataFrame, levels, wanted, encode: Callable[[np.ndarray], bytes], name: str) -> DataFrame:
+    """id and encoded set, in column ``name``, of the documents that the filter ``wanted`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,12 +102,10 @@ def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
             for first, hashes, counts in row_shingles(batch.column(1)):
                 keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
                 ends = np.cumsum(sizes)
-                sets = [keys[e - s : e] for e, s in zip(ends, sizes, strict=True)]
-                fine = [np.minimum(np.bincount((k % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS), 255).astype(np.uint8) for k in sets]
-                columns = [pa.array([v.tobytes() for v in values], pa.binary()) for values in (sets, fine)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), *columns], ["id", "keys", "fine"])
+                sets = [encode(keys[e - s : e]) for e, s in zip(ends, sizes, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["id", name])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, keys binary, fine binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"id long, {name} binary").dropDuplicates(["id"])
 
 
 def _within_bound(pairs: DataFrame, points: DataFrame, similarity: float, kind: type = np.int32) -> DataFrame:
@@ -163,13 +170,19 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     points = sets.select(F.col("doc_id").alias("id"), "counts").dropDuplicates(["id"])
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs.write.parquet(f"{stored}/{name}")
-        pairs = spark.read.parquet(f"{stored}/{name}")
-        wanted = setjoin.id_filter(spark, pairs.select("a").union(pairs.select("b")))
-        _whole_sets(documents, levels, wanted).dropDuplicates(["id"]).write.parquet(f"{stored}/{name}-sets")
-        found = spark.read.parquet(f"{stored}/{name}-sets")
-        _within_bound(pairs, found.select("id", "fine"), similarity, np.uint8).write.parquet(f"{stored}/{name}-close")
-        return setjoin.similar_pairs(spark.read.parquet(f"{stored}/{name}-close"), found.select("id", "keys"), similarity)
+        """The similar ones of ``pairs``; whole sets are only made for pairs that finer vectors let pass."""
+
+        def written(df: DataFrame, part: str) -> DataFrame:
+            df.write.parquet(f"{stored}/{name}-{part}")
+            return spark.read.parquet(f"{stored}/{name}-{part}")
+
+        def encoded(pairs: DataFrame, encode: Callable[[np.ndarray], bytes], part: str) -> DataFrame:
+            wanted = setjoin.id_filter(spark, pairs.select("a").union(pairs.select("b")))
+            return written(_encoded_sets(documents, levels, wanted, encode, part), part)
+
+        pairs = written(pairs, "pairs")
+        close = written(_within_bound(pairs, encoded(pairs, _fine_counts, "fine"), similarity, np.uint8), "close")
+        return setjoin.similar_pairs(close, encoded(close, _whole_set, "keys"), similarity)
 
     links = verified(_within_bound(stars, points, similarity), "leaders").checkpoint()
 
