@@ -12,7 +12,8 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Set
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,35 +36,103 @@ _FURNITURE_ROLES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
 )
 _BLOCKS = frozenset("address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that group paragraphs.
+_CONTAINERS = frozenset("article blockquote body details div dl fieldset figure main ol section table td th ul".split())
+_CELLS = frozenset("caption td th".split())
+_TABLE = frozenset("caption table tbody td tfoot th thead tr".split())
+_TABLE_LIMITS = frozenset({"table"})
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LIST_LIMITS = _CONTAINERS - {"div"} | {"menu"}
+#: Open elements that a start tag ends, and the elements around which it doesn't look further.
+_CLOSES = {
+    "p": (frozenset({"p"}), _CONTAINERS | {"button", "object", "template"}),
+    "li": (frozenset({"li"}), _LIST_LIMITS),
+    **dict.fromkeys(("dd", "dt"), (frozenset({"dd", "dt"}), _LIST_LIMITS)),
+    **dict.fromkeys(_HEADINGS, (_HEADINGS, _CONTAINERS)),
+    **dict.fromkeys(("td", "th"), (frozenset({"td", "th"}), frozenset({"table", "tr"}))),
+    "tr": (frozenset({"tr"}), frozenset({"table"})),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (frozenset({"caption", "tbody", "tfoot", "thead"}), frozenset({"table"}))),
+}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+class Element(NamedTuple):
+    """An open element; the container is the place of the innermost element that groups paragraphs."""
+
+    name: str
+    furniture: bool
+    article: bool
+    container: int
+
+
+class Text(NamedTuple):
+    tags_before: int
+    text: str
+    furniture: bool
+    article: bool
+    container: int
+
+
 class Page:
-    """Tags and texts of one page; each text knows the tags before it and whether it is furniture."""
+    """Tags and texts of one page; each text knows the tags before it and the elements around it."""
 
     def __init__(self, html: str):
-        self.has_article = False
         self.tags: list[str] = []
-        self.texts: list[tuple[int, str, bool, bool]] = []  # tags before, text, furniture, in the article
-        hidden, depth, article, at = "", 0, 0, 0
+        self.texts: list[Text] = []
+        self._open = [Element("", False, False, 0)]
+        at = 0
         for found in _TOKEN.finditer(html):
             if found.start() > at:
-                self.texts.append((len(self.tags), html[at : found.start()], bool(hidden), article > 0))
+                self._text(html[at : found.start()])
             at = found.end()
             if found[3] is None:
                 continue
-            closing, name = bool(found[2]), found[3].lower()
+            name = found[3].lower()
             role = " ".join(a or b or c for a, b, c in _ROLE.findall(found[4])) if found[4] else ""
             self.tags.append(f"{found[2]}{name} {role}".strip())
-            if hidden:
-                depth += (name == hidden) * (-1 if closing else 1)
-                hidden = hidden if depth else ""
-            elif not closing and name not in _VOID and (name in _FURNITURE or role and name not in ("html", "body", "article", "main") and _FURNITURE_ROLES.search(role)):
-                hidden, depth = name, 1
-            if name in ("article", "main"):
-                article = max(0, article + (-1 if closing else 1))
+            if found[2]:
+                self._end(name)
+            elif name not in _VOID:
+                self._start(name, role)
+            elif name == "hr":
+                self._close(_CLOSES["p"])
         if at < len(html):
-            self.texts.append((len(self.tags), html[at:], bool(hidden), article > 0))
+            self._text(html[at:])
+
+    def _text(self, text: str) -> None:
+        if self._open[-1].name == "head" and text.strip():
+            self._open.pop()
+        around = self._open[-1]
+        self.texts.append(Text(len(self.tags), text, around.furniture, around.article, around.container))
+
+    def _start(self, name: str, role: str) -> None:
+        if self._open[-1].name == "head" and name not in ("noscript", "template"):
+            self._open.pop()
+        if name in _BLOCKS or name in _FURNITURE:
+            self._close(_CLOSES["p"])
+        if name in _CLOSES and name != "p":
+            self._close(_CLOSES[name])
+        around = self._open[-1]
+        furniture = around.furniture or name in _FURNITURE or bool(role and name not in ("html", "body", "article", "main") and _FURNITURE_ROLES.search(role))
+        container = len(self.tags) if name in _CONTAINERS else around.container
+        self._open.append(Element(name, furniture, around.article or name in ("article", "main"), container))
+
+    def _close(self, rule: tuple[Set[str], Set[str]]) -> None:
+        """End the open element that a start tag closes without an end tag, if there is one."""
+        names, limits = rule
+        for k in range(len(self._open) - 1, 0, -1):
+            if self._open[k].name in names:
+                del self._open[k:]
+                return
+            if self._open[k].name in limits:
+                return
+
+    def _end(self, name: str) -> None:
+        """End an element with all that is open in it; text after the body's end still belongs to the body."""
+        if name in ("html", "body"):
+            return
+        limits = _TABLE_LIMITS if name in _TABLE else _CELLS if name in _BLOCKS or name in _FURNITURE else _CONTAINERS
+        self._close(({name}, limits))
 
 
 def skeleton(pages: list[Page]) -> set[str]:
@@ -100,9 +169,9 @@ def _clean(text: str) -> str:
 def _blocks(page: Page, template: set[str]) -> list[tuple[int, str]]:
     """(slot, text) of each block outside the page's furniture, within the article where there is one."""
     slots = _slots(page, template)
-    page.has_article = any(article and not hidden and text.strip() for _, text, hidden, article in page.texts)
+    page.has_article = any(t.article and not t.furniture and t.text.strip() for t in page.texts)
     blocks, last = [(0, "")], 0
-    for k, text, hidden, article in page.texts:
+    for k, text, hidden, article, _ in page.texts:
         between = page.tags[last:k]
         if any(tag.lstrip("/").split(" ")[0] in _BLOCKS for tag in between):
             blocks.append((slots[k], ""))

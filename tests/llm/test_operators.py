@@ -98,6 +98,18 @@ def test_page_texts():
     assert html_text.main_texts(["", "plain  text", "<p>a</p><p>b", "<"]) == ["", "plain text", "a\nb", "<"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><p class=notice>Ad<p>Story</p><p>More</p></article>", "<ul><li class=promo>Ad<li>Story<li>More</ul>",
+        "<div><div><p class=ad>Ad</div><p>Story</p>More</div>", "<ul><li class=ad>Ad<ul><li>Ad</ul>Ad</ul><p>Story<p>More",
+        "<table><tr><td class=menu>Ad<td>Story<tr><td>More</table>", "<head><meta charset=utf-8><body><p>Story<p>More",
+    ],
+)
+def test_furniture_ends_without_its_end_tag(html):
+    assert html_text.main_texts([html]) == ["Story\nMore"]
+
+
 def test_licenses(spark):
     texts = [
         (1, "Some words. Released under the MIT License. More."), (2, "This project is licensed under the Apache License, Version 2.0."),
