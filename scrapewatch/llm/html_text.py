@@ -1,10 +1,11 @@
 """Main text of web pages by equivalence-class template deduction.
 
-Pages of one host share a template. Tags with the same occurrence vector over the pages
-form a class; a class is valid when its tags come in one order on every page, and valid
-classes nest by their spans. The tags of the template's skeleton separate its slots. Slots
-in menus, notices and other page furniture are left out. The article's slots hold the
-main text; on pages without an article element, all slots do whose text differs by page.
+Pages of one host share a template. Structural tags with the same occurrence vector over
+the pages form a class; a class is valid when its tags come in one order on every page.
+The tags of the template's skeleton separate its slots. A text that most pages carry in
+one slot is the template's, on pages with and without an article element; what differs by
+page is the main text. Names of tags and classes then take out menus, notices and other
+furniture whose text differs by page, and what lies around an article that holds the most text.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from scrapewatch.session import new_run_dir
 
 #: Pages of a host whose template is deduced together.
 GROUP_PAGES = 64
-#: Distinct pages that must carry a text at the same slot before it counts as the template's.
-LEAST_PAGES = 8
+#: Distinct pages that a template is deduced from at least, and the share of them that must carry its tags and texts.
+LEAST_PAGES = 3
+MOST = 0.8
+#: Fewer pages than this that share more text than they have of their own are copies of one page.
+SURE_PAGES = 8
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
@@ -73,6 +77,13 @@ class Text(NamedTuple):
     container: int
 
 
+class Block(NamedTuple):
+    slot: str
+    text: str
+    article: bool
+    container: int
+
+
 class Page:
     """Tags and texts of one page; each text knows the tags before it and the elements around it."""
 
@@ -136,62 +147,85 @@ class Page:
 
 
 def skeleton(pages: list[Page]) -> set[str]:
-    """Tags of the template: the valid equivalence classes that occur once on every page, nested by their order."""
+    """Tags of the template: the valid equivalence classes of structural tags that occur once on most pages."""
     vectors: dict[str, list[int]] = defaultdict(lambda: [0] * len(pages))
     for number, page in enumerate(pages):
         for tag, times in Counter(page.tags).items():
-            vectors[tag][number] = times
+            if _name(tag) in _CONTAINERS or _name(tag) in _FURNITURE:
+                vectors[tag][number] = times
     classes: dict[tuple[int, ...], set[str]] = defaultdict(set)
     for tag, vector in vectors.items():
         classes[tuple(vector)].add(tag)
     out: set[str] = set()
     for vector, tags in classes.items():
-        if min(vector) == max(vector) == 1:
-            orders = {tuple(t for t in page.tags if t in tags) for page in pages}
+        if max(vector) == 1 and sum(vector) >= MOST * len(pages):
+            orders = {tuple(t for t in page.tags if t in tags) for page, times in zip(pages, vector, strict=True) if times}
             # Where pages disagree on the order, only what keeps its place is the template's.
             first = min(orders)
             out |= tags if len(orders) == 1 else {t for k, t in enumerate(first) if all(o[k] == t for o in orders)}
     return out
 
 
-def _slots(page: Page, template: set[str]) -> list[int]:
-    """How many tags of the template stand before each of the page's tags."""
-    out = [0]
-    for tag in page.tags:
-        out.append(out[-1] + (tag in template))
-    return out
+def _name(tag: str) -> str:
+    return tag.lstrip("/").split(" ")[0]
 
 
 def _clean(text: str) -> str:
     return " ".join(entities.unescape(text).split())
 
 
-def _blocks(page: Page, template: set[str]) -> list[tuple[int, str]]:
-    """(slot, text) of each block outside the page's furniture, within the article where there is one."""
-    slots = _slots(page, template)
-    page.has_article = any(t.article and not t.furniture and t.text.strip() for t in page.texts)
-    blocks, last = [(0, "")], 0
-    for k, text, hidden, article, _ in page.texts:
-        between = page.tags[last:k]
-        if any(tag.lstrip("/").split(" ")[0] in _BLOCKS for tag in between):
-            blocks.append((slots[k], ""))
+def _blocks(page: Page, template: set[str]) -> list[Block]:
+    """The blocks of text outside the page's furniture; a slot is named by the template's tag before it."""
+    blocks, last, slot = [Block("", "", False, 0)], 0, ""
+    for before, text, furniture, article, container in page.texts:
+        between = page.tags[last:before]
+        last = before
+        slot = next((tag for tag in reversed(between) if tag in template), slot)
+        if any(_name(tag) in _BLOCKS for tag in between):
+            blocks.append(Block(slot, "", article, container))
         elif "br" in between:
             text = f" {text}"
-        last = k
-        if not hidden and article == page.has_article:
-            blocks[-1] = (blocks[-1][0], blocks[-1][1] + text)
-    return [(slot, clean) for slot, text in blocks if (clean := _clean(text))]
+        if not furniture:
+            blocks[-1] = blocks[-1]._replace(text=blocks[-1].text + text)
+    return [block._replace(text=clean) for block in blocks if (clean := _clean(block.text))]
+
+
+def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
+    """(slot, text) of what most pages carry in the same slot."""
+    if len(pages) < LEAST_PAGES:
+        return set()
+    seen = Counter(key for blocks in pages for key in {(b.slot, b.text) for b in blocks})
+    shared = {key for key, times in seen.items() if times >= MOST * len(pages)}
+    if len(pages) < SURE_PAGES:
+        size = Counter()
+        for b in (b for blocks in pages for b in blocks):
+            size[(b.slot, b.text) in shared] += len(b.text)
+        if size[True] > size[False]:
+            return set()
+    return shared
+
+
+def _own(blocks: list[Block], shared: set[tuple[str, str]]) -> list[Block]:
+    """Blocks without the template's; a shared sentence between a page's own paragraphs is part of its text."""
+    own = [k for k, b in enumerate(blocks) if (b.slot, b.text) not in shared]
+    last = {blocks[k].container: k for k in own}
+    first = {blocks[k].container: k for k in reversed(own)}
+    return [b for k, b in enumerate(blocks) if b.container in first and first[b.container] <= k <= last[b.container]]
 
 
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each page, from pages that share a host."""
-    distinct = {h: Page(h) for h in dict.fromkeys(htmls)}
+    distinct = {h: Page(h) for h in dict.fromkeys(htmls) if h.strip()}
     template = skeleton(list(distinct.values()))
     blocks = {h: _blocks(page, template) for h, page in distinct.items()}
-    # Without an article element, a block that all pages carry in one slot is the template's.
-    seen = Counter(b for found in blocks.values() for b in set(found)) if len(distinct) >= LEAST_PAGES else Counter()
-    own = {h: [text for slot, text in found if distinct[h].has_article or seen[slot, text] < len(distinct)] for h, found in blocks.items()}
-    return ["\n".join(own[h]) for h in htmls]
+    shared = template_texts([found for found in blocks.values() if found])
+    own = {h: _own(found, shared) for h, found in blocks.items()}
+    size = Counter()
+    for b in (b for found in own.values() for b in found):
+        size[b.article] += len(b.text)
+    if size[True] >= size[False]:
+        own = {h: [b for b in found if b.article] or found for h, found in own.items()}
+    return ["\n".join(b.text for b in own.get(h, ())) for h in htmls]
 
 
 def page_texts(pages: DataFrame, host, group_pages: int = GROUP_PAGES) -> DataFrame:

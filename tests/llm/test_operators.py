@@ -98,6 +98,17 @@ def test_page_texts():
     assert html_text.main_texts(["", "plain  text", "<p>a</p><p>b", "<"]) == ["", "plain text", "a\nb", "<"]
 
 
+def test_template_texts_go_on_every_page():
+    page = lambda k: f"<body><div>Home</div><article><div>Read our paper</div><h1>Title {k}</h1><p>Story {k}</p><p>As always.</p><p>More {k}</p><p>All rights</p></article>"
+    assert html_text.main_texts([page(k) for k in range(10)]) == [f"Title {k}\nStory {k}\nAs always.\nMore {k}" for k in range(10)]
+    plain = [f"<body><div>Our site</div><div><p>A long story number {k}</p></div><div>All rights</div>" for k in range(4)]
+    assert html_text.main_texts([*plain, "", " "]) == [*(f"A long story number {k}" for k in range(4)), "", ""]
+    copies = [f"<p>The same long story on all pages.</p><p>Print {k}</p>" for k in range(3)]
+    assert html_text.main_texts(copies) == [f"The same long story on all pages.\nPrint {k}" for k in range(3)]
+    teaser = "<article>Next</article><div>The story stands outside the article.</div>"
+    assert html_text.main_texts([teaser]) == ["Next\nThe story stands outside the article."]
+
+
 @pytest.mark.parametrize(
     "html",
     [
