@@ -1,8 +1,9 @@
 """URL verdicts from rules and host reputations.
 
-A page that a rule fits has a known outcome. For the rest, the share of blocked pages
-of a host is estimated with a beta-binomial prior from its registered domain, whose own
-prior comes from its suffix and that of the suffix from all pages.
+A page that a rule fits has its verdict from there. For the rest, the share of all of a
+host's pages that rules block is estimated, so a rule for one path doesn't condemn the
+others. The estimate has a beta-binomial prior from the host's registered domain, whose
+own prior comes from its suffix and that of the suffix from all pages.
 """
 
 from __future__ import annotations
@@ -77,7 +78,8 @@ def judge_pages(pages: DataFrame, rules=RULES, block_above: float = BLOCK_ABOVE)
     parts = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     parts = parts.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     parts = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    known = parts.select("host", F.when(F.col("match.verdict") == "block", 1).when(F.col("match.verdict") == "allow", 0).alias("blocked"))
-    judged = parts.join(host_reputation(known), "host", "left")
+    # Pages outside a blocked path count too; the path's pages alone are no fair sample of the host.
+    blocked = parts.select("host", F.when(F.col("match.verdict") == "block", 1).otherwise(0).alias("blocked"))
+    judged = parts.join(host_reputation(blocked), "host", "left")
     method = F.when(F.col("blocked_share_low") > block_above, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", method).alias("verdict"), "blocked_share")

@@ -78,6 +78,12 @@ def test_url_verdicts(spark):
     assert {r.verdict for r in rows.values()} <= {"allow", "block"}
 
 
+def test_blocked_path_leaves_other_paths(spark):
+    pages = [(k, f"http://h{k % 4}.example.com/{'de' if k % 5 == 0 else 'en'}/{k}") for k in range(200)]
+    rows = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string")).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(range(0, 200, 5))
+
+
 def test_reputation_follows_pages(spark):
     pages = [(f"bad{k % 3}.example.com", 1) for k in range(60)] + [(f"good{k % 3}.example.org", 0) for k in range(60)] + [("new.example.com", None)]
     share = {r.host: r.blocked_share for r in urls.host_reputation(spark.createDataFrame(pages, "host string, blocked int")).collect()}
