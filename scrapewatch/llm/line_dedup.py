@@ -1,8 +1,9 @@
 """Removal of repeated and nearly repeated lines with an exact set-similarity join.
 
 A line is the set of its five-word shingles, ordered from rare to common over the whole
-corpus. Lines that are similar enough share one of their first shingles; length and
-position filters drop most other pairs before the similarity is computed.
+corpus; a shorter line is one shingle, so only exact repeats match it. Lines that are
+similar enough share one of their first shingles; length and position filters drop most
+other pairs before the similarity is computed.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from scrapewatch.llm import setjoin
-from scrapewatch.llm.shingles import SHINGLE_WORDS, hash_spans, shingle_hashes, text_chunks, word_spans
+from scrapewatch.llm.shingles import hash_spans, shingle_hashes, text_chunks, word_spans
 from scrapewatch.session import new_run_dir
 
 
 def line_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, hashes, hashes per line, lines per row); lines of fewer than five words have none."""
+    """(first row, hashes, hashes per line, lines per row); only lines without words have none."""
     for row, data, offsets in text_chunks(texts):
         breaks = np.flatnonzero(data == 10) + 1
         lines = np.diff(np.searchsorted(breaks - 1, offsets)) + 1
@@ -29,9 +30,7 @@ def line_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         starts, ends = word_spans(data, offsets)
         # A border that is both a line's and a row's makes an empty line between them.
         counts = np.diff(np.searchsorted(starts, borders))
-        words = hash_spans(data, starts, ends)
-        long = np.repeat(counts >= SHINGLE_WORDS, counts)
-        hashes, found = shingle_hashes(words[long], np.where(counts >= SHINGLE_WORDS, counts, 0))
+        hashes, found = shingle_hashes(hash_spans(data, starts, ends), counts)
         yield row, hashes, found, lines
 
 
@@ -42,13 +41,16 @@ def _line_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
                 keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
                 begin = np.cumsum(lines) - lines
                 kept = pa.array(np.flatnonzero(sizes))
+                shown = setjoin.prefix_sizes(sizes, similarity)
+                if similarity > 0.5:
+                    shown[sizes == 1] = 0  # only equal sets are similar to one shingle, and those share a digest
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(lines)).take(pa.array(np.repeat(np.arange(len(lines)), lines))),
                         pa.array((np.arange(len(sizes)) - np.repeat(begin, lines)).astype(np.int32)),
                         pa.array(sizes.astype(np.int32)),
                         pa.array(setjoin.digests(keys, sizes)),
-                        setjoin.heads(keys, sizes, setjoin.prefix_sizes(sizes, similarity)),
+                        setjoin.heads(keys, sizes, shown),
                     ],
                     ["doc_id", "line", "size", "digest", "prefix"],
                 ).take(kept)
@@ -101,8 +103,9 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     classes.write.parquet(f"{stored}/classes")
     classes = spark.read.parquet(f"{stored}/classes")
     lines = lines.withColumn("place", F.pmod("doc_id", F.lit(_DOC_SPACE)) * _LINE_STEP + F.col("line"))
-    copies = lines.select("doc_id", "line", "place", "digest").join(classes.where("lines > 1"), "digest").where(F.struct("doc_id", "line") != F.col("first"))
-    shown = setjoin.without(spark, lines.select("doc_id", "line", "size", "prefix", "place"), copies, ["doc_id", "line"], "place")
+    showing = lines.where(F.size("prefix") > 0)
+    copies = showing.select("doc_id", "line", "place", "digest").join(classes.where("lines > 1"), "digest").where(F.struct("doc_id", "line") != F.col("first"))
+    shown = setjoin.without(spark, showing.select("doc_id", "line", "size", "prefix", "place"), copies, ["doc_id", "line"], "place")
     shown = shown.select("doc_id", "line", "size", F.posexplode("prefix").alias("position", "token"))
 
     # A cell holds the lines that show one shingle, its leader is the first of them.
@@ -138,7 +141,7 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, similarity:
     """All documents with the lines removed that resemble an earlier line of the corpus.
 
     Keeps the columns, sets n_chars where there is one, and adds lines_removed. Lines of
-    fewer than five words are always kept, since they repeat by chance; null texts stay null.
+    fewer than five words go when they repeat exactly; null texts and empty lines stay.
     """
     stored = new_run_dir(spark, "repeated-lines")
     repeated_lines(spark, documents, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")).write.parquet(stored)

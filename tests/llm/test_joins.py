@@ -67,7 +67,7 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     for k, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            shingles = _shingles(line) if len(line.split()) >= 5 else set()
+            shingles = _shingles(line)
             if not any(_similar(shingles, s) for s in seen):
                 kept.append(line)
             seen.append(shingles)
