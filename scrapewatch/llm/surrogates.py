@@ -3,6 +3,7 @@
 Each replacement is a keyed one-to-one mapping within a format: the same entity gets the
 same surrogate in every document, and two entities never get the same one. Names keep
 gender and script, card numbers their check digit's validity, addresses their shape.
+Where a text names somebody, the surname or given name alone is replaced there as well.
 """
 
 from __future__ import annotations
@@ -29,17 +30,20 @@ LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоу", "бвгдзклмнп
 
 _NAMES = {name: names for names in GIVEN_NAMES.values() for name in names}
 _SURNAME = r"[A-ZА-ЯΑ-Ω][a-zß-öø-ÿа-яά-ώ]+"
+_TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Sra?|Mme)\.?|Herrn?|Frau|Monsieur|Madame|Señora?) "
+_PART = re.compile(rf"(?<!\w){_SURNAME}(?!\w)")
 _ENTITY = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<aws_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
     r"|(?P<secret>(?:(?<=password=)|(?<=token = \"))[0-9A-Za-z]{8,})"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d))"
-    r"|(?P<phone>(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\w))"
+    r"|(?P<phone>(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\w)"
+    r"|(?<![\w.+-])(?:\(\d{2,5}\) ?\d{3,4}[ .-]?\d{3,5}|(?:\d{3}-\d{3}-|\d{3}\.\d{3}\.|\d{3} \d{3} )\d{4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{5,8})(?!\w|[.-]\d))"
     r"|(?P<card>(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w))"
-    r"|(?P<name>\b(?:" + "|".join(sorted(_NAMES)) + r") " + _SURNAME + r"(?!\w))"
+    r"|(?P<name>\b(?:" + "|".join(sorted(_NAMES)) + r") " + _SURNAME + r"(?!\w)|\b" + _TITLE + _SURNAME + "(?: " + _SURNAME + r")?(?!\w))"
 )
 #: A text without any of these holds no entity.
-_HINT = re.compile(r"[@\d]|AKIA|ASIA|password=|token = |" + "|".join(sorted(_NAMES)))
+_HINT = re.compile(r"[@\d]|AKIA|ASIA|password=|token = |\b" + _TITLE + "|" + "|".join(sorted(_NAMES)))
 
 
 class Surrogates:
@@ -100,7 +104,7 @@ class Surrogates:
         return ".".join(out)
 
     def _phone(self, text: str) -> str:
-        code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d", text)[0]
+        code = re.match(r"\+\d{1,3}(?=[ (-])|\+\d|", text)[0]
         return code + self._shift(text[len(code) :], f"phone{code}", ("0123456789",))
 
     def _card(self, text: str) -> str:
@@ -111,10 +115,43 @@ class Surrogates:
         return "".join(next(new) if c.isdigit() else c for c in text)
 
     def _name(self, text: str) -> str:
-        given, _, surname = text.partition(" ")
+        title, parts = self.name_parts(text)
+        return title + " ".join(parts.values())
+
+    def name_parts(self, text: str) -> tuple[str, dict[str, str]]:
+        """The title of a name, which stays, and the surrogate of each of its words."""
+        title = found[0] if (found := re.match(_TITLE, text)) else ""
+        *given, surname = text[len(title) :].split(" ")
+        return title, {g: self._given(g) for g in given} | {surname: self._shift(surname, "surname", LETTERS)}
+
+    def _given(self, given: str) -> str:
+        if given not in _NAMES:
+            return self._shift(given, "given", LETTERS)
         names = _NAMES[given]
-        new = names[(names.index(given) + 1 + self._number("given", names[0]) % (len(names) - 1)) % len(names)]
-        return f"{new} {self._shift(surname, 'surname', LETTERS)}"
+        return names[(names.index(given) + 1 + self._number("given", names[0]) % (len(names) - 1)) % len(names)]
+
+    def replace(self, text: str) -> tuple[str, list[str]]:
+        """The text with surrogates, and the kinds replaced in their order."""
+        entities = list(_ENTITY.finditer(text))
+        parts = {k: v for m in entities if m["name"] for k, v in self.name_parts(m[0])[1].items()}
+        out, kinds, at = [], [], 0
+
+        def mention(m: re.Match) -> str:
+            word, end = (m[0], "") if m[0] in parts or not m[0].endswith("s") else (m[0][:-1], "s")
+            if word not in parts:
+                return m[0]
+            kinds.append("name")
+            return parts[word] + end
+
+        for m in [*entities, None]:
+            between = text[at : m.start() if m else len(text)]
+            out.append(_PART.sub(mention, between) if parts else between)
+            if m:
+                kind = next(k for k, v in m.groupdict().items() if v is not None)
+                kinds.append(kind)
+                out.append(self.of(kind, m[0]))
+                at = m.end()
+        return "".join(out), kinds
 
 
 def _check_digit(digits: list[int]) -> int:
@@ -137,12 +174,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 found: list[str] = []
                 if text and _HINT.search(text):
-
-                    def new(m: re.Match, found=found) -> str:
-                        found.append(m.lastgroup)
-                        return surrogates.of(m.lastgroup, m[0])
-
-                    text = _ENTITY.sub(new, text)
+                    text, found = surrogates.replace(text)
                 texts.append(text)
                 kinds.append(found)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(kinds, pa.list_(pa.string()))], ["doc_id", "text", "replaced"])

@@ -162,6 +162,17 @@ def test_surrogates(spark):
         assert all(s.of(kind, v) != v for v in values)
 
 
+def test_surrogates_of_national_phones_titles_and_later_mentions():
+    # Personal data made up for the test.
+    s = surrogates.Surrogates(b"k")
+    text = "Maria Schmidt called (323) 555-9830, 323-555-9831 and 030 1234567. Schmidt said Maria knew Mrs. Emily Johnson; Johnson left. In 01-2024, 12 of 300."
+    new, kinds = s.replace(text)
+    assert kinds == ["name", "phone", "phone", "phone", "name", "name", "name", "name"]
+    assert not any(gone in new for gone in ("Schmidt", "Maria", "555-98", "1234567", "Emily", "Johnson"))
+    given, surname = new.split(" ")[:2]
+    assert f". {surname} said {given} knew Mrs. " in new and new.endswith(" left. In 01-2024, 12 of 300.")
+
+
 def test_toxicity_learns_and_generalises(spark):
     rng = random.Random(4)
     # Texts made up for the test; the insult's last spelling is never seen in training.
