@@ -30,8 +30,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Slices of a text column as (first row, lower-cased UTF-8 bytes, row offsets); null counts as empty."""
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of a text column as (first row, UTF-8 bytes, row offsets), lower-cased on request; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -40,15 +40,16 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + chunk_bytes, "right")) - 1)
-        yield row, _LOWER[data[offsets[row] : offsets[end]]], offsets[row : end + 1] - offsets[row]
+        part = data[offsets[row] : offsets[end]]
+        yield row, _LOWER[part] if lower else part, offsets[row : end + 1] - offsets[row]
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; a word never spans two rows."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; a word holds none of the bytes marked in ``breaks`` and never spans two rows."""
     if not len(data):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    word = ~_SPACE[data]
+    word = ~breaks[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = word.copy()
