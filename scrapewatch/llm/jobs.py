@@ -8,14 +8,30 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapewatch.llm import ann, contamination, html_text, licenses, line_dedup, near_duplicates, packing, surrogates, toxicity, urls
+from scrapewatch.llm import (
+    alignment,
+    ann,
+    contamination,
+    divergence,
+    html_text,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    packing,
+    passages,
+    surrogates,
+    toxicity,
+    urls,
+)
 
 #: How much the triangle inequality is relaxed in neighbour searches.
 NEIGHBOUR_FACTOR = 1.2
+#: Ids of piece_bpe_32k.model.
+PIECE_VOCABULARY = 32_000
 
 
-def _tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +92,24 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return contamination.contained_items(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document.
+
+    The groups of aligned tokens are given by their SHA-256, '' without tokens.
+    """
+    aligned = alignment.align_documents(_table(spark, tables_dir, "documents"), _tokenizer_file(), _tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(spark, aligned.withColumn("groups_sha256", digest).drop("groups"), PIECE_VOCABULARY)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document and the SHA-256 of its text without passages that an earlier one has."""
+    kept = passages.remove_repeated_passages(spark, _table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the terms typical of it."""
+    return divergence.divergence_audit(spark, _table(spark, tables_dir, "documents"))
