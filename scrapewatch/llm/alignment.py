@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from scrapewatch.session import new_run_dir
 
 #: Words whose tokens a task remembers, which bounds its memory.
 CACHED_WORDS = 400_000
+#: New words given to a tokenizer as one text, which is faster than one by one.
+RUN_WORDS = 50
 #: Bytes of text aligned at a time, and id pairs whose counts are sent to the executors at a time.
 CHUNK_BYTES, BLOCK_PAIRS = 2 << 20, 1 << 22
 #: Texts that can't be cut at their spaces: with white space at the start, after a space, or a space at the end.
@@ -48,6 +51,7 @@ class Side:
     def __init__(self, encode, tokens: list[bytes]):
         self.encode, self.tokens = encode, tokens
         self.sizes = np.array([len(t) for t in tokens])
+        self.opens = np.array([t[:1] == b" " for t in tokens])
         # Each id as a comma and its digits, padded in front.
         width = len(str(len(tokens)))
         numbers = np.arange(len(tokens))
@@ -59,13 +63,25 @@ class Side:
     def clear(self) -> None:
         self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
 
+    def _remember(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+
     def add(self, texts: list[str]) -> np.ndarray:
         """Remember the texts' ids; true for those whose tokens give back a space and the text."""
         found = self.encode(texts)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32)])
-        self.counts = np.concatenate([self.counts, np.array([len(ids) for ids in found], np.int64)])
+        self._remember(np.array([*chain.from_iterable(found)], np.int32), np.array([len(ids) for ids in found], np.int64))
         return np.array([b"".join([self.tokens[i] for i in ids]) == f" {t}".encode() for ids, t in zip(found, texts, strict=True)], bool)
 
+    def add_words(self, words: list[str]) -> np.ndarray:
+        """The same for texts without spaces, taken in runs that are cut at their spaces again."""
+        found = [*chain.from_iterable(self.encode([" ".join(words[k : k + RUN_WORDS]) for k in range(0, len(words), RUN_WORDS)]))]
+        ids = np.array(found, np.int32)
+        opening = np.flatnonzero(self.opens[ids])
+        if len(opening) != len(words) or b"".join(map(self.tokens.__getitem__, found)) != f" {' '.join(words)}".encode():
+            return self.add(words)
+        self._remember(ids, np.diff(opening, append=len(ids)))
+        return np.ones(len(words), bool)
+
     def of(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given texts in a row, and their number for each text."""
         counts = self.counts[units]
@@ -98,41 +114,39 @@ class TokenizerPair:
         self.first.clear()
         self.second.clear()
 
-    def _add(self, texts: list[str]) -> None:
-        if texts:
-            self._good = np.concatenate([self._good, self.first.add(texts) & self.second.add(texts)])
-
     def encode(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """Ids and numbers of tokens per text, for the first and then for the second tokenizer.
 
         A text has no tokens if it is empty or if its tokens don't give back its bytes.
         """
-        whole = [bool(_UNEVEN.search(t)) for t in texts]
-        words = [[t] if w else t.split(" ") if t else [] for t, w in zip(texts, whole, strict=True)]
-        new = {w for ws, one in zip(words, whole, strict=True) if not one for w in ws}
+        sides = self.first, self.second
+        # No word equals an uneven text, so those can stand among the words for now.
+        whole = {t for t in texts if _UNEVEN.search(t)}
+        words = [[t] if t in whole else t.split(" ") if t else [] for t in texts]
+        new = set().union(*words) - whole
         if len(new) + len(self._known) > self._size:
             self._clear()
-        new = sorted(new.difference(self._known))
-        self._known.update(zip(new, range(len(self._good), len(self._good) + len(new)), strict=True))
-        self._add(new)
-        kept = len(self._good), len(self.first.ids), len(self.second.ids)
-        self._add([t for t, one in zip(texts, whole, strict=True) if one])
-
-        counts = np.array([len(ws) for ws in words], np.int64)
-        units = np.empty(counts.sum(), np.int64)
-        one = np.repeat(np.array(whole, bool), counts)
-        units[one] = kept[0] + np.arange(one.sum())
-        units[~one] = np.fromiter((self._known[w] for ws, o in zip(words, whole, strict=True) if not o for w in ws), np.int64)
-        text = np.repeat(np.arange(len(texts)), counts)
+        new = [*new.difference(self._known)]
+        if new:
+            self._known.update(zip(new, range(len(self._good), len(self._good) + len(new)), strict=True))
+            self._good = np.concatenate([self._good, sides[0].add_words(new) & sides[1].add_words(new)])
+        kept = len(self._good), len(sides[0].ids), len(sides[1].ids)
+        if whole:
+            self._known.update(zip(whole, range(kept[0], kept[0] + len(whole)), strict=True))
+            self._good = np.concatenate([self._good, sides[0].add([*whole]) & sides[1].add([*whole])])
+
+        text = np.repeat(np.arange(len(texts)), [len(ws) for ws in words])
+        units = np.array([*map(self._known.__getitem__, chain.from_iterable(words))], np.int64)
         good = np.bincount(text, ~self._good[units], len(texts)) == 0
         units, text = units[good[text]], text[good[text]]
         out = []
-        for side in (self.first, self.second):
+        for side in sides:
             ids, tokens = side.of(units)
             out += [ids, np.bincount(text, tokens, len(texts)).astype(np.int64)]
-        # Texts that were taken whole are not remembered.
+        for t in whole:
+            del self._known[t]
         self._good = self._good[: kept[0]]
-        for side, ids in zip((self.first, self.second), kept[1:], strict=True):
+        for side, ids in zip(sides, kept[1:], strict=True):
             side.ids, side.counts = side.ids[:ids], side.counts[: kept[0]]
         return tuple(out)
 

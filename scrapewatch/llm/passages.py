@@ -33,7 +33,11 @@ ANCHOR_WORDS = 6
 DEPTH, CELL_BITS = 2, 27
 _BLOCK = 1 << 16
 #: Windows grouped by one task at a time, on average.
-SHARD_WINDOWS = 1 << 20
+SHARD_WINDOWS = 1 << 19
+#: Bytes of text taken at a time, for counting windows and for passing them on.
+COUNT_BYTES, CHUNK_BYTES = 1 << 20, 1 << 21
+#: Documents whose words are put together at a time.
+JOIN_ROWS = 512
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -117,7 +121,7 @@ def _merged_sketch(spark: SparkSession, texts: DataFrame, size: int, depth: int,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(depth, bits)
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0), lower=False):
+            for _, data, offsets in text_chunks(batch.column(0), COUNT_BYTES, lower=False):
                 found = text_windows(data, offsets, size)
                 # Neighbours that share an anchor at the same place count it once.
                 new = np.ones(len(found.anchor), bool)
@@ -170,7 +174,7 @@ def _candidates(sketch: Broadcast, size: int, shards: int):
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, data, offsets in text_chunks(batch.column(1), lower=False):
+            for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES, lower=False):
                 found = text_windows(data, offsets, size)
                 at = np.flatnonzero(sketch.value.repeated(found.anchor))
                 values, docs = found.value[at], ids[first + found.row[at]]
@@ -226,29 +230,33 @@ def repeated_windows(spark: SparkSession, documents: DataFrame, size: int = WIND
     return known.groupBy("chunk").cogroup(later.groupBy("chunk")).applyInPandas(_by_document, "doc_id long, starts binary")
 
 
-def _keep_words(size: int):
-    """Puts the kept words in the place of the text and counts all and the removed ones."""
+def _keep_words(size: int, untouched: Broadcast | None = None):
+    """Puts the kept words in the place of the text and counts all and the removed ones.
+
+    With a filter of ids, only rows that it doesn't have are taken, and all their words stay.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, totals, removed = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
-                words = (text.as_py() or "").encode().split()
-                totals.append(len(words))
-                removed.append(0)
-                if starts.is_valid:
-                    change = np.zeros(len(words) + size + 1, np.int64)
-                    for part in starts.as_py():
-                        at = np.unique(np.frombuffer(part, np.uint32))
-                        at = at[at < len(words)]
-                        change[at] += 1
-                        change[at + size] -= 1
-                    kept = np.cumsum(change)[: len(words)] == 0
-                    removed[-1] = int(len(words) - kept.sum())
-                    words = list(compress(words, kept.tolist()))
-                texts.append(b" ".join(words) if text.is_valid else None)
-            columns = [batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
+            if untouched:
+                batch = batch.filter(pa.array(~setjoin.maybe_in(untouched.value, setjoin.long_ids(batch.column(0)))))
+            for at in range(0, batch.num_rows, JOIN_ROWS):
+                rows = batch.slice(at, JOIN_ROWS)
+                texts, totals, removed = [], [], []
+                for text, starts in zip(rows.column(1), [None] * rows.num_rows if untouched else rows.column(2).to_pylist(), strict=True):
+                    words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+                    totals.append(len(words))
+                    if starts:
+                        change = np.zeros(len(words) + size + 1, np.int64)
+                        places = np.unique(np.concatenate([np.frombuffer(part, np.uint32) for part in starts]))
+                        places = places[places < len(words)]
+                        change[places] += 1
+                        change[places + size] -= 1
+                        words = [*compress(words, (np.cumsum(change) == 0).tolist())]
+                    removed.append(totals[-1] - len(words))
+                    texts.append(b" ".join(words) if text.is_valid else None)
+                columns = [rows.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "n_removed"])
 
     return run
 
@@ -269,5 +277,5 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, size: in
     # Only documents that may lose words are shuffled with their texts.
     touched = setjoin.id_filter(spark, found.select("doc_id"))
     joined = setjoin.among(documents, "doc_id", touched, True).join(found, "doc_id", "left")
-    joined = joined.union(setjoin.among(documents, "doc_id", touched, False).withColumn("starts", F.lit(None).cast("array<binary>")))
-    return joined.mapInArrow(_keep_words(size), "doc_id long, text string, n_words long, n_removed long")
+    schema = "doc_id long, text string, n_words long, n_removed long"
+    return joined.mapInArrow(_keep_words(size), schema).union(documents.mapInArrow(_keep_words(size, touched), schema))
