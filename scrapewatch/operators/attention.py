@@ -1,8 +1,8 @@
 """Reports that show where scraping needs attention: lag, gaps, drops, recoveries and wasted calls.
 
-Counters are aggregated per day and platform before any join or window, so a platform
-with very many rows is a few rows from the first exchange on. Platform names compare
-exactly. Each report's reference SQL stands beside it.
+Counters are aggregated per day and platform before any join or window. Where single rows
+must be put in order, a platform or scraper with very many of them is spread over slices of
+time. Platform names compare exactly. Each report's reference SQL stands beside it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scrapewatch.functions.display import CRITICAL_ABOVE, WARNING_ABOVE
 from scrapewatch.functions.timeutil import MICROS_PER_HOUR, micros_between
+from scrapewatch.operators.sequence import exact_percentiles, running_totals
 from scrapewatch.operators.social import filter_recent
 
 
@@ -25,11 +26,7 @@ def delivery_latency(social: DataFrame) -> DataFrame:
     """Per day and platform: rows, and exact median and 95th percentile of their hours until written."""
     timed = social.where(F.col("mention_datetime").isNotNull() & F.col("last_updated").isNotNull())
     delays = timed.select(F.to_date("mention_datetime").alias("day"), "platform", _hours("mention_datetime", "last_updated").alias("delay"))
-    return delays.groupBy("day", "platform").agg(
-        F.count("*").alias("rows"),
-        F.percentile("delay", 0.5).alias("median_delay_hours"),
-        F.percentile("delay", 0.95).alias("p95_delay_hours"),
-    )
+    return exact_percentiles(delays, ["day", "platform"], "delay", F.floor("delay"), {"median_delay_hours": 0.5, "p95_delay_hours": 0.95})
 
 
 DELIVERY_LATENCY_SQL = """
@@ -43,11 +40,11 @@ FROM social_monitoring WHERE mention_datetime IS NOT NULL AND last_updated IS NO
 def recovery_times(history: DataFrame) -> DataFrame:
     """One row per failure period of a news scraper, from its first FAILED snapshot to the next SUCCESS."""
     known = history.where(F.col("scraper_id").isNotNull() & F.col("observed_at").isNotNull() & F.col("status").isin("FAILED", "SUCCESS"))
-    order = Window.partitionBy("scraper_id").orderBy("observed_at", "snapshot_id")
-    # The successes before a snapshot number the period that it falls into.
-    period = F.count_if(F.col("status") == "SUCCESS").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = known.dropDuplicates(["snapshot_id"]).withColumn("period", F.coalesce(period, F.lit(0)))
     failed = F.col("status") == "FAILED"
+    success = (~failed).cast("int")
+    # The successes before a snapshot number the period that it falls into.
+    counted = running_totals(known.dropDuplicates(["snapshot_id"]), ["scraper_id"], F.to_date("observed_at"), ["observed_at", "snapshot_id"], {"successes": success})
+    numbered = counted.withColumn("period", F.col("successes") - success)
     place = F.struct("observed_at", "snapshot_id")
     return (
         numbered.groupBy("scraper_id", "period")
@@ -104,7 +101,7 @@ FROM platforms p LEFT JOIN a ON p.platform = a.platform LEFT JOIN c ON p.platfor
 
 def volume_drops(social: DataFrame, platforms: DataFrame, days: int = 7, drop: float = 0.5) -> DataFrame:
     """Per day and known platform: scraped content against the mean of the ``days`` days before."""
-    daily = social.where(F.col("mention_date").isNotNull()).groupBy(F.col("mention_date").alias("day"), "platform").agg(F.sum("scraped_count").alias("n")).persist()
+    daily = social.where(F.col("mention_date").isNotNull()).groupBy(F.col("mention_date").alias("day"), "platform").agg(F.sum("scraped_count").alias("n"))
     span = daily.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     grid = platforms.select("platform", F.explode(F.sequence(span["first"], span["last"])).alias("day"), span["first"].alias("first"))
     filled = grid.join(daily, ["platform", "day"], "left").withColumn("scraped", F.coalesce("n", F.lit(0)).cast("long"))
@@ -140,8 +137,7 @@ def _known_calls(calls: DataFrame, platforms: DataFrame) -> DataFrame:
 
 def credit_alert_times(calls: DataFrame, platforms: DataFrame) -> DataFrame:
     """Per day and known platform: credits used and when they passed the warning level, the critical level and the limit."""
-    order = Window.partitionBy("day", "platform").orderBy("called_at", "call_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = _known_calls(calls, platforms).withColumn("running", F.coalesce(F.sum("credits").over(order), F.lit(0)))
+    running = running_totals(_known_calls(calls, platforms), ["day", "platform"], F.date_trunc("minute", "called_at"), ["called_at", "call_id"], {"running": F.col("credits")})
 
     def passed(percent: int):
         return F.min(F.when(F.col("running") * 100 > F.col("daily_limit") * percent, F.col("called_at")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scrapewatch.functions.display import usage_band
 from scrapewatch.functions.timeutil import as_date, ts_lit
+from scrapewatch.operators.sequence import last_known
 
 
 def _usage_columns(used: str = "used"):
@@ -160,3 +161,58 @@ SELECT platform, endpoint, CAST(COUNT(*) AS BIGINT) AS calls, CAST(SUM(credits)
        CASE WHEN COUNT(credits) > 0 THEN CAST(SUM(credits) AS DOUBLE) / CAST(COUNT(credits) AS DOUBLE) END AS avg_credits
 FROM c GROUP BY ALL
 """
+
+
+def keyword_costs(calls: DataFrame, social: DataFrame) -> DataFrame:
+    """Per keywords value: the calls charged to its counter rows, and their credits.
+
+    A call is charged to the counter row that its platform wrote next, at the same moment or
+    later. Calls without such a row are left out; retried calls and repeated rows count once.
+    """
+    paid = calls.where(F.col("platform").isNotNull() & F.col("called_at").isNotNull()).dropDuplicates(["call_id"])
+    paid = paid.select("platform", F.col("called_at").alias("at"), F.lit(0).alias("written"), F.col("call_id").alias("id"), "credits", F.lit(None).cast("struct<keywords:string>").alias("row"))
+    rows = social.where(F.col("platform").isNotNull() & F.col("last_updated").isNotNull())
+    rows = rows.select("platform", F.col("last_updated").alias("at"), F.lit(1).alias("written"), "id", F.lit(None).cast("bigint").alias("credits"), F.struct("keywords").alias("row"))
+    # Both logs in one order, a call before the rows of its moment; the next row is then the last one seen from the end.
+    events = last_known(paid.union(rows), ["platform"], F.date_trunc("hour", "at"), ["at", "written", "id"], F.col("row"), "next", backwards=True)
+    charged = events.where((F.col("written") == 0) & F.col("next").isNotNull())
+    return charged.groupBy("next.keywords").agg(F.count("*").alias("calls"), F.coalesce(F.sum("credits"), F.lit(0)).alias("credits"))
+
+
+KEYWORD_COSTS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, platform, called_at, credits FROM api_calls WHERE platform IS NOT NULL AND called_at IS NOT NULL),
+w AS (SELECT platform, last_updated, arg_min({'k': keywords}, id).k AS keywords FROM social_monitoring
+      WHERE platform IS NOT NULL AND last_updated IS NOT NULL GROUP BY ALL)
+SELECT keywords, COUNT(*) AS calls, CAST(COALESCE(SUM(credits), 0) AS BIGINT) AS credits
+FROM c ASOF JOIN w ON c.platform = w.platform AND c.called_at <= w.last_updated GROUP BY keywords
+"""
+
+#: Weights of the newest day in the level and in the weekday effect of a forecast.
+LEVEL_WEIGHT, WEEKDAY_WEIGHT = 0.3, 0.2
+
+
+def credit_forecast(calls: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Credit use of each known platform on the seven days after the log, and whether it passes the limit.
+
+    Exponential smoothing with a weekly season: each day in order moves the level and the
+    effect of its weekday. The first seven days set both, so a shorter log gives no rows.
+    """
+    days = calls.where(F.col("called_at").isNotNull()).agg(F.struct(F.min(F.to_date("called_at")).alias("first"), F.max(F.to_date("called_at")).alias("last"))).scalar()
+    grid = platforms.select("platform", "daily_limit", F.explode(F.sequence(days["first"], days["last"])).alias("day"))
+    used = credits_per_day(calls, platforms).select("day", "platform", "used")
+    filled = grid.join(used, ["platform", "day"], "left").groupBy("platform", "daily_limit")
+    series = filled.agg(F.array_sort(F.collect_list(F.struct("day", F.coalesce("used", F.lit(0)).cast("double").alias("y")))).alias("days")).where(F.size("days") >= 7)
+    level = F.aggregate(F.slice("days", 1, 7), F.lit(0.0), lambda total, d: total + d["y"]) / 7
+    start = F.struct(level.alias("level"), F.transform(F.slice("days", 1, 7), lambda d: d["y"] - level).alias("week"))
+
+    def step(state, day):
+        """The level and the last seven weekday effects, oldest first, after one more day."""
+        now = LEVEL_WEIGHT * (day["y"] - state["week"][0]) + (1 - LEVEL_WEIGHT) * state["level"]
+        effect = WEEKDAY_WEIGHT * (day["y"] - now) + (1 - WEEKDAY_WEIGHT) * state["week"][0]
+        return F.struct(now.alias("level"), F.concat(F.slice(state["week"], 2, 6), F.array(effect)).alias("week"))
+
+    later = F.slice("days", F.lit(8), F.greatest(F.size("days") - 7, F.lit(0)))
+    ahead = series.select("platform", "daily_limit", F.element_at("days", -1)["day"].alias("last"), F.aggregate(later, start, step).alias("state"))
+    ahead = ahead.select("*", F.posexplode("state.week").alias("ahead", "effect"))
+    forecast = F.greatest(F.col("state.level") + F.col("effect"), F.lit(0.0))
+    return ahead.select("platform", F.date_add("last", F.col("ahead") + 1).alias("day"), forecast.alias("forecast"), "daily_limit", (forecast > F.col("daily_limit")).alias("over_limit"))

@@ -248,6 +248,22 @@ def apply_edits(base: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
     return merged.select(*_overwritten(base, follows("_updated_at"), carried)), quarantined
 
 
+def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
+    """The table after edits that each carry only the columns named in their ``fields``.
+
+    Each column ends with the value of the last patch, by (patched_at, patch_id), that carries
+    it, NULL included and blanks cleared. Other columns and rows stay as they are.
+    """
+    carried = _changed_columns(base, patches)
+    place = F.struct("patched_at", "patch_id")
+    # One row per target before the join, however often it was patched.
+    latest = patches.where(F.col("target_id").isNotNull()).groupBy(F.col("target_id").alias("id")).agg(
+        *[F.max_by(F.struct(value.alias("value")), F.when(F.array_contains("fields", name), place)).alias(f"_{name}") for name, value in carried.items()]
+    )
+    joined = base.join(latest, "id", "left")
+    return joined.select(*[F.when(F.col(f"`_{c}`").isNotNull(), F.col(f"`_{c}`.value")).otherwise(_q(c)).alias(c) if c in carried else _q(c) for c in base.columns])
+
+
 def version_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per id that differs: 'inserted', 'deleted' or 'updated' with the changed editable columns."""
     editable = [f.name for f in editable_fields(old) if f.name in new.columns]
@@ -395,3 +411,35 @@ SELECT t.id,
   t.created_at, t.last_updated_at
 FROM scrape_targets t LEFT JOIN c ON c.target_id = t.id
 """
+
+APPLY_PATCHES_SQL = """
+WITH c AS (SELECT target_id, patched_at, patch_id, UNNEST(fields) AS field, name, platform, target_url, owner_id, priority, daily_quota, weight, is_active, start_date, notes, checked_at
+           FROM target_patches WHERE target_id IS NOT NULL),
+l AS (SELECT target_id,
+        arg_max({'v': NULLIF(name, '')}, (patched_at, patch_id)) FILTER (WHERE field = 'name') AS name,
+        arg_max({'v': NULLIF(platform, '')}, (patched_at, patch_id)) FILTER (WHERE field = 'platform') AS platform,
+        arg_max({'v': NULLIF(target_url, '')}, (patched_at, patch_id)) FILTER (WHERE field = 'target_url') AS target_url,
+        arg_max({'v': NULLIF(owner_id, 0)}, (patched_at, patch_id)) FILTER (WHERE field = 'owner_id') AS owner_id,
+        arg_max({'v': priority}, (patched_at, patch_id)) FILTER (WHERE field = 'priority') AS priority,
+        arg_max({'v': daily_quota}, (patched_at, patch_id)) FILTER (WHERE field = 'daily_quota') AS daily_quota,
+        arg_max({'v': weight}, (patched_at, patch_id)) FILTER (WHERE field = 'weight') AS weight,
+        arg_max({'v': is_active}, (patched_at, patch_id)) FILTER (WHERE field = 'is_active') AS is_active,
+        arg_max({'v': start_date}, (patched_at, patch_id)) FILTER (WHERE field = 'start_date') AS start_date,
+        arg_max({'v': NULLIF(notes, '')}, (patched_at, patch_id)) FILTER (WHERE field = 'notes') AS notes,
+        arg_max({'v': checked_at}, (patched_at, patch_id)) FILTER (WHERE field = 'checked_at') AS checked_at
+      FROM c GROUP BY target_id)
+SELECT t.id,
+  CASE WHEN l.name IS NULL THEN t.name ELSE l.name.v END AS name,
+  CASE WHEN l.platform IS NULL THEN t.platform ELSE l.platform.v END AS platform,
+  CASE WHEN l.target_url IS NULL THEN t.target_url ELSE l.target_url.v END AS target_url,
+  CASE WHEN l.owner_id IS NULL THEN t.owner_id ELSE l.owner_id.v END AS owner_id,
+  CASE WHEN l.priority IS NULL THEN t.priority ELSE l.priority.v END AS priority,
+  CASE WHEN l.daily_quota IS NULL THEN t.daily_quota ELSE l.daily_quota.v END AS daily_quota,
+  CASE WHEN l.weight IS NULL THEN t.weight ELSE l.weight.v END AS weight,
+  CASE WHEN l.is_active IS NULL THEN t.is_active ELSE l.is_active.v END AS is_active,
+  CASE WHEN l.start_date IS NULL THEN t.start_date ELSE l.start_date.v END AS start_date,
+  CASE WHEN l.notes IS NULL THEN t.notes ELSE l.notes.v END AS notes,
+  CASE WHEN l.checked_at IS NULL THEN t.checked_at ELSE l.checked_at.v END AS checked_at,
+  t.created_at, t.last_updated_at
+FROM scrape_targets t LEFT JOIN l ON l.target_id = t.id
+"""

@@ -15,7 +15,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapewatch.operators import attention, credits, keywords, mutate, news, profile, quality, search, social, trends
+from scrapewatch.operators import attention, credits, incidents, keywords, matching, mutate, news, profile, quality, search, social, trends
 from scrapewatch.plans import reports
 from scrapewatch.schemas import KNOWN_PLATFORMS
 from scrapewatch.session import new_run_dir
@@ -23,7 +23,7 @@ from scrapewatch.sources import csv_export, sql
 from scrapewatch.sources.tables import TableRegistry, read_table, register_tables, scan_table, table_path
 from scrapewatch.sources import versions
 
-TABLE_NAMES = ("social_monitoring", "news_status", "platforms", "api_calls", "scrape_targets", "target_edits")
+TABLE_NAMES = ("social_monitoring", "news_status", "platforms", "api_calls", "scrape_targets", "target_edits", "target_patches", "news_status_history", "news_error_log", "search_log")
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -221,8 +221,24 @@ def endpoint_credit_breakdown(spark, tables_dir):
     return credits.endpoint_credit_breakdown(_t(spark, tables_dir, "api_calls"))
 
 
+def keyword_credit_cost(spark, tables_dir):
+    return credits.keyword_costs(_t(spark, tables_dir, "api_calls"), _t(spark, tables_dir, "social_monitoring"))
+
+
+def credit_use_forecast(spark, tables_dir):
+    return credits.credit_forecast(_t(spark, tables_dir, "api_calls"), _t(spark, tables_dir, "platforms"))
+
+
 # ------------------------------------------------------------------ news
 
+def host_outage_windows(spark, tables_dir):
+    return incidents.host_outages(_t(spark, tables_dir, "news_status"), _t(spark, tables_dir, "news_status_history"))
+
+
+def news_error_templates(spark, tables_dir):
+    return incidents.error_templates(_t(spark, tables_dir, "news_error_log"))
+
+
 def news_health_report(spark, tables_dir, out_dir=None):
     """Writes the KPI row, failures by code and failing rows; returns the KPI row."""
     outputs = reports.news_health_report(_t(spark, tables_dir, "news_status"))
@@ -306,6 +322,11 @@ def resolve_many_records(spark, tables_dir):
     )
 
 
+def fuzzy_record_lookup(spark, tables_dir):
+    """The record that each looked-up name means, despite up to two typing errors."""
+    return matching.fuzzy_lookup(_t(spark, tables_dir, "scrape_targets"), matching.searched_records(_t(spark, tables_dir, "search_log")))
+
+
 def select_numeric(spark, tables_dir, table="scrape_targets"):
     return profile.select_numeric(_t(spark, tables_dir, table))
 
@@ -357,6 +378,12 @@ def apply_target_edits(spark, tables_dir, out_dir=None):
     return versions.write_table_version(new, f"{root}/merged")
 
 
+def apply_partial_edits(spark, tables_dir, out_dir=None):
+    """Merges edits that carry only some columns and writes the new table version."""
+    new = mutate.apply_patches(_t(spark, tables_dir, "scrape_targets"), _t(spark, tables_dir, "target_patches"))
+    return versions.write_table_version(new, f"{_out(spark, out_dir, 'scrape_targets')}/patched")
+
+
 def target_version_diff(spark, tables_dir):
     old = _t(spark, tables_dir, "scrape_targets")
     new, _ = mutate.apply_edits(old, _t(spark, tables_dir, "target_edits"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -101,6 +102,31 @@ NEWS_STATUS_HISTORY = StructType(
     ]
 )
 
+# Edits that carry only the columns named in ``fields``.
+TARGET_PATCHES = StructType(
+    [
+        StructField("patch_id", LongType(), True),
+        StructField("target_id", LongType(), True),
+        StructField("patched_at", TimestampNTZType(), True),
+        StructField("fields", ArrayType(StringType()), True),
+    ]
+    + list(TARGET_EDITABLE.fields)
+)
+
+NEWS_ERROR_LOG = _schema(
+    ("log_id", LongType()),
+    ("scraper_id", LongType()),
+    ("logged_at", TimestampNTZType()),
+    ("message", StringType()),
+)
+
+SEARCH_LOG = _schema(
+    ("search_id", LongType()),
+    ("searched_at", TimestampNTZType()),
+    ("box", StringType()),
+    ("term", StringType()),
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "social_monitoring": SOCIAL_MONITORING,
     "news_status": NEWS_STATUS,
@@ -109,6 +135,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "api_calls": API_CALLS,
     "scrape_targets": SCRAPE_TARGETS,
     "target_edits": TARGET_EDITS,
+    "target_patches": TARGET_PATCHES,
+    "news_error_log": NEWS_ERROR_LOG,
+    "search_log": SEARCH_LOG,
 }
 
 # Managed tables carry these system columns; forms never edit them.

@@ -1,8 +1,9 @@
 """Reading the scraping tables.
 
 Tables live as Parquet under a base folder (``<base>/<name>.parquet``) or in
-the session catalog. Known tables are read with their declared schema so a
-file with a drifted type fails loudly instead of changing every report.
+the session catalog. Columns of known tables are read with their declared type,
+so a file with a drifted type fails loudly instead of changing every report;
+columns that no schema declares are kept as they are stored.
 """
 
 from __future__ import annotations
@@ -20,15 +21,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_stored(spark: SparkSession, location: str, declared: StructType | None = None) -> DataFrame:
+    """Every column stored at ``location``; declared ones have their declared type and are NULL where not stored."""
+    if declared is None:
+        return spark.read.parquet(location)
+    types = {f.name: f for f in declared.fields}
+    stored = spark.read.parquet(location).schema.fields
+    missing = types.keys() - {f.name for f in stored}
+    fields = [types.get(f.name, f) for f in stored] + [f for f in declared.fields if f.name in missing]
+    return spark.read.schema(StructType(fields)).parquet(location)
+
+
 def read_table(
     spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``, with the declared schema when one is known."""
-    declared = schema if schema is not None else TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if declared is not None:
-        reader = reader.schema(declared)
-    return reader.parquet(table_path(base_dir, name))
+    """Read ``<base_dir>/<name>.parquet`` with all its columns."""
+    return read_stored(spark, table_path(base_dir, name), schema if schema is not None else TABLE_SCHEMAS.get(name))
 
 
 def register_tables(spark: SparkSession, base_dir: str, names: Iterable[str]) -> None:
@@ -66,9 +74,7 @@ def scan_table(spark: SparkSession, registry: TableRegistry, label_or_name: str)
     qualified = registry.resolve(label_or_name)
     location = registry.locations.get(qualified)
     if location is not None:
-        declared = TABLE_SCHEMAS.get(qualified.split(".", 1)[1])
-        reader = spark.read if declared is None else spark.read.schema(declared)
-        return reader.parquet(location)
+        return read_stored(spark, location, TABLE_SCHEMAS.get(qualified.split(".", 1)[1]))
     if not spark.catalog.tableExists(qualified):
         raise KeyError(f"unknown table or label: {label_or_name!r} ({qualified})")
     return spark.table(qualified)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("social_monitoring", "news_status", "platforms", "api_calls", "scrape_targets", "target_edits", "news_status_history")
+TABLES = ("social_monitoring", "news_status", "platforms", "api_calls", "scrape_targets", "target_edits", "news_status_history", "target_patches", "news_error_log", "search_log")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
