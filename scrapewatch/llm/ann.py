@@ -20,10 +20,13 @@ from pyspark.sql import Window as W
 SHARD_VECTORS = 1 << 14
 QUERY_BLOCK = 1 << 14
 LEAF_VECTORS = 256
+#: Distances of unit-sized vectors closer than this are ties in a search; some more than asked
+#: for are found, so that the exact scores decide between them.
+TIE, SPARE = 1e-9, 8
 
 
 class VantageTree:
-    """A vantage-point tree over the rows of ``points``."""
+    """A vantage-point tree over the rows of ``points``, none longer than one; ties go to the first row."""
 
     def __init__(self, points: np.ndarray, leaf: int = LEAF_VECTORS):
         self.points = points
@@ -52,6 +55,7 @@ class VantageTree:
             if isinstance(node, np.ndarray):
                 near, q = self.points[node], queries[who]
                 distance = np.sqrt(np.maximum((q**2).sum(1)[:, None] + (near**2).sum(1) - 2 * q @ near.T, 0))
+                distance = np.round(distance / TIE) * TIE + node * (TIE / 4 / len(self.points))
                 both = np.concatenate([best[who], distance], 1)
                 rows = np.concatenate([found[who], np.broadcast_to(node, distance.shape)], 1)
                 order = np.argpartition(both, k - 1, 1)[:, :k] if both.shape[1] > k else np.argsort(both, 1)
@@ -62,7 +66,7 @@ class VantageTree:
             first = distance <= (inner_far + outer_near) / 2
             visit(inner, who[first])
             visit(outer, who[~first])
-            reach = best[who].max(1) / factor
+            reach = (best[who].max(1) + TIE) / factor
             visit(outer, who[first & (outer_near - distance <= reach)])
             visit(inner, who[~first & (distance - inner_far <= reach)])
 
@@ -78,43 +82,49 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), v.alias("embedding")).where(F.col("embedding").isNotNull() & ~bad & (norm > 0)).withColumn("norm2", norm)
 
 
+def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
+    """Each vector once, with the smallest ``copies`` of its ids in order; no search needs more of them."""
+    rank = F.row_number().over(W.partitionBy("embedding").orderBy("vec_id"))
+    few = vectors.withColumn("rank", rank).where(F.col("rank") <= copies)
+    return few.groupBy("embedding").agg(F.first("norm2").alias("norm2"), F.array_sort(F.collect_list("vec_id")).alias("ids"))
+
+
 def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The ``k`` vectors of largest inner product for each query vector but itself.
 
     ``queries`` has the columns of ``vectors``. Returns query_id, rank, vec_id and score,
-    ties to the smaller vec_id. Shards hold about ``shard_vectors`` vectors each; queries
-    reach every shard in blocks of bounded size.
+    ties to the smaller vec_id. Equal vectors are indexed once. Shards hold about
+    ``shard_vectors`` vectors each; queries reach every shard in blocks of bounded size.
     """
     usable, asked = usable_vectors(vectors), usable_vectors(queries)
     total, most = usable.agg(F.count("*"), F.max("norm2")).first()
     shards = -(-total // shard_vectors) or 1
     blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    schema = "query_id long, vec_id long, score double"
 
     def run(part: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if part.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        part = part.sort_values("vec_id", ignore_index=True)
-        ids, asks = part["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        part = part.assign(first=part["ids"].str[0]).sort_values("first", ignore_index=True)
+        asks = block["vec_id"].to_numpy()
         x, q = np.stack(part["embedding"]), np.stack(block["embedding"])
         lift = np.sqrt(np.maximum(most - part["norm2"].to_numpy(), 0))
-        tree = VantageTree(np.column_stack([x, lift]))
+        tree = VantageTree(np.column_stack([x, lift]) / np.sqrt(most))
         # One more than asked for, since a query finds itself.
-        found, _ = tree.search(np.column_stack([q, np.zeros(len(q))]), min(k + 1, len(ids)), factor)
-        row = np.repeat(np.arange(len(q)), found.shape[1])
-        hit = found.ravel()
-        keep = hit >= 0
-        row, hit = row[keep], hit[keep]
-        keep = ids[hit] != asks[row]
-        row, hit = row[keep], hit[keep]
-        return pd.DataFrame({"query_id": asks[row], "vec_id": ids[hit], "score": np.einsum("ij,ij->i", q[row], x[hit])})
-
-    part = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+        found, _ = tree.search(np.column_stack([q, np.zeros(len(q))]) / np.sqrt(most), min(k + 1 + SPARE, len(x)), factor)
+        row, hit = np.repeat(np.arange(len(q)), found.shape[1]), found.ravel()
+        row, hit = row[hit >= 0], hit[hit >= 0]
+        score = np.einsum("ij,ij->i", q[row], x[hit])
+        copies = part["ids"].str.len().to_numpy()[hit]
+        out = pd.DataFrame({"query_id": np.repeat(asks[row], copies), "vec_id": np.concatenate(part["ids"].to_numpy()[hit]), "score": np.repeat(score, copies)})
+        out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return out.groupby("query_id").head(k)
+
+    part = distinct_vectors(usable, k + 1).withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
     results = None
     for number in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
         block = block.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(int(shards - 1)))))
-        found = part.groupBy("shard").cogroup(block.groupBy("shard")).applyInPandas(run, schema)
+        found = part.groupBy("shard").cogroup(block.groupBy("shard")).applyInPandas(run, "query_id long, vec_id long, score double")
         results = found if results is None else results.union(found)
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

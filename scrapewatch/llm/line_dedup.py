@@ -12,15 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scrapewatch.llm import setjoin
 from scrapewatch.llm.shingles import hash_spans, shingle_hashes, text_chunks, word_spans
 from scrapewatch.session import new_run_dir
 
 
+LINES_REMOVED = "lines_removed"
+
+
 def line_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, hashes, hashes per line, lines per row); only lines without words have none."""
     for row, data, offsets in text_chunks(texts):
@@ -106,7 +111,7 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     showing = lines.where(F.size("prefix") > 0)
     copies = showing.select("doc_id", "line", "place", "digest").join(classes.where("lines > 1"), "digest").where(F.struct("doc_id", "line") != F.col("first"))
     shown = setjoin.without(spark, showing.select("doc_id", "line", "size", "prefix", "place"), copies, ["doc_id", "line"], "place")
-    shown = shown.select("doc_id", "line", "size", F.posexplode("prefix").alias("position", "token"))
+    shown = setjoin.shared_tokens(spark, showing, shown.select("doc_id", "line", "size", "prefix"))
 
     # A cell holds the lines that show one shingle, its leader is the first of them.
     cell, line = W.partitionBy("token"), F.struct("doc_id", "line", "size", "position")
@@ -137,22 +142,47 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     return flagged.where(F.col("gone").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line")
 
 
+def _without_lines(names: list[str]):
+    """Cuts the lines numbered in the last column out of the text and counts them."""
+    at = names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = [], []
+            for text, lines in zip(batch.column(at).to_pylist(), batch.column(len(names)).to_pylist(), strict=True):
+                if text is not None and lines:
+                    gone = {*lines}
+                    text = "\n".join([line for k, line in enumerate(text.split("\n")) if k not in gone])
+                texts.append(text)
+                removed.append(len(lines or ()))
+            columns = [batch.column(k) for k in range(len(names))]
+            columns[at] = pa.array(texts, pa.string())
+            if "n_chars" in names:
+                sizes = pa.array([len(t) if n else None for t, n in zip(texts, removed, strict=True)], pa.int64())
+                old = batch.column(names.index("n_chars"))
+                columns[names.index("n_chars")] = pc.coalesce(sizes.cast(old.type), old)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], [*names, LINES_REMOVED])
+
+    return run
+
+
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float = setjoin.SIMILARITY) -> DataFrame:
     """All documents with the lines removed that resemble an earlier line of the corpus.
 
-    Keeps the columns, sets n_chars where there is one, and adds lines_removed. Lines of
-    fewer than five words go when they repeat exactly; null texts and empty lines stay.
+    Keeps the columns, sets n_chars where there is one, and adds lines_removed, in place of a
+    column of that name. Lines of fewer than five words go when they repeat exactly; null
+    texts and empty lines stay.
     """
     stored = new_run_dir(spark, "repeated-lines")
     repeated_lines(spark, documents, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")).write.parquet(stored)
     gone = spark.read.parquet(stored)
+    documents = documents.drop(LINES_REMOVED)
+    names = documents.columns
 
     # Only documents that may lose lines are shuffled with their texts.
     touched = setjoin.id_filter(spark, gone.select("_doc"))
-    joined = setjoin.among(documents, "doc_id", touched, True).join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    joined = joined.union(setjoin.among(documents, "doc_id", touched, False).withColumn("_lines", F.lit(None).cast("array<int>")))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, k: ~F.array_contains("_lines", k)), "\n")
-    out = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return out.select(*documents.columns, F.coalesce(F.size("_lines"), F.lit(0)).alias("lines_removed"))
+    affected = setjoin.among(documents, "doc_id", touched, True).alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g._doc"), "left")
+    affected = affected.select("d.*", F.col("g._lines").alias("_gone"))
+    schema = StructType([*documents.schema.fields, StructField(LINES_REMOVED, IntegerType())])
+    cut = affected.mapInArrow(_without_lines(names), schema)
+    return cut.union(setjoin.among(documents, "doc_id", touched, False).withColumn(LINES_REMOVED, F.lit(0)))

@@ -8,7 +8,7 @@ meet where they share a rare shingle, and only pairs that pass the bound are ver
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,11 @@ from pyspark.sql import Window as W
 
 from scrapewatch.llm import setjoin
 from scrapewatch.llm.shingles import row_shingles
+from scrapewatch.operators.links import components
 from scrapewatch.session import new_run_dir
 
-GROUPS = 64
-#: Groups of the finer vectors, one byte each, that pairs must pass before whole sets are compared.
-FINE_GROUPS = 512
+#: Groups that shingles are counted in, one byte each; a full byte may stand for more.
+GROUPS, FULL = 256, 255
 LEAF_POINTS = 32
 #: Rows of cells that are searched in one call.
 SEARCH_ROWS = 20_000
@@ -33,32 +33,36 @@ class CountTree:
     """An R-tree over count vectors that finds what may share enough with a query."""
 
     def __init__(self, points: np.ndarray, leaf: int = LEAF_POINTS):
-        self.points, self.sizes = points, points.sum(1)
-        self._root = self._build(np.arange(len(points)), leaf)
+        self.points, self.sizes = points, points.sum(1, dtype=np.int64)
+        full = points.max(1, initial=0) == FULL
+        self._always = np.flatnonzero(full)
+        self._root = self._build(np.flatnonzero(~full), leaf) if not full.all() else None
 
     def _build(self, rows: np.ndarray, leaf: int):
-        top, least = self.points[rows].max(0), self.sizes[rows].min()
+        top, sizes = self.points[rows].max(0), self.sizes[rows]
         if len(rows) <= leaf:
-            return top, least, rows, None
-        widest = np.argmax(np.ptp(np.column_stack([self.points[rows], self.sizes[rows]]), 0))
-        values = self.sizes[rows] if widest == self.points.shape[1] else self.points[rows, widest]
-        rows = rows[np.argsort(values, kind="stable")]
+            return top, sizes.min(), rows, None
+        spread = np.ptp(self.points[rows], 0)
+        widest = np.argmax(spread)
+        rows = rows[np.argsort(self.points[rows, widest] if spread[widest] > np.ptp(sizes) else sizes, kind="stable")]
         half = len(rows) // 2
-        return top, least, None, (self._build(rows[:half], leaf), self._build(rows[half:], leaf))
+        return top, sizes.min(), None, (self._build(rows[:half], leaf), self._build(rows[half:], leaf))
 
     def search(self, query: np.ndarray, similarity: float) -> np.ndarray:
         """Rows whose shared shingles with ``query`` may reach the Jaccard similarity."""
-        size, share, out, todo = query.sum(), similarity / (1 + similarity), [], [self._root]
+        if query.max() == FULL:
+            return np.arange(len(self.points))
+        size, share, out, todo = query.sum(dtype=np.int64), similarity / (1 + similarity), [self._always], [self._root] if self._root else []
         while todo:
             top, least, rows, children = todo.pop()
-            if np.minimum(top, query).sum() < share * (size + least) - 1e-9:
+            if np.minimum(top, query).sum(dtype=np.int64) < share * (size + least) - 1e-9:
                 continue
             if children:
                 todo.extend(children)
             else:
-                bound = np.minimum(self.points[rows], query).sum(1)
+                bound = np.minimum(self.points[rows], query).sum(1, dtype=np.int64)
                 out.append(rows[bound >= share * (size + self.sizes[rows]) - 1e-9])
-        return np.concatenate(out) if out else np.empty(0, np.int64)
+        return np.concatenate(out)
 
 
 def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
@@ -76,7 +80,7 @@ def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame
                         pa.array(sizes, pa.int64()),
                         pa.array(setjoin.digests(keys, sizes)),
                         setjoin.heads(keys, sizes, setjoin.prefix_sizes(sizes, similarity)),
-                        pa.array([p.tobytes() for p in points.reshape(-1, GROUPS).astype(np.int32)], pa.binary()),
+                        pa.array([p.tobytes() for p in np.minimum(points, FULL).astype(np.uint8).reshape(-1, GROUPS)], pa.binary()),
                     ],
                     ["doc_id", "n_shingles", "digest", "prefix", "counts"],
                 )
@@ -84,17 +88,8 @@ def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest long, prefix array<long>, counts binary")
 
 
-def _whole_set(keys: np.ndarray) -> bytes:
-    return keys.tobytes()
-
-
-def _fine_counts(keys: np.ndarray) -> bytes:
-    """Count vector with a byte for each of the finer groups; a full byte may stand for more."""
-    return np.minimum(np.bincount((keys % np.uint64(FINE_GROUPS)).astype(np.int64), minlength=FINE_GROUPS), 255).astype(np.uint8).tobytes()
-
-
-def _encoded_sets(documents: DataFrame, levels, wanted, encode: Callable[[np.ndarray], bytes], name: str) -> DataFrame:
-    """id and encoded set, in column ``name``, of the documents that the filter ``wanted`` has."""
+def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
+    """id and keys of the documents that the filter ``wanted`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,42 +97,50 @@ def _encoded_sets(documents: DataFrame, levels, wanted, encode: Callable[[np.nda
             for first, hashes, counts in row_shingles(batch.column(1)):
                 keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
                 ends = np.cumsum(sizes)
-                sets = [encode(keys[e - s : e]) for e, s in zip(ends, sizes, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["id", name])
+                sets = [keys[e - s : e].tobytes() for e, s in zip(ends, sizes, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["id", "keys"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"id long, {name} binary").dropDuplicates(["id"])
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "id long, keys binary").dropDuplicates(["id"])
 
 
-def _within_bound(pairs: DataFrame, points: DataFrame, similarity: float, kind: type = np.int32) -> DataFrame:
-    """The pairs whose summed minima allow the similarity; a byte that is full may stand for more."""
+def _within_bound(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose summed minima allow the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), kind).reshape(batch.num_rows, -1) for k in (2, 3))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (2, 3))
             need = similarity / (1 + similarity) * (x.sum(1) + y.sum(1).astype(float))
-            full = (x.max(1) == 255) | (y.max(1) == 255) if kind is np.uint8 else False
+            full = (x.max(1) == FULL) | (y.max(1) == FULL)
             yield batch.select(["a", "b"]).filter(pa.array((np.minimum(x, y).sum(1) >= need - 1e-9) | full))
 
     left, right = points.toDF("a", "x"), points.toDF("b", "y")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _search_cells(similarity: float):
-    """Candidate pairs between different components within each cell."""
+def _search_cells(similarity: float, every: bool):
+    """Candidate pairs between different components within each cell, apart from those with its leader.
+
+    Without ``every``, a document is only paired with the first candidate, and ``more`` tells
+    whether there are others.
+    """
 
     def run(cells: pd.DataFrame) -> pd.DataFrame:
-        pairs = set()
+        pairs = []
         for _, cell in cells.groupby("token", sort=False):
+            cell = cell.sort_values("id")
             ids, component = cell["id"].to_numpy(), cell["component"].to_numpy()
-            points = np.stack([np.frombuffer(c, np.int32) for c in cell["counts"]]).astype(np.int64)
+            points = np.stack([np.frombuffer(c, np.uint8) for c in cell["counts"]])
             tree = CountTree(points)
             for i in np.flatnonzero(cell["apart"].to_numpy()):
                 found = tree.search(points[i], similarity)
-                for j in found[component[found] != component[i]]:
-                    pairs.add((min(ids[i], ids[j]), max(ids[i], ids[j])))
-        return pd.DataFrame(sorted(pairs), columns=["a", "b"], dtype="int64")
+                found = ids[found[(component[found] != component[i]) & (found > 0)]]
+                if len(found):
+                    shown = found if every else found.min(keepdims=True)
+                    pairs.append(np.stack([np.minimum(shown, ids[i]), np.maximum(shown, ids[i]), np.full(len(shown), ids[i]), np.full(len(shown), len(found) > len(shown))], 1))
+        pairs = np.unique(np.concatenate(pairs), axis=0) if pairs else np.empty((0, 4), np.int64)
+        return pd.DataFrame(pairs, columns=["a", "b", "id", "more"]).astype({"more": bool})
 
     return run
 
@@ -159,7 +162,7 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     classes = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     copies = sets.select("doc_id", "digest", "n_shingles").join(classes, ["digest", "n_shingles"]).where("id < doc_id").select("doc_id")
     shown = setjoin.without(spark, sets.where("n_shingles > 0").select("doc_id", "prefix"), copies, ["doc_id"])
-    shown = shown.select(F.col("doc_id").alias("id"), F.explode("prefix").alias("token"))
+    shown = setjoin.shared_tokens(spark, sets, shown).select(F.col("doc_id").alias("id"), "token")
 
     # A cell holds the classes that show one shingle; its leader is compared with all others.
     cell = W.partitionBy("token")
@@ -170,34 +173,34 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     points = sets.select(F.col("doc_id").alias("id"), "counts").dropDuplicates(["id"])
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """The similar ones of ``pairs``; whole sets are only made for pairs that finer vectors let pass."""
-
-        def written(df: DataFrame, part: str) -> DataFrame:
-            df.write.parquet(f"{stored}/{name}-{part}")
-            return spark.read.parquet(f"{stored}/{name}-{part}")
-
-        def encoded(pairs: DataFrame, encode: Callable[[np.ndarray], bytes], part: str) -> DataFrame:
-            wanted = setjoin.id_filter(spark, pairs.select("a").union(pairs.select("b")))
-            return written(_encoded_sets(documents, levels, wanted, encode, part), part)
-
-        pairs = written(pairs, "pairs")
-        close = written(_within_bound(pairs, encoded(pairs, _fine_counts, "fine"), similarity, np.uint8), "close")
-        return setjoin.similar_pairs(close, encoded(close, _whole_set, "keys"), similarity)
-
-    links = verified(_within_bound(stars, points, similarity), "leaders").checkpoint()
-
-    # What is still apart from its leader is searched for in the cell's tree.
-    known = setjoin.components(links).checkpoint()
-    named = cells.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    lead = known.select(F.col("node").alias("leader"), F.col("component").alias("led"))
-    named = named.join(lead, "leader", "left").withColumn("apart", F.col("component") != F.coalesce("led", "leader"))
-    open_cells = named.where("apart").select("token").distinct()
-    named = named.join(open_cells, "token").join(points, "id").select("token", "id", "component", "apart", "counts").checkpoint()
-    parts = -(-named.count() // SEARCH_ROWS) or 1
-    pairs = named.withColumn("part", F.pmod(F.xxhash64("token"), F.lit(parts))).groupBy("part").applyInPandas(_search_cells(similarity), "a long, b long").distinct()
-    links = links.union(verified(pairs.join(stars, ["a", "b"], "left_anti"), "others"))
-
-    final = setjoin.components(links)
+        """The similar ones of ``pairs``, by their whole sets."""
+        pairs.write.parquet(f"{stored}/{name}-pairs")
+        pairs = spark.read.parquet(f"{stored}/{name}-pairs")
+        wanted = setjoin.id_filter(spark, pairs.select("a").union(pairs.select("b")))
+        return setjoin.similar_pairs(pairs, _whole_sets(documents, levels, wanted), similarity).checkpoint()
+
+    links = verified(_within_bound(stars, points, similarity), "leaders")
+    tested, open_ids = stars, None
+
+    # What is still apart from its leader is searched for in the cell's tree. Its first candidate
+    # mostly links it with a whole group, so few documents are left to be paired with all of theirs.
+    for every in (False, True):
+        known = components(links).checkpoint()
+        named = cells.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        lead = known.select(F.col("node").alias("leader"), F.col("component").alias("led"))
+        named = named.join(lead, "leader", "left").withColumn("apart", F.col("component") != F.coalesce("led", "leader"))
+        if open_ids is not None:
+            named = named.join(open_ids.withColumn("open", F.lit(True)), "id", "left").withColumn("apart", F.col("apart") & F.col("open").isNotNull())
+        open_cells = named.where("apart").select("token").distinct()
+        named = named.join(open_cells, "token").join(points, "id").select("token", "id", "component", "apart", "counts").checkpoint()
+        parts = -(-named.count() // SEARCH_ROWS) or 1
+        part = F.pmod(F.xxhash64("token"), F.lit(parts)).alias("part")
+        found = named.select("*", part).groupBy("part").applyInPandas(_search_cells(similarity, every), "a long, b long, id long, more boolean").checkpoint()
+        pairs = found.select("a", "b").distinct()
+        links = links.union(verified(pairs.join(tested, ["a", "b"], "left_anti"), f"others-{every}"))
+        tested, open_ids = tested.union(pairs), found.where("more").select("id").distinct()
+
+    final = components(links)
     linked = classes.join(final.withColumnRenamed("node", "id"), "id", "left").select("digest", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "digest").join(linked, ["digest", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

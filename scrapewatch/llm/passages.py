@@ -25,13 +25,11 @@ from pyspark.sql import functions as F
 
 from scrapewatch.llm import setjoin
 from scrapewatch.llm.shingles import hash_spans, mix, text_chunks, word_spans
+from scrapewatch.llm.sketch import merged_sketch
 from scrapewatch.session import new_run_dir
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
-#: Rows of the sketch and the bits of a cell's number; its size never follows the data.
-DEPTH, CELL_BITS = 2, 27
-_BLOCK = 1 << 16
 #: Windows grouped by one task at a time, on average.
 SHARD_WINDOWS = 1 << 19
 #: Bytes of text taken at a time, for counting windows and for passing them on.
@@ -79,76 +77,17 @@ def text_windows(data: np.ndarray, offsets: np.ndarray, size: int = WINDOW_WORDS
     return Windows(row[at], place[at], anchor[at], _run_hashes(words, size)[at])
 
 
-class Sketch:
-    """Counts up to two in ``depth`` rows of cells, as bits for seen and for seen again."""
+def _anchors(size: int):
+    """The anchors of all windows in a batch of texts; neighbours that share one count it once."""
 
-    def __init__(self, depth: int = DEPTH, bits: int = CELL_BITS):
-        self.bits = bits
-        self.seen, self.again = np.zeros((2, depth, 1 << bits - 3), np.uint8)
+    def run(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, data, offsets in text_chunks(batch.column(0), COUNT_BYTES, lower=False):
+            found = text_windows(data, offsets, size)
+            new = np.ones(len(found.anchor), bool)
+            new[1:] = (found.anchor[1:] != found.anchor[:-1]) | (found.row[1:] != found.row[:-1])
+            yield found.anchor[new]
 
-    def _cells(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        for row in range(len(self.seen)):
-            yield (mix(hashes + np.uint64(row)) >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    @staticmethod
-    def _set(bits: np.ndarray, cells: np.ndarray) -> None:
-        byte = cells >> 3
-        first = np.flatnonzero(np.diff(byte, prepend=-1))
-        if len(first):
-            bits[byte[first]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & 7).astype(np.uint8), first)
-
-    @staticmethod
-    def _get(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        return bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
-
-    def add(self, hashes: np.ndarray) -> None:
-        for seen, again, cells in zip(self.seen, self.again, self._cells(hashes), strict=True):
-            cells, times = np.unique(cells, return_counts=True)
-            self._set(again, cells[(times > 1) | self._get(seen, cells)])
-            self._set(seen, cells)
-
-    def repeated(self, hashes: np.ndarray) -> np.ndarray:
-        """False only for hashes that were added less than twice."""
-        out = np.ones(len(hashes), bool)
-        for again, cells in zip(self.again, self._cells(hashes), strict=True):
-            out &= self._get(again, cells)
-        return out
-
-
-def _merged_sketch(spark: SparkSession, texts: DataFrame, size: int, depth: int, bits: int) -> Broadcast:
-    """One sketch of the windows of all texts, from one per task."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = Sketch(depth, bits)
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0), COUNT_BYTES, lower=False):
-                found = text_windows(data, offsets, size)
-                # Neighbours that share an anchor at the same place count it once.
-                new = np.ones(len(found.anchor), bool)
-                new[1:] = (found.anchor[1:] != found.anchor[:-1]) | (found.row[1:] != found.row[:-1])
-                sketch.add(found.anchor[new])
-        seen, again = sketch.seen.reshape(-1, min(_BLOCK, sketch.seen.shape[1])), sketch.again.reshape(-1, min(_BLOCK, sketch.seen.shape[1]))
-        for k in np.flatnonzero(seen.any(1)).tolist():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "seen": [seen[k].tobytes()], "again": [again[k].tobytes()]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for k, *new in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                seen, again = (np.frombuffer(b.as_buffer(), np.uint8) for b in new)
-                old = blocks.get(k, [np.uint8(0), np.uint8(0)])
-                blocks[k] = [old[0] | seen, old[1] | again | old[0] & seen]
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([b.tobytes() for _, b in blocks.values()], pa.binary())], ["block", "again"])
-
-    # Few tasks with one sketch each, as every sketch has to be merged.
-    tasks = texts.coalesce(2 * spark.sparkContext.defaultParallelism)
-    merged = tasks.mapInArrow(count, "block int, seen binary, again binary").repartition(16, "block").mapInArrow(merge, "block int, again binary")
-    sketch = Sketch(depth, bits)
-    again = sketch.again.reshape(-1, min(_BLOCK, sketch.again.shape[1]))
-    for block, bits_again in merged.collect():
-        again[block] = np.frombuffer(bits_again, np.uint8)
-    sketch.seen = sketch.seen[:, :0]
-    return spark.sparkContext.broadcast(sketch)
+    return run
 
 
 def _first_of_each(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -213,13 +152,13 @@ def _by_document(known: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids[rows], "starts": [s.tobytes() for s in np.split(start[order], begins[1:])][: len(rows)]})
 
 
-def repeated_windows(spark: SparkSession, documents: DataFrame, size: int = WINDOW_WORDS, depth: int = DEPTH, bits: int = CELL_BITS) -> DataFrame:
+def repeated_windows(spark: SparkSession, documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """doc_id and starts, the word numbers (uint32) at which windows begin that a smaller doc_id has too.
 
     A document may have several rows, when it is stored more than once.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    sketch = _merged_sketch(spark, texts.select("text"), size, depth, bits)
+    sketch = merged_sketch(spark, texts.select("text"), _anchors(size))
     stored = new_run_dir(spark, "passages")
     words = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = min(words // 6 // SHARD_WINDOWS + 1, 1 << 30)

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from scrapewatch.llm.shingles import mix
+from scrapewatch.llm.sketch import merged_sketch
 
 SIMILARITY = 0.75
 #: Counters of the table of shingle frequencies; its size never follows the data.
@@ -87,6 +87,31 @@ def heads(keys: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[at].view(np.int64)))
 
 
+def shared_tokens(spark: SparkSession, sets: DataFrame, shown: DataFrame) -> DataFrame:
+    """One row for each key in the ``prefix`` of ``shown`` that another of all ``sets`` may show too.
+
+    Has the other columns, the key's position and the key as token. Most keys are rare, so
+    few of them have to be exchanged.
+    """
+    values = lambda lists: lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    repeated = merged_sketch(spark, sets.select("prefix"), lambda batch: iter([values(batch.column(0))]))
+    others = [c for c in shown.columns if c != "prefix"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(len(others))
+            lengths = np.diff(lists.offsets.to_numpy())
+            tokens = values(lists)
+            at = np.flatnonzero(repeated.value.repeated(tokens))
+            row = np.repeat(np.arange(len(lengths)), lengths)[at]
+            position = at - (np.cumsum(lengths) - lengths)[row]
+            kept = [batch.column(k).take(pa.array(row)) for k in range(len(others))]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(position.astype(np.int32)), pa.array(tokens[at].view(np.int64))], [*others, "position", "token"])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in shown.select(others).schema)
+    return shown.select(*others, "prefix").mapInArrow(run, f"{fields}, position int, token long")
+
+
 def id_filter(spark: SparkSession, ids: DataFrame) -> Broadcast:
     """A bitmap of fixed size that has every value of the only column, and a few others."""
     place = F.pmod(F.col(ids.columns[0]), F.lit(_FILTER))
@@ -147,21 +172,3 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
 
     left, right = sets.select(F.col("id").alias("a"), F.col("keys").alias("x")), sets.select(F.col("id").alias("b"), F.col("keys").alias("y"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, pairs.select("a", "b").schema)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """node and component, the smallest node that the links (a, b) reach, for every node with a link.
-
-    Alternates large-star and small-star steps until all nodes point to their smallest.
-    """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct().checkpoint()
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
-        seen = state
-        both = edges.union(edges.select("v", "u")).withColumn("m", F.least("u", F.min("v").over(W.partitionBy("u"))))
-        large = both.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = large.withColumn("m", F.min("v").over(W.partitionBy("u")))
-        edges = small.select("v", "m").union(small.select("u", "m")).toDF("u", "v").where("u > v").distinct().checkpoint()

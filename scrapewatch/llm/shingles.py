@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time, so that memory does not follow the batch size.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LOWER = np.arange(256, dtype=np.uint8)

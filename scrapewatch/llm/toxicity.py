@@ -22,6 +22,8 @@ from scrapewatch.llm.shingles import hash_spans, mix, text_chunks, word_spans
 MAX_TRAIN_PER_CLASS = 1500
 BUCKETS = 1 << 20
 GRAM_BYTES = (3, 4, 5, 6)
+#: Bytes of text scored at a time, and documents filtered at a time, so that memory does not follow the batch size.
+PREDICT_BYTES, FILTER_ROWS = 1 << 20, 1000
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ def fit(texts: list[str], toxic: list[int], dim: int = 2, steps: int = 40, rate:
 def predict(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """Probability of label 1 for each whole text."""
     out = np.empty(len(texts))
-    for row, data, offsets in text_chunks(texts):
+    for row, data, offsets in text_chunks(texts, PREDICT_BYTES):
         index, words_in, starts, ends = _unique_words(data, offsets)
         grams, owner = _word_grams(data, starts, ends)
         words = _means(owner, model.gram_scores[grams], len(starts))
@@ -142,7 +144,7 @@ def score(spark: SparkSession, documents: DataFrame, model: ToxicityModel) -> Da
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(predict(shared.value, batch.column(1)))], ["doc_id", "toxicity"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, toxicity double")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, toxicity double")
 
 
 def document_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -164,6 +166,8 @@ def remove_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame) -
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(predict(shared.value, batch.column(at)) < 0.5))
+            for first in range(0, batch.num_rows, FILTER_ROWS):
+                rows = batch.slice(first, FILTER_ROWS)
+                yield rows.filter(pa.array(predict(shared.value, rows.column(at)) < 0.5))
 
     return documents.mapInArrow(keep, documents.schema)

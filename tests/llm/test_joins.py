@@ -93,3 +93,29 @@ def test_empty_tables(spark):
     assert near_duplicates.link_documents(spark, empty).count() == 0
     assert line_dedup.remove_repeated_lines(spark, empty).count() == 0
     assert contamination.contained_items(spark, empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_many_documents_with_one_shared_passage(spark):
+    """Documents that share only a passage stay apart; no links are lost among those that are similar."""
+    # Texts made up for the test.
+    rng = random.Random(9)
+    words = [f"v{k}" for k in range(3000)]
+    passage = " ".join(rng.choices(words, k=12))
+    texts = [passage + " " + " ".join(rng.choices(words, k=40)) for _ in range(300)]
+    texts += [t + f" end{k}" for k, t in enumerate(texts[:40])] + [t.replace("v1", "u1", 1) for t in texts[:40]]
+    rows = near_duplicates.link_documents(spark, _frame(spark, texts)).collect()
+    got = {r.doc_id: r.component_id for r in rows}
+    sets = [_shingles(t) for t in texts]
+    for k in range(len(texts)):
+        linked = {got[j] for j in range(len(texts)) if _similar(sets[k], sets[j])}
+        assert linked == {got[k]}
+    assert sum(k == c for k, c in got.items()) == 300
+
+
+def test_long_documents_and_clashing_columns(spark):
+    """A document of very many lines takes no longer than its lines, and columns named like the job's own are safe."""
+    text = "\n".join(["the same short line again"] * 200_000)
+    df = spark.createDataFrame([(1, text, 7, "x", 3), (2, "the same short line again\nnew words", 8, "y", None)], "doc_id int, text string, lines_removed int, _lines string, n_chars int")
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark, df).collect()}
+    assert (rows[1].text, rows[1].lines_removed, rows[1]._lines) == ("the same short line again", 199_999, "x")
+    assert (rows[2].text, rows[2].lines_removed, rows[2].n_chars) == ("new words", 1, 9)

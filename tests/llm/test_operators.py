@@ -63,6 +63,18 @@ def test_neighbours_against_brute_force(spark, factor, least):
     assert hits >= least * 20 * 75
 
 
+def test_equal_vectors_and_ties_go_to_smaller_ids(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([np.ones((600, 4)), rng.integers(-2, 3, (900, 4))]).astype(float)[rng.permutation(1500)]
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = ann.nearest(spark, df, df.where("vec_id % 20 == 0"), k=20, factor=1.0, shard_vectors=400).collect()
+    for q in [k for k in range(0, 1500, 20) if x[k].any()]:
+        score = x @ x[q]
+        best = [k for k in np.lexsort([np.arange(1500), -score]) if k != q and x[k].any()][:20]
+        assert [r.vec_id for r in sorted((r for r in rows if r.query_id == q), key=lambda r: r.rank)] == best
+    assert ann.nearest(spark, df.limit(0), df.limit(0)).count() == 0
+
+
 def test_url_verdicts(spark):
     pages = [
         (1, "http://A.Example.net/en/1?x"), (2, "https://example.net"), (3, "http://x.org/fr/#a"), (4, "http://badexample.com/de/"),

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from scrapewatch.llm import passages
+from scrapewatch.llm import sketch as sketches
 
 SCHEMA = "doc_id long, text string, starts string, chunk int"
 
@@ -56,10 +57,10 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
 def test_sketch_never_underestimates():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 1 << 63, 5000).astype(np.uint64)
-    sketch = passages.Sketch(2, 12)
+    sketch = sketches.Sketch(2, 12)
     for part in np.split(np.concatenate([hashes, hashes[:700]]), [900, 3000]):
         sketch.add(part)
     assert sketch.repeated(hashes[:700]).all()
-    precise = passages.Sketch(2, 20)
+    precise = sketches.Sketch(2, 20)
     precise.add(np.concatenate([hashes, hashes[:700]]))
     assert precise.repeated(hashes[700:]).mean() < 0.01
