@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scrapewatch.llm import setjoin
@@ -63,11 +62,12 @@ def _line_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line int, size int, digest long, prefix array<long>")
 
 
-def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
-    """doc_id, line and keys of the lines that the filter ``wanted`` has."""
+def _whole_sets(documents: DataFrame, levels, owners, wanted) -> DataFrame:
+    """doc_id, line and keys of the lines that the filter ``wanted`` has, in documents that ``owners`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(setjoin.maybe_in(owners.value, setjoin.long_ids(batch.column(0)))))
             for first, hashes, counts, lines in line_shingles(batch.column(1)):
                 row = np.repeat(np.arange(len(lines)), lines)
                 number = np.arange(len(row)) - np.repeat(np.cumsum(lines) - lines, lines)
@@ -111,12 +111,15 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     showing = lines.where(F.size("prefix") > 0)
     copies = showing.select("doc_id", "line", "place", "digest").join(classes.where("lines > 1"), "digest").where(F.struct("doc_id", "line") != F.col("first"))
     shown = setjoin.without(spark, showing.select("doc_id", "line", "size", "prefix", "place"), copies, ["doc_id", "line"], "place")
-    shown = setjoin.shared_tokens(spark, showing, shown.select("doc_id", "line", "size", "prefix"))
+    shown.select("doc_id", "line", "size", "prefix").write.parquet(f"{stored}/prefixes")
+    shown = spark.read.parquet(f"{stored}/prefixes")
+    line = F.struct("doc_id", "line", "size", "position")
+    shown = setjoin.shared_tokens(spark, shown, shown).select("token", line.alias("line"))
+    shown.write.parquet(f"{stored}/shown")
+    shown = spark.read.parquet(f"{stored}/shown")
 
     # A cell holds the lines that show one shingle, its leader is the first of them.
-    cell, line = W.partitionBy("token"), F.struct("doc_id", "line", "size", "position")
-    cells = shown.withColumn("leader", F.min(line).over(cell)).withColumn("members", F.count("*").over(cell)).where("members > 1")
-    cells.select("token", line.alias("line"), "leader").write.parquet(f"{stored}/cells")
+    shown.join(setjoin.cells(shown, F.col("line")), "token").write.parquet(f"{stored}/cells")
     later = spark.read.parquet(f"{stored}/cells").where("leader.doc_id < line.doc_id or leader.line < line.line")
 
     def verified(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -124,8 +127,10 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
         name = lambda side: F.struct(f"{side}.doc_id", f"{side}.line")
         pairs.where(_may_match(a, b, similarity)).select(name(a).alias("a"), name(b).alias("b")).distinct().write.parquet(f"{stored}/{b}-pairs")
         pairs = spark.read.parquet(f"{stored}/{b}-pairs")
-        ids = pairs.select("a").union(pairs.select("b")).select(F.pmod("a.doc_id", F.lit(_DOC_SPACE)) * _LINE_STEP + F.col("a.line"))
-        _whole_sets(documents, levels, setjoin.id_filter(spark, ids.toDF("id"))).write.parquet(f"{stored}/{b}-sets")
+        ids = pairs.select("a").union(pairs.select("b"))
+        places = ids.select((F.pmod("a.doc_id", F.lit(_DOC_SPACE)) * _LINE_STEP + F.col("a.line")).alias("id"))
+        filters = setjoin.id_filter(spark, ids.select("a.doc_id")), setjoin.id_filter(spark, places)
+        _whole_sets(documents, levels, *filters).write.parquet(f"{stored}/{b}-sets")
         keys = spark.read.parquet(f"{stored}/{b}-sets").select(F.struct("doc_id", "line").alias("id"), "keys")
         return setjoin.similar_pairs(pairs, keys, similarity).select("b.*").distinct()
 

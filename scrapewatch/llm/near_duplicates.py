@@ -15,7 +15,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from scrapewatch.llm import setjoin
 from scrapewatch.llm.shingles import row_shingles
@@ -24,7 +23,9 @@ from scrapewatch.session import new_run_dir
 
 #: Groups that shingles are counted in, one byte each; a full byte may stand for more.
 GROUPS, FULL = 256, 255
-LEAF_POINTS = 32
+#: Sets of more shingles fill those groups too evenly to be told apart, so they have finer ones besides.
+LONG_SET, FINE_GROUPS = 1024, 4096
+LEAF_POINTS = 256
 #: Rows of cells that are searched in one call.
 SEARCH_ROWS = 20_000
 
@@ -65,14 +66,21 @@ class CountTree:
         return np.concatenate(out)
 
 
+def _counts(keys: np.ndarray, groups: int) -> np.ndarray:
+    """How many keys fall into each group, as bytes."""
+    return np.minimum(np.bincount((keys % np.uint64(groups)).astype(np.int64), minlength=groups), FULL).astype(np.uint8)
+
+
 def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
-    """Per row: doc_id, size and fingerprint of its set, its prefix and its count vector."""
+    """Per row: doc_id, size and fingerprint of its set, its prefix and its count vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, counts in row_shingles(batch.column(1)):
                 keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
+                ends = np.cumsum(sizes)
+                fine = [_counts(keys[e - s : e], FINE_GROUPS).tobytes() if s > LONG_SET else None for e, s in zip(ends, sizes, strict=True)]
                 points = np.bincount(owner * GROUPS + (keys % np.uint64(GROUPS)).astype(np.int64), minlength=len(sizes) * GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -81,11 +89,12 @@ def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame
                         pa.array(setjoin.digests(keys, sizes)),
                         setjoin.heads(keys, sizes, setjoin.prefix_sizes(sizes, similarity)),
                         pa.array([p.tobytes() for p in np.minimum(points, FULL).astype(np.uint8).reshape(-1, GROUPS)], pa.binary()),
+                        pa.array(fine, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "digest", "prefix", "counts"],
+                    ["doc_id", "n_shingles", "digest", "prefix", "counts", "fine"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest long, prefix array<long>, counts binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest long, prefix array<long>, counts binary, fine binary")
 
 
 def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
@@ -104,19 +113,21 @@ def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
 
 
 def _within_bound(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose summed minima allow the similarity."""
+    """The pairs whose summed minima allow the similarity, and those without a vector for both."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for k in (2, 3))
-            need = similarity / (1 + similarity) * (x.sum(1) + y.sum(1).astype(float))
-            full = (x.max(1) == FULL) | (y.max(1) == FULL)
-            yield batch.select(["a", "b"]).filter(pa.array((np.minimum(x, y).sum(1) >= need - 1e-9) | full))
+            kept = np.ones(batch.num_rows, bool)
+            both = np.flatnonzero(batch.column(2).is_valid().to_numpy(False) & batch.column(3).is_valid().to_numpy(False))
+            for rows in np.array_split(both, len(both) // 1000 + 1) if len(both) else ():
+                x, y = (np.frombuffer(b"".join(batch.column(k).take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1) for k in (2, 3))
+                need = similarity / (1 + similarity) * (x.sum(1) + y.sum(1).astype(float))
+                full = (x.max(1) == FULL) | (y.max(1) == FULL)
+                kept[rows] = (np.minimum(x, y).sum(1) >= need - 1e-9) | full
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
 
     left, right = points.toDF("a", "x"), points.toDF("b", "y")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return pairs.join(left, "a", "left").join(right, "b", "left").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def _search_cells(similarity: float, every: bool):
@@ -162,18 +173,19 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     classes = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     copies = sets.select("doc_id", "digest", "n_shingles").join(classes, ["digest", "n_shingles"]).where("id < doc_id").select("doc_id")
     shown = setjoin.without(spark, sets.where("n_shingles > 0").select("doc_id", "prefix"), copies, ["doc_id"])
-    shown = setjoin.shared_tokens(spark, sets, shown).select(F.col("doc_id").alias("id"), "token")
+    setjoin.shared_tokens(spark, sets, shown).select(F.col("doc_id").alias("id"), "token").write.parquet(f"{stored}/shown")
+    shown = spark.read.parquet(f"{stored}/shown")
 
     # A cell holds the classes that show one shingle; its leader is compared with all others.
-    cell = W.partitionBy("token")
-    cells = shown.withColumn("leader", F.min("id").over(cell)).withColumn("last", F.max("id").over(cell)).where("leader < last").drop("last")
-    cells.write.parquet(f"{stored}/cells")
+    shown.join(setjoin.cells(shown, F.col("id")), "token").write.parquet(f"{stored}/cells")
     cells = spark.read.parquet(f"{stored}/cells")
     stars = cells.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     points = sets.select(F.col("doc_id").alias("id"), "counts").dropDuplicates(["id"])
+    fine = sets.where(F.col("fine").isNotNull()).select(F.col("doc_id").alias("id"), "fine").dropDuplicates(["id"])
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The similar ones of ``pairs``, by their whole sets."""
+        pairs = _within_bound(pairs, fine, similarity)
         pairs.write.parquet(f"{stored}/{name}-pairs")
         pairs = spark.read.parquet(f"{stored}/{name}-pairs")
         wanted = setjoin.id_filter(spark, pairs.select("a").union(pairs.select("b")))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapewatch.llm.shingles import mix
@@ -48,7 +48,9 @@ def frequency_levels(spark: SparkSession, texts: DataFrame, shingler: Shingler)
 
     schema = "block int, counts binary"
     levels = np.zeros(_CELLS, np.uint8)
-    for row in texts.mapInArrow(count, schema).repartition(16, "block").mapInArrow(add, schema).collect():
+    # Few tasks with one table each, as every table has to be added up.
+    tasks = texts.coalesce(2 * spark.sparkContext.defaultParallelism)
+    for row in tasks.mapInArrow(count, schema).repartition(16, "block").mapInArrow(add, schema).collect():
         levels[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frexp(np.frombuffer(row.counts, np.int64).astype(float))[1]
     return spark.sparkContext.broadcast(levels)
 
@@ -87,31 +89,51 @@ def heads(keys: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[at].view(np.int64)))
 
 
+#: Bits of the sketch of shown keys, and sets looked at in one go.
+_TOKEN_BITS, _SET_ROWS = 26, 2048
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of a batch with the lengths and values of the lists in its last column."""
+    for first in range(0, batch.num_rows, _SET_ROWS):
+        part = batch.slice(first, _SET_ROWS)
+        lists = part.column(part.num_columns - 1)
+        yield part, np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
 def shared_tokens(spark: SparkSession, sets: DataFrame, shown: DataFrame) -> DataFrame:
     """One row for each key in the ``prefix`` of ``shown`` that another of all ``sets`` may show too.
 
     Has the other columns, the key's position and the key as token. Most keys are rare, so
     few of them have to be exchanged.
     """
-    values = lambda lists: lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    repeated = merged_sketch(spark, sets.select("prefix"), lambda batch: iter([values(batch.column(0))]))
+    repeated = merged_sketch(spark, sets.select("prefix"), lambda batch: (tokens for _, _, tokens in _parts(batch)), bits=_TOKEN_BITS)
     others = [c for c in shown.columns if c != "prefix"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(len(others))
-            lengths = np.diff(lists.offsets.to_numpy())
-            tokens = values(lists)
-            at = np.flatnonzero(repeated.value.repeated(tokens))
-            row = np.repeat(np.arange(len(lengths)), lengths)[at]
-            position = at - (np.cumsum(lengths) - lengths)[row]
-            kept = [batch.column(k).take(pa.array(row)) for k in range(len(others))]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(position.astype(np.int32)), pa.array(tokens[at].view(np.int64))], [*others, "position", "token"])
+            for part, lengths, tokens in _parts(batch):
+                at = np.flatnonzero(repeated.value.repeated(tokens))
+                row = np.repeat(np.arange(len(lengths)), lengths)[at]
+                position = at - (np.cumsum(lengths) - lengths)[row]
+                kept = [part.column(k).take(pa.array(row)) for k in range(len(others))]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(position.astype(np.int32)), pa.array(tokens[at].view(np.int64))], [*others, "position", "token"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in shown.select(others).schema)
     return shown.select(*others, "prefix").mapInArrow(run, f"{fields}, position int, token long")
 
 
+def cells(shown: DataFrame, member: Column) -> DataFrame:
+    """token and leader, the smallest member, of every token that several members show.
+
+    Passages give many tokens with the same members; only the first of those is kept, which is
+    also the first that any two of its members share.
+    """
+    prints = [F.bit_xor(F.xxhash64(F.lit(k), member)).alias(f"print{k}") for k in (0, 1)]
+    found = shown.groupBy("token").agg(F.min(member).alias("leader"), F.count("*").alias("members"), *prints).where("members > 1")
+    return found.groupBy("members", "print0", "print1").agg(F.min(F.struct("token", "leader")).alias("cell")).select("cell.*")
+
+
 def id_filter(spark: SparkSession, ids: DataFrame) -> Broadcast:
     """A bitmap of fixed size that has every value of the only column, and a few others."""
     place = F.pmod(F.col(ids.columns[0]), F.lit(_FILTER))
