@@ -31,10 +31,10 @@ MOST = 0.8
 SURE_PAGES = 8
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.S | re.I,
 )
-_ROLE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ROLE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _FURNITURE = frozenset("nav header footer aside form head select button menu dialog noscript template iframe svg canvas object".split())
 _FURNITURE_ROLES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
@@ -67,6 +67,7 @@ class Element(NamedTuple):
     furniture: bool
     article: bool
     container: int
+    heading: bool = False
 
 
 class Text(NamedTuple):
@@ -75,6 +76,7 @@ class Text(NamedTuple):
     furniture: bool
     article: bool
     container: int
+    heading: bool
 
 
 class Block(NamedTuple):
@@ -82,6 +84,7 @@ class Block(NamedTuple):
     text: str
     article: bool
     container: int
+    heading: bool = False
 
 
 class Page:
@@ -99,12 +102,14 @@ class Page:
             if found[3] is None:
                 continue
             name = found[3].lower()
-            role = " ".join(a or b or c for a, b, c in _ROLE.findall(found[4])) if found[4] else ""
+            named = [(attribute.lower(), a or b or c) for attribute, a, b, c in _ROLE.findall(found[4])] if found[4] else []
+            role = " ".join(value for _, value in named)
             self.tags.append(f"{found[2]}{name} {role}".strip())
             if found[2]:
                 self._end(name)
             elif name not in _VOID:
-                self._start(name, role)
+                # The id of a heading is a link's target, made from its words.
+                self._start(name, " ".join(v for a, v in named if a != "id") if name in _HEADINGS else role)
             elif name == "hr":
                 self._close(_CLOSES["p"])
         if at < len(html):
@@ -114,7 +119,7 @@ class Page:
         if self._open[-1].name == "head" and text.strip():
             self._open.pop()
         around = self._open[-1]
-        self.texts.append(Text(len(self.tags), text, around.furniture, around.article, around.container))
+        self.texts.append(Text(len(self.tags), text, around.furniture, around.article, around.container, around.heading))
 
     def _start(self, name: str, role: str) -> None:
         if self._open[-1].name == "head" and name not in ("noscript", "template"):
@@ -126,7 +131,7 @@ class Page:
         around = self._open[-1]
         furniture = around.furniture or name in _FURNITURE or bool(role and name not in ("html", "body", "article", "main") and _FURNITURE_ROLES.search(role))
         container = len(self.tags) if name in _CONTAINERS else around.container
-        self._open.append(Element(name, furniture, around.article or name in ("article", "main"), container))
+        self._open.append(Element(name, furniture, around.article or name in ("article", "main"), container, name in _HEADINGS or around.heading and name not in _BLOCKS))
 
     def _close(self, rule: tuple[Set[str], Set[str]]) -> None:
         """End the open element that a start tag closes without an end tag, if there is one."""
@@ -177,12 +182,12 @@ def _clean(text: str) -> str:
 def _blocks(page: Page, template: set[str]) -> list[Block]:
     """The blocks of text outside the page's furniture; a slot is named by the template's tag before it."""
     blocks, last, slot = [Block("", "", False, 0)], 0, ""
-    for before, text, furniture, article, container in page.texts:
+    for before, text, furniture, article, container, heading in page.texts:
         between = page.tags[last:before]
         last = before
         slot = next((tag for tag in reversed(between) if tag in template), slot)
         if any(_name(tag) in _BLOCKS for tag in between):
-            blocks.append(Block(slot, "", article, container))
+            blocks.append(Block(slot, "", article, container, heading))
         elif "br" in between:
             text = f" {text}"
         if not furniture:
@@ -206,10 +211,17 @@ def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
 
 
 def _own(blocks: list[Block], shared: set[tuple[str, str]]) -> list[Block]:
-    """Blocks without the template's; a shared sentence between a page's own paragraphs is part of its text."""
+    """Blocks without the template's; a shared sentence between a page's own paragraphs is part of its text.
+
+    So are headings of an article right before its own text, however many pages have the same.
+    """
     own = [k for k, b in enumerate(blocks) if (b.slot, b.text) not in shared]
     last = {blocks[k].container: k for k in own}
     first = {blocks[k].container: k for k in reversed(own)}
+    for container, k in first.items():
+        while k and blocks[k - 1].heading and blocks[k - 1].article and blocks[k - 1].container == container:
+            k -= 1
+        first[container] = k
     return [b for k, b in enumerate(blocks) if b.container in first and first[b.container] <= k <= last[b.container]]
 
 

@@ -127,6 +127,20 @@ def test_template_texts_go_on_every_page():
     assert html_text.main_texts([teaser]) == ["Next\nThe story stands outside the article."]
 
 
+def test_headings_of_articles_stay():
+    page = lambda k: f"<body><title-bar>Site</title-bar><article><h1>Weather report</h1><p>Rain {k}</p><h2 id='related-work'>Related work</h2><p>More {k}</p><h2 id=social-security>Next</h2><p>End {k}</p></article>"
+    assert html_text.main_texts([page(k) for k in range(10)]) == [f"Weather report\nRain {k}\nRelated work\nMore {k}\nNext\nEnd {k}" for k in range(10)]
+
+
+def test_page_texts_of_odd_rows(spark):
+    rows = [(k, f"http://h/{k}", f"<div>Menu</div><p>A story about number {k}</p>") for k in range(150)] + [(150, None, None), (151, "http://h/x", ""), (0, "http://h/0", "<div>Menu</div><p>A story about number 0</p>")]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "page_id int, url string, html string, host string")
+    got = html_text.page_texts(df, urls.url_host(F.col("url"))).collect()
+    assert sorted((r.page_id, r.text) for r in got) == sorted((k, f"A story about number {k}" if k < 150 else "") for k, _, _ in rows)
+    assert all(r.n_chars == len(r.text) for r in got)
+    assert html_text.page_texts(df.limit(0), urls.url_host(F.col("url"))).count() == 0
+
+
 @pytest.mark.parametrize(
     "html",
     [
