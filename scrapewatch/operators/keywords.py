@@ -10,11 +10,13 @@ Unicode form matter and a comma-separated list is one value.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrapewatch.functions.timeutil import MICROS_PER_HOUR, interval_micros, micros_between
+from scrapewatch.operators.sequence import exact_percentiles
 from scrapewatch.operators.social import REPORT_DAYS, filter_window, known_platforms
 
 # Salt buckets of the first top-k stage; each holds a share of a platform's keywords.
@@ -195,3 +197,26 @@ SELECT term, CAST(COALESCE(SUM(scraped_count), 0) AS BIGINT) AS total_scraped,
        CAST(COALESCE(SUM(filtered_count), 0) AS BIGINT) AS total_filtered, CAST(COUNT(*) AS BIGINT) AS rows
 FROM t GROUP BY term
 """
+
+
+def keyword_lags(social: DataFrame, lag: timedelta = timedelta(days=1)) -> DataFrame:
+    """Per search term: rows, rows later than ``lag``, and exact median and 95th percentile of their hours until written."""
+    trimmed = F.transform(F.split("keywords", ","), lambda t: F.regexp_replace(t, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""))
+    terms = F.array_distinct(F.filter(trimmed, lambda t: t != ""))
+    timed = social.where(F.col("keywords").isNotNull() & F.col("mention_datetime").isNotNull() & F.col("last_updated").isNotNull())
+    delay = micros_between(F.col("mention_datetime"), F.col("last_updated"))
+    delays = timed.select((delay / F.lit(float(MICROS_PER_HOUR))).alias("delay"), (delay > interval_micros(lag)).alias("late"), F.explode(terms).alias("term"))
+    late = delays.groupBy("term").agg(F.count_if("late").alias("late_rows"))
+    spread = exact_percentiles(delays, ["term"], "delay", F.floor("delay"), {"median_delay_hours": 0.5, "p95_delay_hours": 0.95})
+    return spread.join(late, "term").select("term", "rows", "late_rows", "median_delay_hours", "p95_delay_hours")
+
+
+KEYWORD_LAGS_SQL = r"""
+WITH r AS (SELECT date_diff('microsecond', mention_datetime, last_updated) AS d, list_distinct(list_filter(list_transform(string_split(keywords, ','),
+             lambda t: trim(t, E' \t\r\n')), lambda t: t <> '')) AS terms
+           FROM social_monitoring WHERE keywords IS NOT NULL AND mention_datetime IS NOT NULL AND last_updated IS NOT NULL),
+t AS (SELECT d, UNNEST(terms) AS term FROM r)
+SELECT term, COUNT(*) AS rows, COUNT(*) FILTER (WHERE d > {lag_micros}) AS late_rows,
+       quantile_cont(d / 3600000000.0, 0.5) AS median_delay_hours, quantile_cont(d / 3600000000.0, 0.95) AS p95_delay_hours
+FROM t GROUP BY term
+"""

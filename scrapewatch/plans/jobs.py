@@ -30,6 +30,10 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+#: The time of a table without any: a window that ends then is empty.
+NO_TIME = datetime(1970, 1, 1)
+
+
 def _scalar(df: DataFrame):
     row = df.first()
     return None if row is None else row[0]
@@ -37,24 +41,15 @@ def _scalar(df: DataFrame):
 
 def data_end(spark: SparkSession, tables_dir: str) -> datetime:
     """Latest ``mention_datetime`` of the counters: the default report time."""
-    found = _scalar(_t(spark, tables_dir, "social_monitoring").agg(F.max("mention_datetime")))
-    if found is None:
-        raise ValueError("social_monitoring holds no timed rows; pass as_of")
-    return found
+    return _scalar(_t(spark, tables_dir, "social_monitoring").agg(F.max("mention_datetime"))) or NO_TIME
 
 
 def last_call_day(spark: SparkSession, tables_dir: str) -> date:
-    found = _scalar(_t(spark, tables_dir, "api_calls").agg(F.max(F.to_date("called_at"))))
-    if found is None:
-        raise ValueError("api_calls holds no timed rows; pass day")
-    return found
+    return _scalar(_t(spark, tables_dir, "api_calls").agg(F.max(F.to_date("called_at")))) or NO_TIME.date()
 
 
 def last_news_update(spark: SparkSession, tables_dir: str) -> datetime:
-    found = _scalar(_t(spark, tables_dir, "news_status").agg(F.max("updated_at")))
-    if found is None:
-        raise ValueError("news_status holds no update times; pass as_of")
-    return found
+    return _scalar(_t(spark, tables_dir, "news_status").agg(F.max("updated_at"))) or NO_TIME
 
 
 def _as_of(spark, tables_dir, as_of):
@@ -173,6 +168,10 @@ def keyword_term_totals(spark, tables_dir, as_of=None, days=social.REPORT_DAYS):
     return keywords.keyword_term_totals(_t(spark, tables_dir, "social_monitoring"), _as_of(spark, tables_dir, as_of), days)
 
 
+def keyword_lag_report(spark, tables_dir, lag=timedelta(days=1)):
+    return keywords.keyword_lags(_t(spark, tables_dir, "social_monitoring"), lag)
+
+
 def top_keywords_per_platform(spark, tables_dir, as_of=None, days=social.REPORT_DAYS, k=10):
     return keywords.top_keywords_per_platform(
         _t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"), _as_of(spark, tables_dir, as_of), days, k
@@ -348,10 +347,7 @@ def edit_form_values(spark, tables_dir, table="scrape_targets"):
 
 
 def _edit_as_of(spark, tables_dir):
-    found = _scalar(_t(spark, tables_dir, "target_edits").agg(F.max("edited_at")))
-    if found is None:
-        raise ValueError("target_edits is empty; pass as_of")
-    return found
+    return _scalar(_t(spark, tables_dir, "target_edits").agg(F.max("edited_at"))) or NO_TIME
 
 
 def insert_target_records(spark, tables_dir, as_of=None, out_dir=None):

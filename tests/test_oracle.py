@@ -79,6 +79,7 @@ CASES = {
     "credit_efficiency_report": (jobs.credit_efficiency_report, attention.CREDIT_EFFICIENCY_SQL),
     "redundant_keyword_searches": (jobs.redundant_keyword_searches, attention.REDUNDANT_SEARCHES_SQL),
     "enrich_platforms": (jobs.enrich_platforms, attention.ENRICH_PLATFORMS_SQL),
+    "keyword_lag_report": (jobs.keyword_lag_report, render(keywords.KEYWORD_LAGS_SQL, lag_micros=86_400_000_000)),
     "host_outage_windows": (jobs.host_outage_windows, incidents.HOST_OUTAGES_SQL),
     "keyword_credit_cost": (jobs.keyword_credit_cost, credits.KEYWORD_COSTS_SQL),
     "apply_partial_edits": (jobs.apply_partial_edits, mutate.APPLY_PATCHES_SQL),
@@ -96,7 +97,7 @@ def test_matches_reference_sql(spark, sf001, name):
     ["mention_rollup", "latest_platform_status", "parse_error_details", "redelivered_counter_rows",
      "duplicate_news_sources", "update_target_records", "keyword_term_totals", "rolling_30d_platform_totals", "target_edit_history",
      "merge_table_changes", "platform_delivery_latency", "news_recovery_times", "target_coverage_report", "volume_drop_report",
-     "credit_alert_times", "credit_efficiency_report", "redundant_keyword_searches", "enrich_platforms", "host_outage_windows", "keyword_credit_cost", "apply_partial_edits"],
+     "credit_alert_times", "credit_efficiency_report", "redundant_keyword_searches", "enrich_platforms", "host_outage_windows", "keyword_credit_cost", "apply_partial_edits", "keyword_lag_report"],
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     job, sql = CASES[name]
