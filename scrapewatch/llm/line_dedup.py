@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scrapewatch.llm import setjoin
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import hash_spans, shingle_hashes, text_chunks, word_spans
 from scrapewatch.session import new_run_dir
 
@@ -39,6 +40,7 @@ def line_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 
 def _line_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, counts, lines in line_shingles(batch.column(1)):
@@ -65,6 +67,7 @@ def _line_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
 def _whole_sets(documents: DataFrame, levels, owners, wanted) -> DataFrame:
     """doc_id, line and keys of the lines that the filter ``wanted`` has, in documents that ``owners`` has."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(setjoin.maybe_in(owners.value, setjoin.long_ids(batch.column(0)))))
@@ -151,6 +154,7 @@ def _without_lines(names: list[str]):
     """Cuts the lines numbered in the last column out of the text and counts them."""
     at = names.index("text")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []

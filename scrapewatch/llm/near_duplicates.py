@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapewatch.llm import setjoin
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import row_shingles
 from scrapewatch.operators.links import components
 from scrapewatch.session import new_run_dir
@@ -74,6 +75,7 @@ def _counts(keys: np.ndarray, groups: int) -> np.ndarray:
 def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
     """Per row: doc_id, size and fingerprint of its set, its prefix and its count vectors."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, counts in row_shingles(batch.column(1)):
@@ -100,6 +102,7 @@ def _document_sets(documents: DataFrame, levels, similarity: float) -> DataFrame
 def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
     """id and keys of the documents that the filter ``wanted`` has."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(setjoin.maybe_in(wanted.value, setjoin.long_ids(batch.column(0)))))
@@ -115,6 +118,7 @@ def _whole_sets(documents: DataFrame, levels, wanted) -> DataFrame:
 def _within_bound(pairs: DataFrame, points: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose summed minima allow the similarity, and those without a vector for both."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = np.ones(batch.num_rows, bool)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrapewatch.llm import setjoin
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import hash_spans, mix, text_chunks, word_spans
 from scrapewatch.llm.sketch import merged_sketch
 from scrapewatch.session import new_run_dir
@@ -109,6 +110,7 @@ def _candidates(sketch: Broadcast, size: int, shards: int):
     them, so only that one's is passed on, however many there are.
     """
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -175,6 +177,7 @@ def _keep_words(size: int, untouched: Broadcast | None = None):
     With a filter of ids, only rows that it doesn't have are taken, and all their words stay.
     """
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if untouched:

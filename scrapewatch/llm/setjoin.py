@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import mix
 from scrapewatch.llm.sketch import merged_sketch
 
@@ -31,6 +32,7 @@ Shingler = Callable[[pa.Array], Iterator[tuple]]
 def frequency_levels(spark: SparkSession, texts: DataFrame, shingler: Shingler) -> Broadcast:
     """How common shingles are over all ``texts``, as the bit length of a count for each of 2**20 hash cells."""
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(_CELLS, np.int64)
         for batch in batches:
@@ -110,6 +112,7 @@ def shared_tokens(spark: SparkSession, sets: DataFrame, shown: DataFrame) -> Dat
     repeated = merged_sketch(spark, sets.select("prefix"), lambda batch: (tokens for _, _, tokens in _parts(batch)), bits=_TOKEN_BITS)
     others = [c for c in shown.columns if c != "prefix"]
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, lengths, tokens in _parts(batch):
@@ -159,6 +162,7 @@ def among(df: DataFrame, column: str, ids: Broadcast, wanted: bool) -> DataFrame
     """The rows whose id the filter has, or all others."""
     at = df.columns.index(column)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(maybe_in(ids.value, long_ids(batch.column(at))) == wanted))
@@ -181,6 +185,7 @@ def without(spark: SparkSession, df: DataFrame, gone: DataFrame, keys: list[str]
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those (a, b) of ``pairs`` whose sets, by ``id`` and ``keys``, reach the Jaccard similarity."""
 
+    @returns_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import mix
 
 #: Rows of the sketch and the bits of a cell's number; its size never follows the data.
@@ -60,6 +61,7 @@ def merged_sketch(spark: SparkSession, rows: DataFrame, hashes: Callable[[pa.Rec
     """One sketch of the ``hashes`` that all batches of ``rows`` give, merged from one per task."""
     block = min(_BLOCK, 1 << bits - 3)
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = Sketch(depth, bits)
         for batch in batches:

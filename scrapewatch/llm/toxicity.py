@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import hash_spans, mix, text_chunks, word_spans
 
 #: Most labelled documents of each class that a model is fitted on.
@@ -140,6 +141,7 @@ def score(spark: SparkSession, documents: DataFrame, model: ToxicityModel) -> Da
     """doc_id, text and toxicity of every document. Null texts count as empty; repeated rows stay."""
     shared = spark.sparkContext.broadcast(model)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(predict(shared.value, batch.column(1)))], ["doc_id", "toxicity"])
@@ -164,6 +166,7 @@ def remove_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame) -
     shared = spark.sparkContext.broadcast(train(documents, labels))
     at = documents.columns.index("text")
 
+    @returns_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, FILTER_ROWS):
