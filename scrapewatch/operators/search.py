@@ -9,10 +9,18 @@ a full scan by nature; the predicate stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrapewatch.functions.text import any_cell_matches, id_or_text_predicate, is_ascii_digits, regex_matches
+from scrapewatch.functions.text import (
+    UNICODE_IGNORE_CASE,
+    any_cell_matches,
+    cell_text,
+    id_or_text_predicate,
+    is_ascii_digits,
+    regex_matches,
+)
+from scrapewatch.session import new_run_dir
 
 
 def search_predicate(df: DataFrame, term: str, column: str | None = None):
@@ -69,137 +77,81 @@ def lookup_record(df: DataFrame, term: str, id_column: str = "id") -> DataFrame:
 
 # ------------------------------------------------------------------ batches
 
-# Terms shipped to executors per pass; more terms are handled in further passes.
-TERM_CHUNK = 20_000
+#: Capital letters that match others when case is ignored, though those have another capital.
+_CAPITALS, _SAME_AS = "\u1e9e\u0130\u03f4\u2126\u212a\u212b", "\u00dfI\u0398\u03a9K\u00c5"
+#: Every three characters in a row, overlapping.
+_GRAM = "(?s)(?=(...))"
 
-_REGEX_META = set(".^$*+?{}[]\\|()")
 
+def _folded(c: Column) -> Column:
+    """Texts that match each other when case is ignored become equal, character by character."""
+    return F.upper(F.translate(c, _CAPITALS, _SAME_AS))
 
-def _valid_pattern(term: str) -> bool:
-    import re
 
-    try:
-        re.compile(term)
-    except re.error:
-        return False
-    return True
+def _grams(c: Column) -> Column:
+    return F.regexp_extract_all(c, F.lit(_GRAM), F.lit(1))
 
 
-def _text_matches(table_text: DataFrame, terms: list[tuple[int, str]], id_column: str) -> DataFrame:
-    """(term_idx, id) for every row of ``table_text`` matching a term, as a distributed scan.
+def _needed_texts(pattern: Column) -> Column:
+    """Folded texts that every match of a pattern holds; none where its syntax leaves that open."""
+    outside_groups = F.regexp_replace(pattern, r"\([^()]*\)", ".")
+    plain = ~pattern.rlike(r"[|?*{\[\\]") & ~outside_groups.rlike("[()]")
+    runs = F.split(_folded(outside_groups), r"[.^$+\]}]")
+    return F.when(plain, F.filter(runs, lambda run: F.length(run) >= 3)).otherwise(F.array().cast("array<string>"))
 
-    The partition function is self-contained (it imports what it needs), so
-    executors need nothing beyond pandas and pyahocorasick to run it.
-    """
-    text_columns = [c for c in table_text.columns if c != "_row_id"]
-    shipped = table_text.sparkSession.sparkContext.broadcast(terms)
-    meta = _REGEX_META
-
-    def scan(batches):
-        import re
-
-        import ahocorasick
-        import pandas
-
-        automaton = ahocorasick.Automaton()
-        literal_count = 0
-        patterns = []
-        for idx, term in shipped.value:
-            if any(ch in meta for ch in term):
-                patterns.append((idx, re.compile(term, re.IGNORECASE)))
-            else:
-                key = term.lower()
-                found = automaton.get(key, ()) if literal_count else ()
-                automaton.add_word(key, found + (idx,))
-                literal_count += 1
-        if literal_count:
-            automaton.make_automaton()
-
-        for batch in batches:
-            term_ids, row_ids = [], []
-            cells = batch[text_columns].to_numpy(dtype=object)
-            for row_id, row in zip(batch["_row_id"].tolist(), cells):
-                hits = set()
-                for cell in row:
-                    if not isinstance(cell, str):
-                        continue
-                    if literal_count:
-                        for _, ids in automaton.iter(cell.lower()):
-                            hits.update(ids)
-                    for idx, pattern in patterns:
-                        if idx not in hits and pattern.search(cell):
-                            hits.add(idx)
-                term_ids.extend(hits)
-                row_ids.extend([row_id] * len(hits))
-            yield pandas.DataFrame(
-                {"term_idx": pandas.Series(term_ids, dtype="int64"), id_column: pandas.Series(row_ids, dtype="int64")}
-            )
-
-    return table_text.mapInPandas(scan, f"term_idx long, {id_column} long")
+
+def _candidates(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """term, needed texts and row for all rows that may match: those with the rarest triple of the needed texts."""
+    asked = patterns.select("term", "needed", F.explode(F.array_distinct(F.flatten(F.transform("needed", _grams)))).alias("gram"))
+    shown = rows.select("row", F.explode("grams").alias("gram")).join(asked.select("gram").distinct(), "gram", "left_semi")
+    known = asked.join(shown.groupBy("gram").agg(F.count("*").alias("rows")), "gram", "left")
+    rarest = known.groupBy("term", "needed").agg(F.min(F.struct(F.coalesce("rows", F.lit(0)), "gram")).alias("rarest")).select("term", "needed", "rarest.gram")
+    found = rarest.join(shown, "gram").select("term", "needed", "row")
+
+    # Terms that need no text meet all rows, a block of rows at a time.
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_terms = patterns.where(F.size("needed") == 0).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    numbered = rows.select("row", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block"))
+    return found.union(open_terms.join(numbered, "block").select("term", "needed", "row"))
 
 
 def resolve_many(df: DataFrame, terms: DataFrame, id_column: str = "id") -> DataFrame:
-    """Resolve every distinct term of ``terms`` (column ``term``) against ``df`` in one pass per chunk.
-
-    Digit terms are an equi-join on the id. Text terms run as one distributed
-    scan of the table in which each cell is matched against all terms at once
-    (an Aho-Corasick automaton for literal terms, compiled patterns for the
-    rest), emitting only (term, row) matches: no row-by-term product is formed.
-    Terms travel to executors in chunks of ``TERM_CHUNK``. A term that is not a
-    valid pattern gets outcome 'invalid' with count 0.
+    """Resolve every distinct term of ``terms`` (column ``term``) as ``lookup_record`` does.
+
+    Digit terms join on the id. A text term joins an index of the table's character triples
+    on its rarest one, and the rows found that way are checked with the term as a regular
+    expression. Null and empty terms are left out; a term that is no valid pattern gets the
+    outcome 'invalid' with count 0.
     """
     spark = df.sparkSession
-    distinct_terms = terms.select("term").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
-    indexed = distinct_terms.withColumn("term_idx", F.xxhash64("term"))
-
-    is_digit = F.col("term").rlike(r"\A[0-9]+\z")
-    digit_terms = indexed.where(is_digit)
-    id_matches = digit_terms.join(
-        df.select(F.col(id_column).alias("_mid")),
-        F.expr("try_cast(term AS BIGINT)") == F.col("_mid"),
-        "inner",
-    ).select("term_idx", F.col("_mid").alias(id_column))
-
-    text_columns = [F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]
-    table_text = df.select(F.col(id_column).alias("_row_id"), *text_columns)
-    text_terms = indexed.where(~is_digit)
-    match_parts = [id_matches]
-    invalid: list[tuple[int, str]] = []
-    chunk: list[tuple[int, str]] = []
-    for row in text_terms.toLocalIterator():
-        term = row["term"]
-        if not _valid_pattern(term):
-            invalid.append((row["term_idx"], term))
-            continue
-        chunk.append((row["term_idx"], term))
-        if len(chunk) >= TERM_CHUNK:
-            match_parts.append(_text_matches(table_text, chunk, id_column))
-            chunk = []
-    if chunk:
-        match_parts.append(_text_matches(table_text, chunk, id_column))
-    matches = match_parts[0]
-    for part in match_parts[1:]:
-        matches = matches.unionByName(part)
-
-    per_term = matches.groupBy("term_idx").agg(F.count(F.lit(1)).alias("match_count"), F.min(id_column).alias("_id"))
-    labels = df.select(F.col(id_column).alias("_id"), _label(df, id_column).alias("_label"))
-    resolved = (
-        indexed.join(per_term, "term_idx", "left")
-        .join(labels, "_id", "left")
-        .select("term", "term_idx", F.coalesce("match_count", F.lit(0)).alias("match_count"), "_id", "_label")
-    )
-    invalid_ids = spark.createDataFrame(invalid, "term_idx long, bad_term string")
-    unique = F.col("match_count") == 1
-    return resolved.join(F.broadcast(invalid_ids.select("term_idx", F.lit(True).alias("_invalid"))), "term_idx", "left").select(
+    # The stored copy numbers the rows, as ids may repeat.
+    stored = new_run_dir(spark, "record-index")
+    cells = F.array_compact(F.array(*[cell_text(F.col(f"`{c}`")) for c in df.columns]))
+    records = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), _label(df, id_column).alias("label"), cells.alias("cells"))
+    records = records.withColumn("folded", _folded(F.array_join("cells", "\n")))
+    records.withColumn("grams", F.array_distinct(_grams(F.col("folded")))).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+
+    wanted = terms.select("term").where("term <> ''").distinct().withColumn("by_id", F.col("term").rlike(r"\A[0-9]+\z"))
+    pattern = F.concat(F.lit(UNICODE_IGNORE_CASE), "term")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    wanted = wanted.withColumn("valid", F.col("by_id") | compiled.isNotNull())
+
+    patterns = wanted.where("valid and not by_id").select("term", _needed_texts(F.col("term")).alias("needed"))
+    matching = F.exists("cells", lambda cell: F.rlike(cell, pattern))
+    holding = F.forall("needed", lambda text: F.contains("folded", text))
+    by_text = _candidates(rows, patterns).join(rows, "row").where(holding).where(matching)
+    by_id = wanted.where("by_id").select("term", F.expr("try_cast(term AS BIGINT)").alias("id")).join(rows, "id")
+    found = by_text.select("term", "id", "label").union(by_id.select("term", "id", "label"))
+    found = found.groupBy("term").agg(F.count("*").alias("matches"), F.min(F.struct("id", "label")).alias("record"))
+
+    unique = F.col("matches") == 1
+    return wanted.join(found, "term", "left").select(
         "term",
-        F.when(F.col("_invalid"), "invalid")
-        .when(F.col("match_count") == 0, "not_found")
-        .when(unique, "unique")
-        .otherwise("ambiguous")
-        .alias("outcome"),
-        F.when(F.col("_invalid"), F.lit(0)).otherwise(F.col("match_count")).cast("bigint").alias("match_count"),
-        F.when(unique & F.col("_invalid").isNull(), F.col("_id")).alias("id"),
-        F.when(unique & F.col("_invalid").isNull(), F.col("_label")).alias("label"),
+        F.when(~F.col("valid"), "invalid").when(F.col("matches").isNull(), "not_found").when(unique, "unique").otherwise("ambiguous").alias("outcome"),
+        F.coalesce("matches", F.lit(0)).alias("match_count"),
+        F.when(unique, F.col("record.id")).alias("id"),
+        F.when(unique, F.col("record.label")).alias("label"),
     )
 
 

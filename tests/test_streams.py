@@ -115,9 +115,14 @@ def test_top_keywords_and_distinct_estimates(spark, sf001):
 
 def test_resolve_many_agrees_with_single_lookups(spark, odd):
     targets = read_table(spark, odd, "scrape_targets")
-    terms = search.insert_name_terms(read_table(spark, odd, "target_edits"))
-    got = {r["term"]: (r["outcome"], r["match_count"], r["id"], r["label"]) for r in search.resolve_many(targets, terms).collect()}
-    sample = sorted(got)[:12]
-    for term in sample:
-        one = search.lookup_record(targets, term).first()
-        assert got[term] == (one["outcome"], one["match_count"], one["id"], one["label"]), term
+    # Made-up names whose letters change when case is ignored.
+    extra = spark.createDataFrame([(900001, "ΟΔΟΣΑ", "straße Kiosk"), (900002, None, "ẞ")], "id long, name string, notes string")
+    targets = targets.unionByName(extra, allowMissingColumns=True).cache()
+    patterns = ["ΟΔΟΣ", "straẞe", "kiosk", "İ", "7", "99999999999999999999", " ", "x|y", "(beta) f", "C++", "a.b", r"\h\d{5}", r"\p{L}{9}", "(?x) a b c"]
+    edits = search.insert_name_terms(read_table(spark, odd, "target_edits"))
+    terms = edits.union(spark.createDataFrame([(p,) for p in [*patterns, "a(", "{x}", None, ""]], "term string"))
+    got = {r["term"]: tuple(r)[1:] for r in search.resolve_many(targets, terms).collect()}
+    assert got.pop("a(") == got.pop("{x}") == ("invalid", 0, None, None)
+    assert {*patterns} < got.keys() and None not in got and "" not in got
+    for term, found in got.items():
+        assert found == tuple(search.lookup_record(targets, term).first()), term
