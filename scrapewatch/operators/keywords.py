@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrapewatch.functions.timeutil import MICROS_PER_HOUR, interval_micros, micros_between
@@ -199,13 +199,17 @@ FROM t GROUP BY term
 """
 
 
+def search_terms(keywords: Column) -> Column:
+    """The distinct terms of a comma-separated list, without white space around them; empty ones are dropped."""
+    trimmed = F.transform(F.split(keywords, ","), lambda t: F.regexp_replace(t, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""))
+    return F.array_distinct(F.filter(trimmed, lambda t: t != ""))
+
+
 def keyword_lags(social: DataFrame, lag: timedelta = timedelta(days=1)) -> DataFrame:
     """Per search term: rows, rows later than ``lag``, and exact median and 95th percentile of their hours until written."""
-    trimmed = F.transform(F.split("keywords", ","), lambda t: F.regexp_replace(t, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""))
-    terms = F.array_distinct(F.filter(trimmed, lambda t: t != ""))
     timed = social.where(F.col("keywords").isNotNull() & F.col("mention_datetime").isNotNull() & F.col("last_updated").isNotNull())
     delay = micros_between(F.col("mention_datetime"), F.col("last_updated"))
-    delays = timed.select((delay / F.lit(float(MICROS_PER_HOUR))).alias("delay"), (delay > interval_micros(lag)).alias("late"), F.explode(terms).alias("term"))
+    delays = timed.select((delay / F.lit(float(MICROS_PER_HOUR))).alias("delay"), (delay > interval_micros(lag)).alias("late"), F.explode(search_terms(F.col("keywords"))).alias("term"))
     late = delays.groupBy("term").agg(F.count_if("late").alias("late_rows"))
     spread = exact_percentiles(delays, ["term"], "delay", F.floor("delay"), {"median_delay_hours": 0.5, "p95_delay_hours": 0.95})
     return spread.join(late, "term").select("term", "rows", "late_rows", "median_delay_hours", "p95_delay_hours")

@@ -15,7 +15,22 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrapewatch.operators import attention, credits, incidents, keywords, matching, mutate, news, profile, quality, search, social, trends
+from scrapewatch.operators import (
+    attention,
+    credits,
+    incidents,
+    keywords,
+    levels,
+    matching,
+    mutate,
+    news,
+    profile,
+    quality,
+    ranking,
+    search,
+    social,
+    trends,
+)
 from scrapewatch.plans import reports
 from scrapewatch.schemas import KNOWN_PLATFORMS
 from scrapewatch.session import new_run_dir
@@ -172,6 +187,11 @@ def keyword_lag_report(spark, tables_dir, lag=timedelta(days=1)):
     return keywords.keyword_lags(_t(spark, tables_dir, "social_monitoring"), lag)
 
 
+def keyword_change_points(spark, tables_dir):
+    """Days on which a search term's scraped volume moved to another level for a week or longer."""
+    return levels.keyword_level_changes(_t(spark, tables_dir, "social_monitoring"))
+
+
 def top_keywords_per_platform(spark, tables_dir, as_of=None, days=social.REPORT_DAYS, k=10):
     return keywords.top_keywords_per_platform(
         _t(spark, tables_dir, "social_monitoring"), _t(spark, tables_dir, "platforms"), _as_of(spark, tables_dir, as_of), days, k
@@ -326,6 +346,11 @@ def fuzzy_record_lookup(spark, tables_dir):
     return matching.fuzzy_lookup(_t(spark, tables_dir, "scrape_targets"), matching.searched_records(_t(spark, tables_dir, "search_log")))
 
 
+def ranked_target_search(spark, tables_dir, k=10):
+    """The scrape targets that fit each phrase ever searched best."""
+    return ranking.ranked_search(_t(spark, tables_dir, "scrape_targets"), ranking.table_searches(_t(spark, tables_dir, "search_log")), k)
+
+
 def select_numeric(spark, tables_dir, table="scrape_targets"):
     return profile.select_numeric(_t(spark, tables_dir, table))
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from oracle import assert_same_rows, duckdb_rows
-from scrapewatch.operators import attention, credits, incidents, keywords, mutate, news, quality, social, trends
+from scrapewatch.operators import attention, credits, incidents, keywords, mutate, news, quality, ranking, social, trends
 from scrapewatch.plans import ingest, jobs
 from scrapewatch.streaming import jobs as stream_jobs
 from scrapewatch.sqltext import DATA_END, LAST_CALL_DAY, LAST_NEWS_UPDATE, render
@@ -16,6 +16,7 @@ WINDOW = {"as_of": DATA_END, "days": social.REPORT_DAYS}
 STATUS = {"as_of": DATA_END, "days": social.STATUS_DAYS}
 
 CASES = {
+    "ranked_target_search": (jobs.ranked_target_search, ranking.RANKED_SEARCH_SQL),
     "mention_rollup": (jobs.mention_rollup, render(social.MENTION_ROLLUP_SQL, **WINDOW)),
     "platform_totals": (jobs.platform_totals, render(social.PLATFORM_TOTALS_SQL, **WINDOW)),
     "scrape_kpis": (jobs.scrape_kpis, render(social.SCRAPE_KPIS_SQL, **WINDOW)),
@@ -97,7 +98,8 @@ def test_matches_reference_sql(spark, sf001, name):
     ["mention_rollup", "latest_platform_status", "parse_error_details", "redelivered_counter_rows",
      "duplicate_news_sources", "update_target_records", "keyword_term_totals", "rolling_30d_platform_totals", "target_edit_history",
      "merge_table_changes", "platform_delivery_latency", "news_recovery_times", "target_coverage_report", "volume_drop_report",
-     "credit_alert_times", "credit_efficiency_report", "redundant_keyword_searches", "enrich_platforms", "host_outage_windows", "keyword_credit_cost", "apply_partial_edits", "keyword_lag_report"],
+     "credit_alert_times", "credit_efficiency_report", "redundant_keyword_searches", "enrich_platforms", "host_outage_windows", "keyword_credit_cost", "apply_partial_edits", "keyword_lag_report",
+     "ranked_target_search"],
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     job, sql = CASES[name]
