@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -164,6 +165,23 @@ def test_licenses(spark):
     assert all(dict(texts)[r.doc_id][r.start :].startswith(r.text) for r in rows)
 
 
+def test_license_texts_headers_and_tags(spark):
+    wrap = lambda text, mark: "\n".join(mark + line for line in textwrap.wrap(text, 60))
+    full = licenses.FULL_TEXTS
+    bsd = full["BSD-3-Clause"].split("\n")
+    numbered = "\n\n".join([bsd[0], *[f"{k}. {textwrap.fill(item, 70)}" for k, item in enumerate(bsd[1:], 1)]])
+    cases = [(name, wrap(text, mark)) for name, text in full.items() for mark in ("", " * ", "# ")]
+    cases += [("BSD-3-Clause", numbered), ("GPL-3.0", "Title\n\n# This work is licensed under the GNU General\n# Public License, version 3.\n\nText."), ("MIT", "// SPDX-License-Identifier: MIT\nint x;")]
+    cases += [(None, "This is not released under the MIT License."), (None, "SPDX-License-Identifier: Zlib"), (None, "Permission is hereby granted to park here, says the license."), (None, wrap(full["GPL-3.0"].replace("version 3", "version 4"), ""))]
+    texts = [(k, f"Made-up text before.\n\n{text}\n\nAnd after.") for k, (_, text) in enumerate(cases)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = licenses.license_notices(docs).collect()
+    for k, (name, _) in enumerate(cases):
+        assert [r.license for r in rows if r.doc_id == k] == [name] * (name is not None), cases[k]
+    assert all(texts[r.doc_id][1][r.start :].startswith(r.text) for r in rows)
+    assert licenses.license_notices(docs.limit(0)).collect() == []
+
+
 def test_surrogates(spark):
     # Personal data made up for the test.
     text = "Write to ann.12@mail.example.com or +1 (212) 555-0123, card 4111 1111 1111 1111, host 10.20.130.7; Maria Schmidt and Мария Петрова. Version 1.2.3."
