@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -225,13 +225,22 @@ def apply_edits(base: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
     always, inserted rows after their insert.
     """
     valid, quarantined = split_edits(edits)
-    inserts = valid.where(F.col("op") == "insert")
-    new_rows = _new_rows(inserts, base, F.col("edited_at"))
-    original = base.withColumn("_born", F.lit(None).cast("struct<edited_at:timestamp_ntz,edit_id:bigint>"))
-    live = original.unionByName(new_rows, allowMissingColumns=True)
+    new_rows = inserted_rows(base, valid)
+    return with_outcomes(base, new_rows, valid), quarantined
+
+
+def inserted_rows(base: DataFrame, valid: DataFrame) -> DataFrame:
+    """The rows that valid inserts add to the table, with their place in the edit order as ``_born``."""
+    return _new_rows(valid.where(F.col("op") == "insert"), base, F.col("edited_at"))
+
+
+def with_outcomes(original: DataFrame, new_rows: DataFrame, valid: DataFrame) -> DataFrame:
+    """Original and inserted rows after the valid updates and deletes that follow them."""
+    original_rows = original.withColumn("_born", F.lit(None).cast("struct<edited_at:timestamp_ntz,edit_id:bigint>"))
+    live = original_rows.unionByName(new_rows, allowMissingColumns=True)
 
     # The latest delete and update of a target decide, so its edits are one row before any join.
-    carried = _changed_columns(base, valid)
+    carried = _changed_columns(original, valid)
     place = F.struct(*_edit_order())
     changes = valid.where(F.col("op").isin("update", "delete"))
     outcome = changes.groupBy(F.col("target_id").alias("id")).agg(
@@ -245,7 +254,41 @@ def apply_edits(base: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
         return F.coalesce(F.col(at).isNotNull() & (F.col("_born").isNull() | (F.col(at) > F.col("_born"))), F.lit(False))
 
     merged = live.join(outcome, "id", "left").where(~follows("_deleted_at"))
-    return merged.select(*_overwritten(base, follows("_updated_at"), carried)), quarantined
+    return merged.select(*_overwritten(original, follows("_updated_at"), carried))
+
+
+def target_versions(base: DataFrame, edits: DataFrame, columns: list[str]) -> DataFrame:
+    """id, the ``columns``, from_day and to_day of each state in which a target ended a day.
+
+    from_day is NULL for what stood before all edits; to_day, the first day that no longer ends
+    so, is NULL for the latest state. Edits without a time are left out. A target has at most
+    one row for each day on which it was edited, so one with very many edits stays small.
+    """
+    valid, _ = split_edits(edits.where(F.col("edited_at").isNotNull()))
+    born = inserted_rows(base, valid)
+    values = F.struct(*[_q(c) for c in columns]).alias("values")
+    none = F.lit(None)
+    births = base.select("id", none.cast("date").alias("day"), none.cast("struct<edited_at:timestamp_ntz,edit_id:bigint>").alias("place"), values)
+    births = births.union(born.select("id", F.to_date("_born.edited_at"), "_born", values)).withColumn("deleted", F.lit(False))
+
+    changes = valid.where(F.col("op").isin("update", "delete"))
+    cleared = _changed_columns(base, valid)
+    changes = changes.select(
+        F.col("target_id").alias("id"), F.to_date("edited_at").alias("day"), F.struct(*_edit_order()).alias("place"), F.struct(*[cleared[c] for c in columns]).alias("values"), (F.col("op") == "delete").alias("deleted")
+    )
+    # Edits of an id that an insert only takes later do nothing.
+    changes = changes.join(born.select("id", "_born"), "id", "left").where("_born IS NULL OR place > _born").drop("_born")
+    states = births.withColumn("birth", F.lit(True)).union(changes.withColumn("birth", F.lit(False)))
+    first = F.struct(F.col("place").isNotNull(), "place")
+    states = states.groupBy("id", "day").agg(
+        F.max_by("values", F.when(~F.col("deleted"), first)).alias("values"), F.max("deleted").alias("deleted"), F.max("birth").alias("birth")
+    )
+    by_day = Window.partitionBy("id").orderBy(F.asc_nulls_first("day"))
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    dated = states.select(
+        "id", "values", F.col("day").alias("from_day"), F.lead("day").over(by_day).alias("to_day"), F.max("deleted").over(so_far).alias("gone"), F.max("birth").over(so_far).alias("born")
+    )
+    return dated.where("born AND NOT gone").select("id", "values.*", "from_day", "to_day")
 
 
 def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scrapewatch.operators import (
     attention,
+    budgets,
     credits,
     incidents,
     keywords,
@@ -456,6 +457,11 @@ def managed_table_forms(spark, tables_dir, tables=("news_status", "platforms", "
     return profile.managed_table_forms({name: _t(spark, tables_dir, name) for name in tables})
 
 
+def target_budget_report(spark, tables_dir):
+    names = ("scrape_targets", "target_edits", "social_monitoring", "platforms")
+    return budgets.daily_budgets(*[_t(spark, tables_dir, name) for name in names])
+
+
 # ------------------------------------------------------------------ attention
 
 def platform_delivery_latency(spark, tables_dir):

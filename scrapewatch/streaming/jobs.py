@@ -18,13 +18,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from scrapewatch.operators.mutate import apply_edits, distinct_edits, split_edits
+from scrapewatch.operators import silences
+from scrapewatch.operators.mutate import distinct_edits, inserted_rows, split_edits, with_outcomes
 from scrapewatch.schemas import API_CALLS, DEFAULT_FAILURE_CODES, NEWS_STATUS, SOCIAL_MONITORING, TARGET_EDITS
 from scrapewatch.session import new_run_dir
 from scrapewatch.sources.tables import read_table
 from scrapewatch.sources.versions import path_exists
-from scrapewatch.streaming.sinks import KeyedChanges, latest_epoch_dir, read_epochs, run_available, write_epoch_once
+from scrapewatch.streaming.sinks import KeyedChanges, epoch_dir, latest_epoch_dir, read_epochs, run_available, write_epoch_once
 
 FILES_PER_TRIGGER = 16
 
@@ -168,35 +170,103 @@ def stream_dedup_counters(spark, source_dir, glob="social_monitoring*.parquet",
     return spark.read.schema(SOCIAL_MONITORING).parquet(out)
 
 
+def stream_silent_platforms(spark, source_dir, glob="social_monitoring*.parquet", state_dir=None, gap=silences.DELIVERY_GAP):
+    """Platforms that stopped delivering, reported while the stream goes on.
+
+    Each batch merges its deliveries into the stored runs, a few rows per platform, and moves
+    the clock, the latest delivery of any platform. Silences that show then are added to
+    ``<state_dir>/reports``, each once, also after a restart or a repeated batch. A late row can
+    fill or shorten a silence; the returned table has what holds now. ``gap`` must stay the same
+    for one ``state_dir``.
+    """
+    state = _state(spark, state_dir, "stream-silent-platforms")
+    runs_root, reports_root = f"{state}/runs", f"{state}/reports"
+    report_schema = "platform string, silent_from timestamp_ntz, resumed_at timestamp_ntz"
+
+    def keep_runs(batch: DataFrame, epoch_id: int) -> None:
+        runs = silences.delivery_runs(batch, gap)
+        if earlier := latest_epoch_dir(spark, runs_root, before=epoch_id):
+            runs = silences.merge_runs(runs.union(spark.read.schema(silences.RUN_SCHEMA).parquet(earlier)), gap)
+        write_epoch_once(runs.coalesce(1), runs_root, epoch_id)
+        found = silences.silences(spark.read.schema(silences.RUN_SCHEMA).parquet(epoch_dir(runs_root, epoch_id)), gap)
+        if path_exists(spark, reports_root):
+            reported = read_epochs(spark, reports_root, f"{report_schema}, epoch long").where(F.col("epoch") < epoch_id)
+            found = found.join(reported, ["platform", "silent_from"], "left_anti")
+        write_epoch_once(found.coalesce(1), reports_root, epoch_id)
+
+    counters = _counter_stream(spark, source_dir, glob).select("platform", "last_updated")
+    run_available(
+        lambda: counters.writeStream.foreachBatch(keep_runs)
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    latest = latest_epoch_dir(spark, runs_root)
+    if latest is None:
+        return spark.createDataFrame([], report_schema)
+    return silences.silences(spark.read.schema(silences.RUN_SCHEMA).parquet(latest), gap)
+
+
+#: Ids of the target table that share a bucket.
+BUCKET_IDS = 100_000
+
+
 def stream_apply_target_edits(
-    spark, tables_dir, source_dir=None, glob="target_edits*.parquet", state_dir=None
+    spark, tables_dir, source_dir=None, glob="target_edits*.parquet", state_dir=None, bucket_ids=BUCKET_IDS
 ):
     """Apply the edit log to the scrape target table as edits land.
 
-    Each micro-batch appends its not-yet-seen edits to the stored edit log
-    (exactly once per epoch), then publishes a new table version: the base
-    table with the whole valid log applied in (edited_at, edit_id) order.
-    Recomputing from the log keeps the result exact when edits arrive out of
-    order, and a replayed batch rewrites nothing. Invalid edits go to the
-    quarantine folder of their epoch.
+    The table is kept in buckets of neighbouring ids. A micro-batch adds its unseen edits to
+    the stored log, then writes only the buckets that they touch anew, each from its original
+    rows and all its edits in (edited_at, edit_id) order; so edits may arrive in any order. An
+    insert that arrives late moves the ids of later ones, which touches their buckets too.
+    Every step writes to its epoch's folder once, so a repeated batch changes nothing. Invalid
+    edits go to the quarantine folder of their epoch.
     """
     state = _state(spark, state_dir, "stream-target-edits")
     base = read_table(spark, tables_dir, "scrape_targets")
-    log_root = f"{state}/edit_log"
-    versions_root = f"{state}/versions"
+    log_root, table_root, touched_root = f"{state}/edit_log", f"{state}/table", f"{state}/touched"
     log_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TARGET_EDITS.fields)
+    table_schema = StructType([*base.schema.fields, StructField("id_bucket", LongType()), StructField("epoch", LongType())])
+
+    def bucket(column: str) -> Column:
+        return F.floor(F.col(column) / bucket_ids).cast("long").alias("id_bucket")
+
+    def log() -> DataFrame:
+        return read_epochs(spark, log_root, f"{log_schema}, epoch long")
+
+    def stored_table() -> DataFrame:
+        return spark.read.option("basePath", table_root).schema(table_schema).parquet(table_root)
+
+    # Epoch 0 of the table has the original rows; those of the stream follow from 1 on.
+    write_epoch_once(base.withColumn("id_bucket", bucket("id")), table_root, 0, ["id_bucket"])
+    write_epoch_once(base.select(bucket("id")).distinct(), touched_root, 0)
 
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         fresh = distinct_edits(batch)
         if path_exists(spark, log_root):
-            seen = read_epochs(spark, log_root, f"{log_schema}, epoch long").select("edit_id")
-            fresh = fresh.join(seen, "edit_id", "left_anti")
-        _, quarantined = split_edits(fresh)
+            fresh = fresh.join(log().where(F.col("epoch") < epoch_id).select("edit_id"), "edit_id", "left_anti")
+        write_epoch_once(fresh.select(*TARGET_EDITS.fieldNames()), log_root, epoch_id)
+        added, quarantined = split_edits(log().where(F.col("epoch") == epoch_id).drop("epoch"))
         write_epoch_once(quarantined, f"{state}/quarantine", epoch_id)
-        write_epoch_once(fresh, log_root, epoch_id)
-        log = read_epochs(spark, log_root, f"{log_schema}, epoch long").drop("epoch")
-        new_version, _ = apply_edits(base, log)
-        write_epoch_once(new_version, versions_root, epoch_id)
+
+        original = stored_table().where(F.col("epoch") == 0)
+        valid, _ = split_edits(log().where(F.col("epoch") <= epoch_id).drop("epoch"))
+        place = F.struct("edited_at", "edit_id")
+        inserts = valid.where(F.col("op") == "insert").select(place.alias("place"))
+        first = added.where(F.col("op") == "insert").agg(F.min(place)).scalar()
+        counts = inserts.agg(F.count("*").alias("all"), F.count_if(F.col("place") >= first).alias("moved")).first()
+        last_id = (original.agg(F.max("id")).first()[0] or 0) + counts["all"]
+        edited = added.where((F.col("op") != "insert") & (F.col("target_id") <= last_id)).select(bucket("target_id"))
+        moved = spark.range(last_id - counts["moved"] + 1, last_id + 1).select(bucket("id"))
+        write_epoch_once(edited.union(moved).distinct(), touched_root, epoch_id + 1)
+
+        touched = F.broadcast(spark.read.schema("id_bucket long").parquet(epoch_dir(touched_root, epoch_id + 1)))
+        rows = original.join(touched, "id_bucket", "left_semi").select(*base.columns)
+        edits = valid.withColumn("id_bucket", bucket("target_id")).join(touched, "id_bucket", "left_semi").drop("id_bucket")
+        new_rows = inserted_rows(original.select(*base.columns), valid).withColumn("id_bucket", bucket("id")).join(touched, "id_bucket", "left_semi").drop("id_bucket")
+        merged = with_outcomes(rows, new_rows, edits)
+        write_epoch_once(merged.withColumn("id_bucket", bucket("id")), table_root, epoch_id + 1, ["id_bucket"])
 
     edits = file_stream(spark, source_dir or tables_dir, glob, TARGET_EDITS)
     run_available(
@@ -205,10 +275,9 @@ def stream_apply_target_edits(
         .trigger(availableNow=True)
         .start()
     )
-    latest = latest_epoch_dir(spark, versions_root)
-    if latest is None:
-        return base
-    return spark.read.schema(base.schema).parquet(latest)
+    # A bucket's rows are those of the last epoch that touched it, which may have left none.
+    current = read_epochs(spark, touched_root, "id_bucket long, epoch long").groupBy("id_bucket").agg(F.max("epoch").alias("epoch"))
+    return stored_table().join(F.broadcast(current), ["id_bucket", "epoch"], "left_semi").select(*base.columns)
 
 
 # Final results of the streams stated as batch SQL over the whole tables.

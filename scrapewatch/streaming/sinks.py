@@ -44,13 +44,15 @@ def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> Da
     return reader.parquet(root)
 
 
-def latest_epoch_dir(spark: SparkSession, root: str) -> str | None:
-    """The folder of the last micro-batch written under ``root``."""
+def latest_epoch_dir(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The folder of the last micro-batch written under ``root``, or of the last one earlier than ``before``."""
     if not path_exists(spark, root):
         return None
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("epoch="))
+    if before is not None:
+        names = [n for n in names if int(n.removeprefix("epoch=")) < before]
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 

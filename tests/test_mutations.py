@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from scrapewatch.operators import mutate
+from scrapewatch.plans import jobs
 from scrapewatch.schemas import EDITABLE_COLUMNS, SCRAPE_TARGETS, TARGET_EDITS
 from scrapewatch.sources.csv_export import export_csv
 from scrapewatch.sources.tables import read_table
@@ -160,3 +161,20 @@ def test_hot_target_and_extra_column(spark, odd):
     assert all(r.region == (f"r{k}" if k <= last else None) for k, r in rows.items())
     assert new.columns == base.columns
     assert "region" in mutate.update_records(base, edits).columns and "region" in mutate.edit_form_values(base).columns
+
+
+def test_daily_budgets_equal_the_table_of_each_day(spark, odd):
+    targets, edits, social, platforms = (read_table(spark, odd, n) for n in ("scrape_targets", "target_edits", "social_monitoring", "platforms"))
+    got = {(r["day"], r["platform"]): r for r in jobs.target_budget_report(spark, odd).collect()}
+    days = sorted({d for d, _ in got})
+    assert len(got) == len(days) * platforms.count() and len(days) == (days[-1] - days[0]).days + 1
+    edited = sorted(r[0] for r in edits.select(F.to_date("edited_at")).distinct().collect())
+    for day in {days[0], days[-1], *[d for d in edited if days[0] <= d <= days[-1]][::10][:4]}:
+        table, _ = mutate.apply_edits(targets, edits.where(F.to_date("edited_at") <= F.lit(day)))
+        counting = [r for r in table.collect() if r["is_active"] and (r["start_date"] is None or r["start_date"] <= day)]
+        scraped = dict(social.where(F.col("mention_date") == F.lit(day)).groupBy("platform").agg(F.sum("scraped_count")).collect())
+        for (platform,) in platforms.select("platform").collect():
+            mine = [r["daily_quota"] or 0 for r in counting if r["platform"] == platform]
+            row, budget, items = got[day, platform], sum(mine), scraped.get(platform) or 0
+            assert (row["active_targets"], row["budget"], row["scraped"]) == (len(mine), budget, items), (day, platform)
+            assert row["used_pct"] == (None if budget == 0 else items * 100.0 / float(budget))

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from oracle import assert_same_rows, duckdb_rows
-from scrapewatch.operators import attention, credits, incidents, keywords, mutate, news, quality, ranking, social, trends
+from scrapewatch.operators import attention, credits, incidents, keywords, mutate, news, quality, ranking, silences, social, trends
 from scrapewatch.plans import ingest, jobs
 from scrapewatch.streaming import jobs as stream_jobs
 from scrapewatch.sqltext import DATA_END, LAST_CALL_DAY, LAST_NEWS_UPDATE, render
@@ -112,6 +112,7 @@ STREAM_CASES = {
     "stream_platform_status": (stream_jobs.stream_platform_status, stream_jobs.STREAM_PLATFORM_STATUS_SQL),
     "stream_daily_credits": (stream_jobs.stream_daily_credits, stream_jobs.STREAM_DAILY_CREDITS_SQL),
     "stream_dedup_counters": (stream_jobs.stream_dedup_counters, stream_jobs.STREAM_DEDUP_COUNTERS_SQL),
+    "stream_silent_platforms": (stream_jobs.stream_silent_platforms, render(silences.SILENCES_SQL, gap=silences.DELIVERY_GAP)),
     "stream_news_failures": (stream_jobs.stream_news_failures, news.FAILURES_BY_CODE_SQL),
     "ingest_social_counters": (ingest.ingest_social_counters_job, ingest.CLEAN_COUNTERS_SQL),
     "incremental_social_rollup": (ingest.incremental_social_rollup_job, ingest.HOURLY_ROLLUP_SQL),

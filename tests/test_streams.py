@@ -4,7 +4,7 @@ whatever the file split, and a rerun or resume changes nothing."""
 from __future__ import annotations
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -89,6 +89,54 @@ def test_stream_dedup_and_edits(spark, odd, scratch):
     assert_same_rows(applied.collect(), batch.collect(), "stream edits")
 
 
+def _land(df, folder, name):
+    """Adds the rows to ``folder`` as one more file."""
+    df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_silence_is_reported_once_and_filled_by_late_rows(spark, scratch):
+    hour = lambda h: datetime(2024, 3, 30) + timedelta(hours=h)
+    rows = lambda *found: spark.createDataFrame([(p, hour(h)) for p, h in found], "platform string, last_updated timestamp_ntz")
+    run = lambda: sorted(tuple(r) for r in stream_jobs.stream_silent_platforms(spark, f"{scratch}/in", state_dir=f"{scratch}/state").collect())
+    reports = lambda: sorted(tuple(r)[:3] for r in spark.read.parquet(f"{scratch}/state/reports").collect())
+
+    _land(rows(("a", 0), ("b", 0), ("a", 24), ("b", 20), (None, 500)), f"{scratch}/in", "social_monitoring_1")
+    assert run() == reports() == []
+    # Only b delivers, so a's silence shows without a row of its own; 24 hours are no silence yet.
+    _land(rows(("b", 44), ("b", 48)), f"{scratch}/in", "social_monitoring_2")
+    assert run() == []
+    _land(rows(("b", 49)), f"{scratch}/in", "social_monitoring_3")
+    assert run() == run() == reports() == [("a", hour(24), None)]
+    _land(rows(("a", 60), ("a", 60), ("b", 60)), f"{scratch}/in", "social_monitoring_4")
+    assert run() == [("a", hour(24), hour(60))] and reports() == [("a", hour(24), None)]
+    _land(rows(("a", 40)), f"{scratch}/in", "social_monitoring_5")
+    assert run() == [] and len(reports()) == 1
+
+
+def test_edits_in_any_order_rewrite_only_their_buckets(spark, odd, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    targets, edits = read_table(spark, odd, "scrape_targets"), read_table(spark, odd, "target_edits")
+    apply = lambda: stream_jobs.stream_apply_target_edits(spark, odd, source_dir=landing, state_dir=state, bucket_ids=50)
+    buckets = lambda epoch: {f for f in os.listdir(f"{state}/table/epoch={epoch:012d}") if f.startswith("id_bucket=")}
+    # The latest edits land first, so earlier inserts move the ids of those already there.
+    middle = sorted(r[0] for r in edits.select("edited_at").distinct().collect())
+    low, high = middle[len(middle) // 3], middle[2 * len(middle) // 3]
+    for k, part in enumerate([F.col("edited_at") > high, F.col("edited_at") <= low, F.col("edited_at").between(low, high)]):
+        _land(edits.where(part), landing, f"target_edits_{k}")
+        apply()
+    batch, _ = mutate.apply_edits(targets, edits)
+    assert_same_rows(apply().collect(), batch.collect(), "edits in three files")
+
+    known = targets.agg(F.min("id")).first()[0]
+    one = edits.limit(1).select(*[
+        F.lit(v).cast(edits.schema[c].dataType).alias(c) if c in ("edit_id", "op", "target_id", "edited_at") else F.col(c)
+        for c, v in {c: {"edit_id": 10**9, "op": "delete", "target_id": known, "edited_at": "2100-01-01 00:00:00"}.get(c) for c in edits.columns}.items()
+    ])
+    _land(one, landing, "target_edits_3")
+    assert_same_rows(apply().collect(), batch.where(F.col("id") != known).collect(), "one more edit")
+    assert buckets(4) <= {f"id_bucket={known // 50}"} and len(buckets(0)) > 3
+
+
 def test_top_keywords_and_distinct_estimates(spark, sf001):
     top = jobs.top_keywords_per_platform(spark, sf001, k=3).collect()
     social = read_table(spark, sf001, "social_monitoring")
