@@ -103,6 +103,20 @@ def test_reputation_follows_pages(spark):
     assert share["bad0.example.com"] > share["new.example.com"] > 0.5 > share["good0.example.org"]
 
 
+def test_reputation_blocks_pages_without_rule(spark):
+    """Unwanted pages condemn the others of their host, also where a country has suffixes of its own."""
+    urls_of = [f"http://win.example.co.uk/casino/{k}" for k in range(30)] + ["http://win.example.co.uk/about", "http://new.example.co.uk/"]
+    urls_of += [f"http://h{k % 20}.other{k % 5}.co.uk/{k}" for k in range(200)] + ["http://alphabet.net.uk/bets-on"]
+    pages = spark.createDataFrame(list(enumerate(urls_of)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in urls.judge_pages(pages).collect()}
+    assert {k for k, v in verdicts.items() if v == "block"} >= set(range(31)) and {verdicts[k] for k in range(32, 232)} == {"allow"}
+    unknown = urls.judge_pages(pages, outcome=F.when(F.col("page_id") < 5, 1).when(F.col("host") != "win.example.co.uk", 0))
+    assert {r.page_id for r in unknown.collect() if r.verdict == "block"} >= set(range(31))
+    suffix = {r[0]: r[1] for r in spark.createDataFrame([(h,) for h in ("a.b.co.uk", "co.uk", "b.com", "com", "", "xco.uk", "a.co.info")], "h string").select("h", urls.url_suffix(F.col("h"))).collect()}
+    assert suffix == {"a.b.co.uk": "co.uk", "co.uk": "co.uk", "b.com": "com", "com": "com", "": "", "xco.uk": "uk", "a.co.info": "info"}
+    assert urls.judge_pages(pages.limit(0)).count() == 0
+
+
 def test_page_texts():
     page = lambda k: (
         f"<html><head><title>T{k}</title></head><body><header>Site</header><nav class=x><a href=/>Home</a></nav>"
@@ -217,6 +231,35 @@ def test_surrogates_of_national_phones_titles_and_later_mentions():
     assert f". {surname} said {given} knew Mrs. " in new and new.endswith(" left. In 01-2024, 12 of 300.")
 
 
+def test_surrogates_of_numbers_secrets_and_names_by_context():
+    # Personal data and credentials made up for the test.
+    s = surrogates.Surrogates(b"k")
+    found = {
+        "name": "My name is Emily Johnson.", "iban": "Pay to DE89 3704 0044 0532 0130 00 now", "ssn": "number 123-45-6789,", "ipv6": "from 2001:db8::8a2e:370:7334 at",
+        "secret": "password: hunter2hunter, then",
+    }
+    for kind, text in found.items():
+        new, kinds = s.replace(text)
+        assert kinds == [kind] and len(new) == len(text) and new != text, (kind, new)
+    assert s.replace('api_key="abcdEFGH_12"')[0].startswith('api_key="')
+    account = s.replace(found["iban"])[0][7:-4].replace(" ", "")
+    assert account[:2] == "DE" and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    for clean in ("At 12:30:45 the password: required by all.", "std::vector, DE12 3456 7890 1234 5678 90, 2024-01-02", "New York"):
+        assert s.replace(clean) == (clean, [])
+    new, _ = s.replace("Paul Black came on Black Friday. Black paid.")
+    assert " came on Black Friday. " in new and not new.endswith("Black paid.")
+
+
+def test_surrogates_never_collide():
+    s = surrogates.Surrogates(b"k")
+    given = [a + b + c for a in "MK" for b in "aeiou" for c in "bcdfghjklmnpqrstvwxyz"] + ["Maria", "Paul"]
+    assert len({s.of("name", f"{g} Meyer") for g in given}) == len(given)
+    keys = [f"{a}{b}{c}0000a" for a in "0123456789" for b in "abcdefgh" for c in "abcxyz"]
+    assert len({s.of("secret", k) for k in keys}) == len(keys)
+    numbers = [f"{k:03}-12-3456" for k in range(1, 900) if k != 666]
+    assert len({s.of("ssn", n) for n in numbers}) == len(numbers)
+
+
 def test_toxicity_learns_and_generalises(spark):
     rng = random.Random(4)
     # Texts made up for the test; the insult's last spelling is never seen in training.
