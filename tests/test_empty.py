@@ -6,6 +6,7 @@ import pytest
 
 from scrapewatch.plans import jobs
 from scrapewatch.sources.tables import read_table
+from scrapewatch.streaming import jobs as stream_jobs
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,7 @@ def silent(spark, sf0001, tmp_path_factory):
         (jobs.scrape_kpis, 1), (jobs.platform_totals, 0), (jobs.social_overview_report, 5), (jobs.credits_status_report, 5), (jobs.stale_news_sources, 0),
         (jobs.target_coverage_report, 5), (jobs.volume_drop_report, 0), (jobs.host_outage_windows, 0), (jobs.news_error_templates, 0),
         (jobs.keyword_credit_cost, 0), (jobs.credit_use_forecast, 0), (jobs.fuzzy_record_lookup, 0), (jobs.keyword_lag_report, 0),
+        (jobs.target_budget_report, 0), (stream_jobs.stream_silent_platforms, 0),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
