@@ -5,7 +5,8 @@ with ``trigger(availableNow=True)`` remembers in its checkpoint which files it
 has processed, so each run reads only new files and a stopped run resumes
 where it left off. Every micro-batch is written once per epoch through a
 staging folder (see ``streaming.sinks``), so a replayed batch cannot double
-rows.
+rows. For the rollup all new files form one micro-batch: each batch reads the stored
+days that it touches, and many small ones would read the same days again and again.
 
 ``ingest_social_counters`` writes the clean counter table partitioned by
 ``mention_date`` plus a quarantine of unusable rows. A row already stored is
@@ -57,14 +58,14 @@ def _touched_dates(rows: DataFrame) -> Column:
     return F.col("mention_date").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("mention_date").isNull())
 
 
-def new_distinct_rows(batch: DataFrame, stored: DataFrame | None, touched: Column) -> DataFrame:
-    """Rows of ``batch`` once each, without those already stored.
+def new_distinct_rows(batch: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` once each, without those already stored, dealt to tasks by ``keys``.
 
-    Rows with one id are copies, so ids decide. Only the days that the batch carries are
-    read from the stored side.
+    Rows with one id are copies, so ids decide what is stored. Only the days that the batch
+    carries are read from the stored side.
     """
-    fresh = batch.select(*COLUMNS).dropDuplicates(["id"])
-    return fresh if stored is None else fresh.join(stored.where(touched).select("id"), "id", "left_anti")
+    fresh = batch.select(*COLUMNS).repartition(*keys).distinct()
+    return fresh if stored is None else fresh.join(stored.where(_touched_dates(batch)).select("id"), "id", "left_anti")
 
 
 def ingest_social_counters(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet") -> DataFrame:
@@ -74,8 +75,7 @@ def ingest_social_counters(spark: SparkSession, source_dir: str, out_dir: str, g
     def load(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*COLUMNS).persist()
         write_epoch_once(rows.where(is_bad_counter()).dropDuplicates(), quarantine_root, epoch_id)
-        good = rows.where(~is_bad_counter())
-        good = new_distinct_rows(good, _stored(spark, clean_root, _ROW_SCHEMA), _touched_dates(good))
+        good = new_distinct_rows(rows.where(~is_bad_counter()), _stored(spark, clean_root, _ROW_SCHEMA), ["id"])
         write_epoch_once(good, clean_root, epoch_id, partition_by=["mention_date"])
         rows.unpersist()
 
@@ -112,15 +112,10 @@ def merge_rollups(old: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def _current_rollup(spark: SparkSession, root: str, touched: Column | None = None) -> DataFrame:
+def _current_rollup(stored: DataFrame) -> DataFrame:
     """The rollup of each day as its last micro-batch left it."""
-    stored = _stored(spark, root, _ROLLUP_SCHEMA)
-    if stored is None:
-        return spark.createDataFrame([], _ROLLUP_SCHEMA)
-    if touched is not None:
-        stored = stored.where(touched)
     newest = stored.groupBy("mention_date").agg(F.max("epoch").alias("newest")).withColumnRenamed("mention_date", "day")
-    current = stored.join(newest, F.col("mention_date").eqNullSafe(F.col("day")) & (F.col("epoch") == F.col("newest")), "left_semi")
+    current = stored.join(F.broadcast(newest), F.col("mention_date").eqNullSafe(F.col("day")) & (F.col("epoch") == F.col("newest")), "left_semi")
     return current.select(*[c.split()[0] for c in _ROLLUP_SCHEMA.split(", ")])
 
 
@@ -131,26 +126,24 @@ def incremental_social_rollup(spark: SparkSession, source_dir: str, out_dir: str
     def merge(batch: DataFrame, epoch_id: int) -> None:
         if path_exists(spark, epoch_dir(rollup_root, epoch_id)):
             return
-        batch = batch.persist()
-        touched = _touched_dates(batch)
-        seen = _stored(spark, seen_root, "id long, mention_date date")
+        seen, rollup = _stored(spark, seen_root, "id long, mention_date date"), _stored(spark, rollup_root, _ROLLUP_SCHEMA)
         # A batch that stopped halfway may have noted its own ids already.
         seen = None if seen is None else seen.where(F.col("epoch") != epoch_id)
-        fresh = new_distinct_rows(batch, seen, touched).persist()
-        write_epoch_once(fresh.select("id", "mention_date"), seen_root, epoch_id, partition_by=["mention_date"])
-        merged = merge_rollups(_current_rollup(spark, rollup_root, touched), rollup_rows(fresh))
+        write_epoch_once(batch.select("id", "mention_date"), seen_root, epoch_id, partition_by=["mention_date"])
+        merged = rollup_rows(new_distinct_rows(batch, seen, ROLLUP_KEYS))
+        if rollup is not None:
+            merged = merge_rollups(_current_rollup(rollup.where(_touched_dates(batch))), merged)
         write_epoch_once(merged, rollup_root, epoch_id, partition_by=["mention_date"])
-        fresh.unpersist()
-        batch.unpersist()
 
-    stream = file_stream(spark, source_dir, glob, SOCIAL_MONITORING)
+    stream = file_stream(spark, source_dir, glob, SOCIAL_MONITORING, files=None)
     run_available(
         lambda: stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    return _current_rollup(spark, rollup_root)
+    stored = _stored(spark, rollup_root, _ROLLUP_SCHEMA)
+    return _current_rollup(stored) if stored is not None else spark.createDataFrame([], _ROLLUP_SCHEMA)
 
 
 def ingest_social_counters_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,16 +31,16 @@ from scrapewatch.streaming.sinks import KeyedChanges, epoch_dir, latest_epoch_di
 FILES_PER_TRIGGER = 16
 
 
-def file_stream(spark: SparkSession, source_dir: str, glob: str, schema) -> DataFrame:
+def file_stream(spark: SparkSession, source_dir: str, glob: str, schema, files: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """New Parquet files of the tables in ``source_dir`` that match ``glob``, read with the declared schema.
 
-    A table is a file or a folder of part files; the glob picks tables, not part files.
+    A table is a file or a folder of part files; the glob picks tables, not part files. A
+    micro-batch has at most so many ``files``, or all new ones.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(f"{source_dir.rstrip('/')}/{glob}")
-    )
+    reader = spark.readStream.schema(schema)
+    if files is not None:
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 def _state(spark: SparkSession, state_dir: str | None, label: str) -> str:

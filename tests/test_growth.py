@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta
+
+import pytest
+
 from scrapewatch.operators import ranking
+from scrapewatch.plans import ingest
+from scrapewatch.schemas import SOCIAL_MONITORING
 
 
 def test_blocks_pass_on_only_their_best_records(spark, monkeypatch):
@@ -13,3 +20,12 @@ def test_blocks_pass_on_only_their_best_records(spark, monkeypatch):
     monkeypatch.setattr(ranking, "BLOCK_RECORDS", 20)
     assert sorted(tuple(r) for r in ranking.ranked_search(records, phrases, 4).collect()) == whole
     assert [r[:2] for r in whole] == [(t, k) for t in ("Old blue", "new red old", "red") for k in range(1, 5)]
+
+
+@pytest.mark.parametrize("job, table", [(ingest.incremental_social_rollup, "rollup")])
+def test_many_new_files_are_one_batch(spark, scratch, job, table):
+    start = datetime(2024, 3, 1, 5)
+    rows = [(k, "Reddit", start.date(), start + timedelta(minutes=k), k, 1, "a", None, start, "SUCCESS") for k in range(40)]
+    spark.createDataFrame(rows, SOCIAL_MONITORING).repartition(20).write.parquet(f"{scratch}/in/social.parquet")
+    assert job(spark, f"{scratch}/in", f"{scratch}/out", "social*.parquet").count() == 40
+    assert [d for d in os.listdir(f"{scratch}/out/{table}") if d.startswith("epoch=")] == ["epoch=000000000000"]
