@@ -5,7 +5,7 @@ with ``trigger(availableNow=True)`` remembers in its checkpoint which files it
 has processed, so each run reads only new files and a stopped run resumes
 where it left off. Every micro-batch is written once per epoch through a
 staging folder (see ``streaming.sinks``), so a replayed batch cannot double
-rows. For the rollup all new files form one micro-batch: each batch reads the stored
+rows. All files that are new form one micro-batch: each batch reads the stored
 days that it touches, and many small ones would read the same days again and again.
 
 ``ingest_social_counters`` writes the clean counter table partitioned by
@@ -73,13 +73,14 @@ def ingest_social_counters(spark: SparkSession, source_dir: str, out_dir: str, g
     clean_root, quarantine_root = f"{out_dir}/clean", f"{out_dir}/quarantine"
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*COLUMNS).persist()
+        rows = batch.select(*COLUMNS)
         write_epoch_once(rows.where(is_bad_counter()).dropDuplicates(), quarantine_root, epoch_id)
+        if path_exists(spark, epoch_dir(clean_root, epoch_id)):
+            return
         good = new_distinct_rows(rows.where(~is_bad_counter()), _stored(spark, clean_root, _ROW_SCHEMA), ["id"])
         write_epoch_once(good, clean_root, epoch_id, partition_by=["mention_date"])
-        rows.unpersist()
 
-    stream = file_stream(spark, source_dir, glob, SOCIAL_MONITORING)
+    stream = file_stream(spark, source_dir, glob, SOCIAL_MONITORING, files=None)
     run_available(
         lambda: stream.writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -22,7 +22,7 @@ def test_blocks_pass_on_only_their_best_records(spark, monkeypatch):
     assert [r[:2] for r in whole] == [(t, k) for t in ("Old blue", "new red old", "red") for k in range(1, 5)]
 
 
-@pytest.mark.parametrize("job, table", [(ingest.incremental_social_rollup, "rollup")])
+@pytest.mark.parametrize("job, table", [(ingest.incremental_social_rollup, "rollup"), (ingest.ingest_social_counters, "clean")])
 def test_many_new_files_are_one_batch(spark, scratch, job, table):
     start = datetime(2024, 3, 1, 5)
     rows = [(k, "Reddit", start.date(), start + timedelta(minutes=k), k, 1, "a", None, start, "SUCCESS") for k in range(40)]
