@@ -79,8 +79,10 @@ def lookup_record(df: DataFrame, term: str, id_column: str = "id") -> DataFrame:
 
 #: Capital letters that match others when case is ignored, though those have another capital.
 _CAPITALS, _SAME_AS = "\u1e9e\u0130\u03f4\u2126\u212a\u212b", "\u00dfI\u0398\u03a9K\u00c5"
-#: Every three characters in a row, overlapping.
-_GRAM = "(?s)(?=(...))"
+#: Characters in a row that the index has, overlapping. Long ones are rare; short ones serve terms without any.
+_LONG, _SHORT = 8, 3
+#: Bits of the filter of pieces that some term needs, 64 in a word.
+_WORDS = 1 << 20
 
 
 def _folded(c: Column) -> Column:
@@ -88,8 +90,16 @@ def _folded(c: Column) -> Column:
     return F.upper(F.translate(c, _CAPITALS, _SAME_AS))
 
 
-def _grams(c: Column) -> Column:
-    return F.regexp_extract_all(c, F.lit(_GRAM), F.lit(1))
+def _grams(c: Column, size: int) -> Column:
+    return F.transform(F.regexp_extract_all(c, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1)), lambda gram: F.xxhash64(gram))
+
+
+def _filter_of(grams: DataFrame) -> Column:
+    """A bitmap of fixed size, as an array of words, that has every ``gram``."""
+    place = F.pmod("gram", F.lit(64 * _WORDS))
+    bits = grams.select((place / 64).cast("long").alias("id"), F.expr("shiftleft(1L, CAST(pmod(gram, 64) AS INT))").alias("bit")).groupBy("id").agg(F.bit_or("bit").alias("bits"))
+    words = grams.sparkSession.range(_WORDS).join(bits, "id", "left").select(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("word"))
+    return words.agg(F.array_sort(F.collect_list("word")).getField("bits")).scalar()
 
 
 def _needed_texts(pattern: Column) -> Column:
@@ -97,16 +107,22 @@ def _needed_texts(pattern: Column) -> Column:
     outside_groups = F.regexp_replace(pattern, r"\([^()]*\)", ".")
     plain = ~pattern.rlike(r"[|?*{\[\\]") & ~outside_groups.rlike("[()]")
     runs = F.split(_folded(outside_groups), r"[.^$+\]}]")
-    return F.when(plain, F.filter(runs, lambda run: F.length(run) >= 3)).otherwise(F.array().cast("array<string>"))
-
-
-def _candidates(rows: DataFrame, patterns: DataFrame) -> DataFrame:
-    """term, needed texts and row for all rows that may match: those with the rarest triple of the needed texts."""
-    asked = patterns.select("term", "needed", F.explode(F.array_distinct(F.flatten(F.transform("needed", _grams)))).alias("gram"))
-    shown = rows.select("row", F.explode("grams").alias("gram")).join(asked.select("gram").distinct(), "gram", "left_semi")
-    known = asked.join(shown.groupBy("gram").agg(F.count("*").alias("rows")), "gram", "left")
+    return F.when(plain, F.filter(runs, lambda run: F.length(run) >= _SHORT)).otherwise(F.array().cast("array<string>"))
+
+
+def _candidates(rows: DataFrame, patterns: DataFrame, stored: str) -> DataFrame:
+    """term, needed texts and row for all rows that may match: those with the rarest piece of the needed texts."""
+    pieces = lambda size: F.flatten(F.transform("needed", lambda text: _grams(text, size)))
+    long = F.exists("needed", lambda text: F.length(text) >= _LONG)
+    asked = patterns.select("term", "needed", F.explode(F.array_distinct(F.when(long, pieces(_LONG)).otherwise(pieces(_SHORT)))).alias("gram"))
+    # Most pieces of the rows are in no term; the filter drops them before anything is exchanged.
+    shown = rows.select("row", F.explode(F.array_distinct(F.concat(_grams(F.col("folded"), _LONG), _grams(F.col("folded"), _SHORT)))).alias("gram"))
+    word = F.get(_filter_of(asked.select("gram")), (F.pmod("gram", F.lit(64 * _WORDS)) / 64).cast("int"))
+    shown.where(F.getbit(word, F.pmod("gram", F.lit(64)).cast("int")) == 1).write.parquet(f"{stored}/pieces")
+    shown = rows.sparkSession.read.parquet(f"{stored}/pieces")
+    known = asked.hint("merge").join(shown.groupBy("gram").agg(F.count("*").alias("rows")), "gram", "left")
     rarest = known.groupBy("term", "needed").agg(F.min(F.struct(F.coalesce("rows", F.lit(0)), "gram")).alias("rarest")).select("term", "needed", "rarest.gram")
-    found = rarest.join(shown, "gram").select("term", "needed", "row")
+    found = rarest.hint("shuffle_hash").join(shown, "gram").select("term", "needed", "row")
 
     # Terms that need no text meet all rows, a block of rows at a time.
     blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -118,8 +134,8 @@ def _candidates(rows: DataFrame, patterns: DataFrame) -> DataFrame:
 def resolve_many(df: DataFrame, terms: DataFrame, id_column: str = "id") -> DataFrame:
     """Resolve every distinct term of ``terms`` (column ``term``) as ``lookup_record`` does.
 
-    Digit terms join on the id. A text term joins an index of the table's character triples
-    on its rarest one, and the rows found that way are checked with the term as a regular
+    Digit terms join on the id. A text term joins an index of the characters in a row that
+    the table has on its rarest ones, and the rows found that way are checked with the term as a regular
     expression. Null and empty terms are left out; a term that is no valid pattern gets the
     outcome 'invalid' with count 0.
     """
@@ -129,8 +145,8 @@ def resolve_many(df: DataFrame, terms: DataFrame, id_column: str = "id") -> Data
     cells = F.array_compact(F.array(*[cell_text(F.col(f"`{c}`")) for c in df.columns]))
     records = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), _label(df, id_column).alias("label"), cells.alias("cells"))
     records = records.withColumn("folded", _folded(F.array_join("cells", "\n")))
-    records.withColumn("grams", F.array_distinct(_grams(F.col("folded")))).write.parquet(stored)
-    rows = spark.read.parquet(stored)
+    records.write.parquet(f"{stored}/rows")
+    rows = spark.read.parquet(f"{stored}/rows")
 
     wanted = terms.select("term").where("term <> ''").distinct().withColumn("by_id", F.col("term").rlike(r"\A[0-9]+\z"))
     pattern = F.concat(F.lit(UNICODE_IGNORE_CASE), "term")
@@ -140,7 +156,7 @@ def resolve_many(df: DataFrame, terms: DataFrame, id_column: str = "id") -> Data
     patterns = wanted.where("valid and not by_id").select("term", _needed_texts(F.col("term")).alias("needed"))
     matching = F.exists("cells", lambda cell: F.rlike(cell, pattern))
     holding = F.forall("needed", lambda text: F.contains("folded", text))
-    by_text = _candidates(rows, patterns).join(rows, "row").where(holding).where(matching)
+    by_text = _candidates(rows, patterns, stored).hint("merge").join(rows, "row").where(holding).where(matching)
     by_id = wanted.where("by_id").select("term", F.expr("try_cast(term AS BIGINT)").alias("id")).join(rows, "id")
     found = by_text.select("term", "id", "label").union(by_id.select("term", "id", "label"))
     found = found.groupBy("term").agg(F.count("*").alias("matches"), F.min(F.struct("id", "label")).alias("record"))

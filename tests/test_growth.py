@@ -6,8 +6,9 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from scrapewatch.operators import ranking
+from scrapewatch.operators import ranking, search
 from scrapewatch.plans import ingest
 from scrapewatch.schemas import SOCIAL_MONITORING
 
@@ -29,3 +30,12 @@ def test_many_new_files_are_one_batch(spark, scratch, job, table):
     spark.createDataFrame(rows, SOCIAL_MONITORING).repartition(20).write.parquet(f"{scratch}/in/social.parquet")
     assert job(spark, f"{scratch}/in", f"{scratch}/out", "social*.parquet").count() == 40
     assert [d for d in os.listdir(f"{scratch}/out/{table}") if d.startswith("epoch=")] == ["epoch=000000000000"]
+
+
+def test_terms_of_common_triples_meet_few_rows(spark, scratch):
+    # Every number holds the triples of others, but few hold all of a term.
+    rows = spark.range(3000).select(F.col("id").alias("row"), F.concat(F.lit("PORT "), F.repeat(F.lpad(F.col("id").cast("string"), 4, "0"), 2)).alias("folded"))
+    terms = spark.createDataFrame([("port 01230123", ["PORT 01230123"]), ("12", []), ("0123", ["0123"])], "term string, needed array<string>")
+    found = search._candidates(rows, terms, scratch).groupBy("term").count().collect()
+    counts = {r.term: r["count"] for r in found}
+    assert counts["port 01230123"] == 1 and counts["12"] == 3000 and 1 <= counts["0123"] < 100
