@@ -44,8 +44,9 @@ FROM social_monitoring GROUP BY platform
 def redelivered_counter_rows(social: DataFrame) -> DataFrame:
     """Row values (all ten columns equal, NULLs equal) delivered two or more times."""
     columns = [f.name for f in SOCIAL_MONITORING.fields]
+    # Few rows repeat, so counting before the exchange would hold almost the whole input part in memory.
     return (
-        social.groupBy(*columns)
+        social.repartition("id").groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(

@@ -8,11 +8,15 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from scrapewatch.operators import ranking, search
+from scrapewatch.operators import quality, ranking, search
 from scrapewatch.plans import ingest
 from scrapewatch.schemas import SOCIAL_MONITORING
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blocks_pass_on_only_their_best_records(spark, monkeypatch):
     words = ["red", "blue", "old", "new"]
     records = spark.createDataFrame([(k, " ".join(words[: k % 4 + 1]), words[k % 3]) for k in range(90)], "id long, name string, notes string")
@@ -39,3 +43,9 @@ def test_terms_of_common_triples_meet_few_rows(spark, scratch):
     found = search._candidates(rows, terms, scratch).groupBy("term").count().collect()
     counts = {r.term: r["count"] for r in found}
     assert counts["port 01230123"] == 1 and counts["12"] == 3000 and 1 <= counts["0123"] < 100
+
+
+def test_repeats_are_counted_after_the_exchange(spark, sf0001):
+    rows = spark.read.schema(SOCIAL_MONITORING).parquet(f"{sf0001}/social_monitoring.parquet")
+    plan = _plan(quality.redelivered_counter_rows(rows))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
