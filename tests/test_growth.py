@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from scrapewatch.operators import quality, ranking, search
+from scrapewatch.operators import matching, quality, ranking, search
 from scrapewatch.plans import ingest
 from scrapewatch.schemas import SOCIAL_MONITORING
 
@@ -17,6 +17,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_shortened_terms_are_not_broadcast(spark, scratch):
+    for name in ("wanted", "found"):
+        spark.range(20).select(F.concat(F.lit("name "), "id").alias(name)).write.parquet(f"{scratch}/{name}")
+    wanted, names = spark.read.parquet(f"{scratch}/wanted"), spark.read.parquet(f"{scratch}/found")
+    for edits in (1, 2):
+        plan = _plan(matching._near(wanted, names, edits))
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_blocks_pass_on_only_their_best_records(spark, monkeypatch):
     words = ["red", "blue", "old", "new"]
     records = spark.createDataFrame([(k, " ".join(words[: k % 4 + 1]), words[k % 3]) for k in range(90)], "id long, name string, notes string")
