@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scrapewatch.llm import setjoin
 from scrapewatch.llm.memory import returns_memory
-from scrapewatch.llm.shingles import hash_spans, shingle_hashes, text_chunks, word_spans
+from scrapewatch.llm.shingles import hash_spans, mix, shingle_hashes, text_chunks, word_spans
 from scrapewatch.session import new_run_dir
 
 
@@ -39,29 +39,92 @@ def line_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield row, hashes, found, lines
 
 
-def _line_sets(documents: DataFrame, levels, similarity: float) -> DataFrame:
+#: A line as the exchange holds it: once whole and once for each of its first shingles. Its set is
+#: told by size and digest; sizes and positions stop at their largest value, which only adds candidates.
+_MEMBER = np.dtype([("kind", "u1"), ("token", "<u4"), ("digest", "<u4"), ("size", "<u2"), ("position", "u1"), ("line", "<i4"), ("doc_id", "<i8")])
+_SHINGLE, _WHOLE, _REPEAT = range(3)
+#: Shingles of all lines for each group of the exchange; a line shows about a quarter of its own.
+_GROUP_SHINGLES = 2_000_000
+
+
+def _changes(rows: np.ndarray, *names: str) -> np.ndarray:
+    """Where a row differs from the one before it in any of the fields."""
+    new = np.ones(len(rows), bool)
+    new[1:] = np.any([rows[n][1:] != rows[n][:-1] for n in names], axis=0)
+    return new
+
+
+def _not_alone(new: np.ndarray) -> np.ndarray:
+    """Rows in runs of two or more; ``new`` marks where runs begin."""
+    return ~(new & np.append(new[1:], True))
+
+
+def _named_apart(rows: np.ndarray, leads: np.ndarray) -> np.ndarray:
+    return (rows["doc_id"] != leads["doc_id"]) | (rows["line"] != leads["line"])
+
+
+def _line_members(documents: DataFrame, levels, similarity: float, groups: int) -> DataFrame:
+    """The lines in groups by shingle and by digest, many to a row and byte by byte, as that compresses well."""
+
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = setjoin.long_ids(batch.column(0))
             for first, hashes, counts, lines in line_shingles(batch.column(1)):
                 keys, sizes = setjoin.sorted_sets(hashes, counts, levels.value)
-                begin = np.cumsum(lines) - lines
-                kept = pa.array(np.flatnonzero(sizes))
-                shown = setjoin.prefix_sizes(sizes, similarity)
+                digests = setjoin.digests(keys, sizes).view(np.uint64)
+                members = np.zeros(len(sizes), _MEMBER)
+                members["doc_id"] = np.repeat(ids[first : first + len(lines)], lines)
+                members["line"] = np.arange(len(sizes)) - np.repeat(np.cumsum(lines) - lines, lines)
+                members["size"], members["digest"] = np.minimum(sizes, 65535), digests & np.uint64(0xFFFFFFFF)
+
+                # Of equal lines only the first is compared with others, so a common line stays small.
+                order = np.lexsort((members["line"], members["doc_id"], digests))
+                order = order[sizes[order] > 0]
+                new = np.diff(digests[order], prepend=~digests[order[:1]]) != 0
+                firsts = order[new]
+                repeats = members[order]
+                repeats = repeats[_named_apart(repeats, members[firsts[np.cumsum(new) - 1]])]
+                repeats["kind"] = _REPEAT
+                whole = members[firsts]
+                whole["kind"], whole["token"] = _WHOLE, digests[firsts] >> np.uint64(32)
+
+                lengths = np.zeros(len(sizes), np.int64)
+                lengths[firsts] = setjoin.prefix_sizes(sizes[firsts], similarity)
                 if similarity > 0.5:
-                    shown[sizes == 1] = 0  # only equal sets are similar to one shingle, and those share a digest
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, len(lines)).take(pa.array(np.repeat(np.arange(len(lines)), lines))),
-                        pa.array((np.arange(len(sizes)) - np.repeat(begin, lines)).astype(np.int32)),
-                        pa.array(sizes.astype(np.int32)),
-                        pa.array(setjoin.digests(keys, sizes)),
-                        setjoin.heads(keys, sizes, shown),
-                    ],
-                    ["doc_id", "line", "size", "digest", "prefix"],
-                ).take(kept)
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line int, size int, digest long, prefix array<long>")
+                    lengths[sizes == 1] = 0  # only equal sets are similar to one shingle, and those share a digest
+                tokens = mix(setjoin.heads(keys, sizes, lengths).values.to_numpy().view(np.uint64))
+                shown = members[np.repeat(np.arange(len(sizes)), lengths)]
+                shown["token"] = tokens & np.uint64(0xFFFFFFFF)
+                shown["position"] = np.minimum(np.arange(len(shown)) - np.repeat(np.cumsum(lengths) - lengths, lengths), 255)
+
+                spread = np.concatenate([tokens >> np.uint64(32), digests[firsts], np.arange(len(repeats), dtype=np.uint64)]) % np.uint64(groups)
+                order = np.argsort(spread, kind="stable")
+                found, starts = np.unique(spread[order], return_index=True)
+                parts = np.split(np.concatenate([shown, whole, repeats])[order], starts[1:]) if len(found) else []
+                packed = [part.view(np.uint8).reshape(len(part), -1).T.tobytes() for part in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(packed, pa.binary())], ["group", "members"])
+
+    return documents.mapInArrow(run, "group int, members binary")
+
+
+def _shared(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+    """Lines that show a shingle which a different line shows too; without a token, repeats of an equal line."""
+    parts = [np.frombuffer(part.as_buffer(), np.uint8).reshape(_MEMBER.itemsize, -1).T for part in group["members"]]
+    rows = np.ascontiguousarray(np.concatenate(parts)).view(_MEMBER).ravel()
+    repeats, rows = rows[rows["kind"] == _REPEAT], rows[rows["kind"] != _REPEAT]
+    rows = rows[np.argsort(rows["token"].astype(np.int64) * 2 + rows["kind"])]
+    rows = rows[_not_alone(_changes(rows, "kind", "token"))]
+    rows = rows[np.lexsort([rows[n] for n in ("line", "doc_id", "size", "digest", "token", "kind")])]
+    new = _changes(rows, "kind", "token", "digest", "size")
+    leads = rows[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    repeats = np.concatenate([repeats, rows[(rows["kind"] == _WHOLE) & _named_apart(rows, leads)]])
+    shown = rows[new & (rows["kind"] == _SHINGLE)]
+    shown = shown[_not_alone(_changes(shown, "token"))]
+    tokens = pa.array(shown["token"].astype(np.int64) + (key[0].as_py() << 32))
+    rows = np.concatenate([shown, repeats])
+    columns = {n: pa.array(rows[n].astype(np.int64 if n == "doc_id" else np.int32)) for n in ("doc_id", "line", "size", "position")}
+    return pa.table({"token": pa.concat_arrays([tokens, pa.nulls(len(repeats), pa.int64())]), **columns})
 
 
 def _whole_sets(documents: DataFrame, levels, owners, wanted) -> DataFrame:
@@ -81,11 +144,13 @@ def _whole_sets(documents: DataFrame, levels, owners, wanted) -> DataFrame:
                 sets = [keys[e - s : e].tobytes() for e, s in zip(ends, sizes, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(number[kept].astype(np.int32)), pa.array(sets, pa.binary())], ["doc_id", "line", "keys"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, line int, keys binary")
+    return documents.mapInArrow(run, "doc_id long, line int, keys binary")
 
 
 #: Spread the lines of documents over the places of a filter.
 _DOC_SPACE, _LINE_STEP = 1 << 31, 1009
+#: Stands for a missing doc_id, which comes before all others.
+_NO_ID = -(1 << 63)
 
 
 def _may_match(a: str, b: str, similarity: float) -> Column:
@@ -100,30 +165,20 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
 
     Lines are ordered by doc_id and place in the text; ``doc_id`` is expected to be unique.
     """
-    texts = documents.select("text")
-    levels = setjoin.frequency_levels(spark, texts, line_shingles)
+    documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+    levels, shingles = setjoin.frequency_levels(spark, documents.select("text"), line_shingles)
     stored = new_run_dir(spark, "line-dedup")
-    _line_sets(documents, levels, similarity).write.parquet(f"{stored}/lines")
-    lines = spark.read.parquet(f"{stored}/lines")
-
-    # Equal sets are one class that stands where its first line does.
-    classes = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("lines"))
-    classes.write.parquet(f"{stored}/classes")
-    classes = spark.read.parquet(f"{stored}/classes")
-    lines = lines.withColumn("place", F.pmod("doc_id", F.lit(_DOC_SPACE)) * _LINE_STEP + F.col("line"))
-    showing = lines.where(F.size("prefix") > 0)
-    copies = showing.select("doc_id", "line", "place", "digest").join(classes.where("lines > 1"), "digest").where(F.struct("doc_id", "line") != F.col("first"))
-    shown = setjoin.without(spark, showing.select("doc_id", "line", "size", "prefix", "place"), copies, ["doc_id", "line"], "place")
-    shown.select("doc_id", "line", "size", "prefix").write.parquet(f"{stored}/prefixes")
-    shown = spark.read.parquet(f"{stored}/prefixes")
-    line = F.struct("doc_id", "line", "size", "position")
-    shown = setjoin.shared_tokens(spark, shown, shown).select("token", line.alias("line"))
-    shown.write.parquet(f"{stored}/shown")
-    shown = spark.read.parquet(f"{stored}/shown")
+    members = _line_members(documents, levels, similarity, shingles // _GROUP_SHINGLES + 1)
+    members.groupBy("group").applyInArrow(_shared, "token long, doc_id long, line int, size int, position int").write.parquet(f"{stored}/shared")
+    shared = spark.read.parquet(f"{stored}/shared")
+    repeats = shared.where("token is null").select("doc_id", "line")
+    shown = shared.where("token is not null").select("token", F.struct("doc_id", "line", "size", "position").alias("line"))
 
     # A cell holds the lines that show one shingle, its leader is the first of them.
-    shown.join(setjoin.cells(shown, F.col("line")), "token").write.parquet(f"{stored}/cells")
-    later = spark.read.parquet(f"{stored}/cells").where("leader.doc_id < line.doc_id or leader.line < line.line")
+    cells = setjoin.cells(shown, F.col("line"), ["line.doc_id", "line.line"], "leader.position")
+    shown.join(cells, "token").write.parquet(f"{stored}/cells")
+    cells = spark.read.parquet(f"{stored}/cells")
+    later = cells.where("leader.doc_id < line.doc_id or leader.line < line.line")
 
     def verified(pairs: DataFrame, a: str, b: str) -> DataFrame:
         """The lines ``b`` that are similar to their ``a``."""
@@ -143,11 +198,7 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     still = still.join(gone.withColumnRenamed("line", "at"), ["doc_id", "at"], "left_anti").select("token", "open")
     before = F.struct("line.doc_id", "line.line") < F.struct("open.doc_id", "open.line")
     gone = gone.union(verified(still.join(later.select("token", "line"), "token").where(before), "line", "open"))
-
-    gone = gone.distinct().select(F.struct("doc_id", "line").alias("first"), F.lit(True).alias("gone"))
-    repeats = classes.join(gone, "first", "left").where("gone or lines > 1")
-    flagged = lines.select("doc_id", "line", "digest").join(repeats, "digest")
-    return flagged.where(F.col("gone").isNotNull() | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line")
+    return repeats.union(gone).distinct().select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "line")
 
 
 def _without_lines(names: list[str]):
@@ -183,13 +234,14 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, similarity:
     texts and empty lines stay.
     """
     stored = new_run_dir(spark, "repeated-lines")
-    repeated_lines(spark, documents, similarity).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")).write.parquet(stored)
-    gone = spark.read.parquet(stored)
+    repeated_lines(spark, documents, similarity).write.parquet(stored)
+    gone = spark.read.parquet(stored).select(F.col("doc_id").alias("_doc"), "line")
     documents = documents.drop(LINES_REMOVED)
     names = documents.columns
 
     # Only documents that may lose lines are shuffled with their texts.
     touched = setjoin.id_filter(spark, gone.select("_doc"))
+    gone = gone.groupBy("_doc").agg(F.collect_set("line").alias("_lines"))
     affected = setjoin.among(documents, "doc_id", touched, True).alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g._doc"), "left")
     affected = affected.select("d.*", F.col("g._lines").alias("_gone"))
     schema = StructType([*documents.schema.fields, StructField(LINES_REMOVED, IntegerType())])

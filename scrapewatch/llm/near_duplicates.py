@@ -168,7 +168,7 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     words have no shingles and no links. ``doc_id`` is expected to be unique; repeated
     rows are returned as often as they occur.
     """
-    levels = setjoin.frequency_levels(spark, documents.select("text"), row_shingles)
+    levels, _ = setjoin.frequency_levels(spark, documents.select("text"), row_shingles)
     stored = f"{new_run_dir(spark, 'near-duplicates')}"
     _document_sets(documents, levels, similarity).write.parquet(f"{stored}/sets")
     sets = spark.read.parquet(f"{stored}/sets")
@@ -181,7 +181,7 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     shown = spark.read.parquet(f"{stored}/shown")
 
     # A cell holds the classes that show one shingle; its leader is compared with all others.
-    shown.join(setjoin.cells(shown, F.col("id")), "token").write.parquet(f"{stored}/cells")
+    shown.join(setjoin.cells(shown, F.col("id"), ["id"]), "token").write.parquet(f"{stored}/cells")
     cells = spark.read.parquet(f"{stored}/cells")
     stars = cells.where("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     points = sets.select(F.col("doc_id").alias("id"), "counts").dropDuplicates(["id"])

@@ -29,8 +29,8 @@ _FILTER = 33_554_393
 Shingler = Callable[[pa.Array], Iterator[tuple]]
 
 
-def frequency_levels(spark: SparkSession, texts: DataFrame, shingler: Shingler) -> Broadcast:
-    """How common shingles are over all ``texts``, as the bit length of a count for each of 2**20 hash cells."""
+def frequency_levels(spark: SparkSession, texts: DataFrame, shingler: Shingler) -> tuple[Broadcast, int]:
+    """How common shingles are over all ``texts``, as the bit length of a count for each of 2**20 hash cells, and their number."""
 
     @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,12 +49,14 @@ def frequency_levels(spark: SparkSession, texts: DataFrame, shingler: Shingler)
         yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([v.tobytes() for v in total.values()], pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
-    levels = np.zeros(_CELLS, np.uint8)
+    levels, total = np.zeros(_CELLS, np.uint8), 0
     # Few tasks with one table each, as every table has to be added up.
     tasks = texts.coalesce(2 * spark.sparkContext.defaultParallelism)
     for row in tasks.mapInArrow(count, schema).repartition(16, "block").mapInArrow(add, schema).collect():
-        levels[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frexp(np.frombuffer(row.counts, np.int64).astype(float))[1]
-    return spark.sparkContext.broadcast(levels)
+        counts = np.frombuffer(row.counts, np.int64)
+        levels[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frexp(counts.astype(float))[1]
+        total += int(counts.sum())
+    return spark.sparkContext.broadcast(levels), total
 
 
 def sorted_sets(hashes: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,15 +128,15 @@ def shared_tokens(spark: SparkSession, sets: DataFrame, shown: DataFrame) -> Dat
     return shown.select(*others, "prefix").mapInArrow(run, f"{fields}, position int, token long")
 
 
-def cells(shown: DataFrame, member: Column) -> DataFrame:
+def cells(shown: DataFrame, member: Column, name: list[str], order: str = "token") -> DataFrame:
     """token and leader, the smallest member, of every token that several members show.
 
-    Passages give many tokens with the same members; only the first of those is kept, which is
-    also the first that any two of its members share.
+    Passages give many tokens with the same members, told by the columns ``name``; only the first
+    of those by ``order`` is kept, which is also the first that any two of its members share.
     """
-    prints = [F.bit_xor(F.xxhash64(F.lit(k), member)).alias(f"print{k}") for k in (0, 1)]
+    prints = [F.bit_xor(F.xxhash64(F.lit(k), *name)).alias(f"print{k}") for k in (0, 1)]
     found = shown.groupBy("token").agg(F.min(member).alias("leader"), F.count("*").alias("members"), *prints).where("members > 1")
-    return found.groupBy("members", "print0", "print1").agg(F.min(F.struct("token", "leader")).alias("cell")).select("cell.*")
+    return found.groupBy("members", "print0", "print1").agg(F.min(F.struct(F.col(order).alias("order"), "token", "leader")).alias("cell")).select("cell.token", "cell.leader")
 
 
 def id_filter(spark: SparkSession, ids: DataFrame) -> Broadcast:

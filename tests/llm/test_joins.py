@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from scrapewatch.llm import contamination, line_dedup, near_duplicates
+from scrapewatch.llm import contamination, line_dedup, near_duplicates, setjoin
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, a long, token string"
 
@@ -119,3 +119,11 @@ def test_long_documents_and_clashing_columns(spark):
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark, df).collect()}
     assert (rows[1].text, rows[1].lines_removed, rows[1]._lines) == ("the same short line again", 199_999, "x")
     assert (rows[2].text, rows[2].lines_removed, rows[2].n_chars) == ("new words", 1, 9)
+
+
+def test_cells_of_one_passage_are_kept_once(spark):
+    """Lines that share many shingles meet in one cell, though the shingles stand at different places in them."""
+    rows = [(token, (doc, 0, 9, token + doc)) for token in range(4) for doc in (1, 2)]
+    shown = spark.createDataFrame(rows, "token long, line struct<doc_id: long, line: int, size: int, position: int>")
+    (cell,) = setjoin.cells(shown, shown.line, ["line.doc_id", "line.line"], "leader.position").collect()
+    assert (cell.token, cell.leader.doc_id, cell.leader.position) == (0, 1, 1)
