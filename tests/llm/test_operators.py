@@ -8,6 +8,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,17 @@ def test_packing_round_trip(spark):
         assert sum(n for _, n in inside) <= packing.CAPACITY
 
 
+@pytest.mark.parametrize("cached_words", [5, 1000])
+def test_remembered_words_keep_their_ids(cached_words):
+    tokenizer = packing.WordCachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), cached_words)
+    rng = random.Random(4)
+    parts = [" ", " ", "a", "the", "\n", "é", "1", ".", "'s", "Ġ", "\r", "\u0085", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(2000))]
+    for column in (pa.array(texts), pa.array(texts[::-1]).slice(7), pa.array([], pa.string())):
+        plain = tokenizer._tokenizer.encode_batch([t or "" for t in column.to_pylist()], add_special_tokens=False)
+        assert [*tokenizer.encode(column)] == [np.array(e.ids, "<u4").tobytes() for e in plain]
+
+
 def test_packing_is_near_the_bound():
     lengths = np.random.default_rng(2).integers(1, 2049, 20_000)
     sequence, _ = packing.pack(lengths)
