@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.setjoin import without
 from scrapewatch.llm.shingles import row_shingles
 from scrapewatch.session import new_run_dir
@@ -69,6 +70,7 @@ class ItemIndex:
                     yield first + int(row), int(item), shared
 
 
+@returns_memory
 def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, hashes, counts in row_shingles(batch.column(1)):
@@ -95,6 +97,7 @@ def contained_items(spark: SparkSession, documents: DataFrame, benchmark: DataFr
         index = ItemIndex([(r.item_id, np.frombuffer(r.shingles, np.uint64)) for r in sorted(rows)], containment)
         shared = spark.sparkContext.broadcast(index)
 
+        @returns_memory
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             items = shared.value
             for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -51,3 +52,15 @@ def test_whole_run_and_empty_table(spark, tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_workers_get_documents_in_small_batches(spark, tables):
+    corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(f"{tables}/documents.parquet"), tables)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 40, 1, 1).selectExpr("repeat('x', 500000) text")
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) <= corpus_pipeline.BATCH_BYTES + 600_000
