@@ -43,8 +43,6 @@ def line_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
 #: told by size and digest; sizes and positions stop at their largest value, which only adds candidates.
 _MEMBER = np.dtype([("kind", "u1"), ("token", "<u4"), ("digest", "<u4"), ("size", "<u2"), ("position", "u1"), ("line", "<i4"), ("doc_id", "<i8")])
 _SHINGLE, _WHOLE, _REPEAT = range(3)
-#: Shingles of all lines for each group of the exchange; a line shows about a quarter of its own.
-_GROUP_SHINGLES = 2_000_000
 
 
 def _changes(rows: np.ndarray, *names: str) -> np.ndarray:
@@ -64,7 +62,7 @@ def _named_apart(rows: np.ndarray, leads: np.ndarray) -> np.ndarray:
 
 
 def _line_members(documents: DataFrame, levels, similarity: float, groups: int) -> DataFrame:
-    """The lines in groups by shingle and by digest, many to a row and byte by byte, as that compresses well."""
+    """The lines in groups by shingle and by digest, many to a row."""
 
     @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,20 +96,15 @@ def _line_members(documents: DataFrame, levels, similarity: float, groups: int)
                 shown["token"] = tokens & np.uint64(0xFFFFFFFF)
                 shown["position"] = np.minimum(np.arange(len(shown)) - np.repeat(np.cumsum(lengths) - lengths, lengths), 255)
 
-                spread = np.concatenate([tokens >> np.uint64(32), digests[firsts], np.arange(len(repeats), dtype=np.uint64)]) % np.uint64(groups)
-                order = np.argsort(spread, kind="stable")
-                found, starts = np.unique(spread[order], return_index=True)
-                parts = np.split(np.concatenate([shown, whole, repeats])[order], starts[1:]) if len(found) else []
-                packed = [part.view(np.uint8).reshape(len(part), -1).T.tobytes() for part in parts]
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(packed, pa.binary())], ["group", "members"])
+                spread = np.concatenate([tokens >> np.uint64(32), digests[firsts], np.arange(len(repeats), dtype=np.uint64)])
+                yield setjoin.packed(np.concatenate([shown, whole, repeats]), spread, groups)
 
     return documents.mapInArrow(run, "group int, members binary")
 
 
 def _shared(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
     """Lines that show a shingle which a different line shows too; without a token, repeats of an equal line."""
-    parts = [np.frombuffer(part.as_buffer(), np.uint8).reshape(_MEMBER.itemsize, -1).T for part in group["members"]]
-    rows = np.ascontiguousarray(np.concatenate(parts)).view(_MEMBER).ravel()
+    rows = setjoin.unpacked(group["members"], _MEMBER)
     repeats, rows = rows[rows["kind"] == _REPEAT], rows[rows["kind"] != _REPEAT]
     rows = rows[np.argsort(rows["token"].astype(np.int64) * 2 + rows["kind"])]
     rows = rows[_not_alone(_changes(rows, "kind", "token"))]
@@ -168,7 +161,7 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, similarity: float
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     levels, shingles = setjoin.frequency_levels(spark, documents.select("text"), line_shingles)
     stored = new_run_dir(spark, "line-dedup")
-    members = _line_members(documents, levels, similarity, shingles // _GROUP_SHINGLES + 1)
+    members = _line_members(documents, levels, similarity, shingles // setjoin.GROUP_SHINGLES + 1)
     members.groupBy("group").applyInArrow(_shared, "token long, doc_id long, line int, size int, position int").write.parquet(f"{stored}/shared")
     shared = spark.read.parquet(f"{stored}/shared")
     repeats = shared.where("token is null").select("doc_id", "line")

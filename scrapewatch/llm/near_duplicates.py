@@ -168,7 +168,7 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     words have no shingles and no links. ``doc_id`` is expected to be unique; repeated
     rows are returned as often as they occur.
     """
-    levels, _ = setjoin.frequency_levels(spark, documents.select("text"), row_shingles)
+    levels, shingles = setjoin.frequency_levels(spark, documents.select("text"), row_shingles)
     stored = f"{new_run_dir(spark, 'near-duplicates')}"
     _document_sets(documents, levels, similarity).write.parquet(f"{stored}/sets")
     sets = spark.read.parquet(f"{stored}/sets")
@@ -177,7 +177,7 @@ def link_documents(spark: SparkSession, documents: DataFrame, similarity: float
     classes = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("id"))
     copies = sets.select("doc_id", "digest", "n_shingles").join(classes, ["digest", "n_shingles"]).where("id < doc_id").select("doc_id")
     shown = setjoin.without(spark, sets.where("n_shingles > 0").select("doc_id", "prefix"), copies, ["doc_id"])
-    setjoin.shared_tokens(spark, sets, shown).select(F.col("doc_id").alias("id"), "token").write.parquet(f"{stored}/shown")
+    setjoin.shared_tokens(shown.withColumnRenamed("doc_id", "id"), shingles // setjoin.GROUP_SHINGLES + 1).write.parquet(f"{stored}/shown")
     shown = spark.read.parquet(f"{stored}/shown")
 
     # A cell holds the classes that show one shingle; its leader is compared with all others.

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from scrapewatch.llm.memory import returns_memory
 from scrapewatch.llm.shingles import mix
-from scrapewatch.llm.sketch import merged_sketch
 
 SIMILARITY = 0.75
 #: Counters of the table of shingle frequencies; its size never follows the data.
@@ -93,39 +92,56 @@ def heads(keys: np.ndarray, sizes: np.ndarray, lengths: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[at].view(np.int64)))
 
 
-#: Bits of the sketch of shown keys, and sets looked at in one go.
-_TOKEN_BITS, _SET_ROWS = 26, 2048
+#: Shingles of the whole corpus for each group of an exchange; a set shows about a quarter of its own.
+GROUP_SHINGLES = 2_000_000
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a batch with the lengths and values of the lists in its last column."""
-    for first in range(0, batch.num_rows, _SET_ROWS):
-        part = batch.slice(first, _SET_ROWS)
-        lists = part.column(part.num_columns - 1)
-        yield part, np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+def packed(rows: np.ndarray, hashes: np.ndarray, groups: int) -> pa.RecordBatch:
+    """group and members: structured rows by hash, those of a group in one value, byte by byte, as that compresses well."""
+    spread = hashes % np.uint64(groups)
+    order = np.argsort(spread, kind="stable")
+    found, starts = np.unique(spread[order], return_index=True)
+    parts = np.split(rows[order], starts[1:]) if len(found) else []
+    members = [part.view(np.uint8).reshape(len(part), -1).T.tobytes() for part in parts]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(members, pa.binary())], ["group", "members"])
 
 
-def shared_tokens(spark: SparkSession, sets: DataFrame, shown: DataFrame) -> DataFrame:
-    """One row for each key in the ``prefix`` of ``shown`` that another of all ``sets`` may show too.
+def unpacked(members: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The structured rows of all values that ``packed`` made for a group."""
+    parts = [np.frombuffer(part.as_buffer(), np.uint8).reshape(kind.itemsize, -1).T for part in members]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
 
-    Has the other columns, the key's position and the key as token. Most keys are rare, so
-    few of them have to be exchanged.
+
+#: A key that a set shows, and sets looked at in one go.
+_SHOWN, _SET_ROWS = np.dtype([("token", "<i8"), ("id", "<i8")]), 2048
+
+
+def shared_tokens(shown: DataFrame, groups: int) -> DataFrame:
+    """id and token for each key in the ``prefix`` of a row that another row shows too.
+
+    Keys meet in groups, whose number should follow the corpus; most are rare and go no further.
     """
-    repeated = merged_sketch(spark, sets.select("prefix"), lambda batch: (tokens for _, _, tokens in _parts(batch)), bits=_TOKEN_BITS)
-    others = [c for c in shown.columns if c != "prefix"]
 
     @returns_memory
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, lengths, tokens in _parts(batch):
-                at = np.flatnonzero(repeated.value.repeated(tokens))
-                row = np.repeat(np.arange(len(lengths)), lengths)[at]
-                position = at - (np.cumsum(lengths) - lengths)[row]
-                kept = [part.column(k).take(pa.array(row)) for k in range(len(others))]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(position.astype(np.int32)), pa.array(tokens[at].view(np.int64))], [*others, "position", "token"])
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in shown.select(others).schema)
-    return shown.select(*others, "prefix").mapInArrow(run, f"{fields}, position int, token long")
+            for first in range(0, batch.num_rows, _SET_ROWS):
+                ids, prefixes = batch.slice(first, _SET_ROWS).columns
+                tokens = prefixes.flatten().to_numpy(zero_copy_only=False)
+                rows = np.empty(len(tokens), _SHOWN)
+                rows["token"], rows["id"] = tokens, np.repeat(long_ids(ids), np.diff(prefixes.offsets.to_numpy()))
+                yield packed(rows, mix(tokens.view(np.uint64)), groups)
+
+    def shared(group: pa.Table) -> pa.Table:
+        rows = unpacked(group["members"], _SHOWN)
+        rows = rows[np.argsort(rows["token"])]
+        border = np.ones(len(rows) + 1, bool)
+        border[1:-1] = rows["token"][1:] != rows["token"][:-1]
+        rows = rows[~(border[1:] & border[:-1])]
+        return pa.table({name: pa.array(rows[name]) for name in ("id", "token")})
+
+    members = shown.where("id is not null").select("id", "prefix").mapInArrow(pack, "group int, members binary")
+    return members.groupBy("group").applyInArrow(shared, "id long, token long")
 
 
 def cells(shown: DataFrame, member: Column, name: list[str], order: str = "token") -> DataFrame:

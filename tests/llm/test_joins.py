@@ -127,3 +127,13 @@ def test_cells_of_one_passage_are_kept_once(spark):
     shown = spark.createDataFrame(rows, "token long, line struct<doc_id: long, line: int, size: int, position: int>")
     (cell,) = setjoin.cells(shown, shown.line, ["line.doc_id", "line.line"], "leader.position").collect()
     assert (cell.token, cell.leader.doc_id, cell.leader.position) == (0, 1, 1)
+
+
+def test_only_shared_shingles_are_kept(spark):
+    """However many shingles a corpus shows, only those that two documents show are kept."""
+    # Document k shows 2,000 shingles of its own; 0 and 1 also show -1, and null ones don't count.
+    own = "transform(sequence(0, 1999), n -> xxhash64(id, n))"
+    shown = spark.range(3000).selectExpr("id", f"if(id < 2, concat(array(-1L), {own}), {own}) prefix").union(spark.sql("select null, array(-2L, -2L)"))
+    for groups in (1, 7):
+        rows = setjoin.shared_tokens(shown, groups).collect()
+        assert sorted((r.id, r.token) for r in rows) == [(0, -1), (1, -1)]
